@@ -36,3 +36,34 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/lakehold/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Steps that run Python on executors (Arrow-batched pandas functions) need the package there.
+    When it is not installed on the cluster, a zip of it is added to the session once, as a
+    Python dependency Spark distributes to every executor.
+    """
+    context = spark.sparkContext
+    key = context.applicationId
+    if key in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/lakehold/pkg-{uuid.uuid4().hex[:12]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    context.addPyFile(local)
+    _SHIPPED.add(key)
