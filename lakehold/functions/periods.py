@@ -40,3 +40,19 @@ def next_month_start(year: int, month: int) -> dt.datetime:
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def ntz_as_instant(c: str | Column) -> Column:
+    """A ``timestamp_ntz`` read as a UTC instant (``timestamp``), independent of the session
+    time zone.  Event-time watermarks need an instant; the wall clock keeps its order."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+    return F.timestamp_micros(micros)
+
+
+def instant_as_ntz(c: str | Column) -> Column:
+    """The inverse of :func:`ntz_as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)),
+                           F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakehold.functions.schemas import flat_schema
 from lakehold.operators.quality import failing
 from lakehold.plans import taxi
 from lakehold.sources.landing import LandingFile, discover_files, read_schemas, scan_files
@@ -114,7 +115,7 @@ class MedallionRun:
         """One row: raw, clean and quarantined rows, as counted by the writes."""
         return spark.createDataFrame(
             [(self.bronze.table.rows, self.silver.silver.rows, self.silver.quarantine.rows)],
-            T.StructType.fromDDL("bronze_rows bigint, silver_rows bigint, quarantine_rows bigint"),
+            flat_schema("bronze_rows bigint, silver_rows bigint, quarantine_rows bigint"),
         )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakehold.functions.schemas import flat_schema
 from lakehold.functions.periods import derive_partitions
 from lakehold.functions.rules import max_duration, not_null, ordered, positive
 from lakehold.operators.conform import ColumnSpec, conform_columns
@@ -57,7 +58,7 @@ TRIP_RULES = trip_rules()
 PARTITION_COLUMNS = ("pickup_year", "pickup_month")
 
 # The raw table as the five monthly trip deliveries widen to.
-BRONZE_SCHEMA = T.StructType.fromDDL(
+BRONZE_SCHEMA = flat_schema(
     "vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
     "passenger_count double, trip_distance double, ratecodeid double, store_and_fwd_flag string, "
     "pulocationid bigint, dolocationid bigint, payment_type bigint, fare_amount double, "
