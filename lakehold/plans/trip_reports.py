@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.functions.periods import derive_partitions
+from lakehold.functions.periods import derive_partitions, duration_seconds
 from lakehold.functions.rules import any_violation
 from lakehold.operators import aggregates as agg
+from lakehold.operators import approx
 from lakehold.operators.quality import failing, violation_counts, violation_counts_by
 from lakehold.plans import taxi
 from lakehold.plans.medallion import run_bronze, run_medallion, run_silver
@@ -217,3 +218,51 @@ def schema_conflict_check(spark: SparkSession, zone: str) -> DataFrame:
     files = landing.read_schemas(spark, landing.discover_files(spark, zone, taxi.TRIP_FILE_GLOB))
     return spark.createDataFrame(landing.schema_problems(files),
                                  "table_name string, column_name string, problem string")
+
+
+# --- approximate and sampled analyses ------------------------------------------------------
+
+# Share of passing trips a pickup zone must hold to be reported as a top zone.
+TOP_ZONE_SHARE = 0.01
+# Fraction and seed of the sample behind the sampled monthly mean.
+SAMPLE_FRACTION = 0.1
+SAMPLE_SEED = 42
+
+
+def _passing_raw(spark: SparkSession, zone: str) -> DataFrame:
+    return taxi.passing_raw(_raw(spark, zone))
+
+
+def approx_amount_percentiles_by_month(spark: SparkSession, zone: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the amount per clean month."""
+    return approx.quantiles_by(_silver(spark, zone), ["pickup_year", "pickup_month"],
+                               "total_amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"],
+                               count_alias="amounts")
+
+
+def approx_distinct_zone_pairs_by_month(spark: SparkSession, zone: str) -> DataFrame:
+    """Passing trips and approximate distinct pickup/drop-off zone pairs per pickup month."""
+    rows = _with_pickup_period(
+        _passing_raw(spark, zone).withColumnRenamed("tpep_pickup_datetime", "pickup_datetime"))
+    return approx.distinct_count_by(rows, ["pickup_year", "pickup_month"],
+                                    ["pulocationid", "dolocationid"], "trips", "zone_pairs")
+
+
+def approx_duration_median_by_hour(spark: SparkSession, zone: str) -> DataFrame:
+    """Approximate median trip duration per pickup hour of the analysis month."""
+    trips = trips_in_period(spark, zone).select(
+        F.hour("pickup_datetime").alias("pickup_hour"),
+        duration_seconds("pickup_datetime", "dropoff_datetime").alias("duration_s"))
+    return approx.quantiles_by(trips, ["pickup_hour"], "duration_s", [0.5],
+                               ["median_duration_s"], count_alias="trips")
+
+
+def approx_top_pickup_zones(spark: SparkSession, zone: str) -> DataFrame:
+    """Pickup zones holding at least one percent of passing trips, with their counts."""
+    return approx.heavy_hitters(_passing_raw(spark, zone), "pulocationid", TOP_ZONE_SHARE)
+
+
+def sampled_monthly_avg_amount(spark: SparkSession, zone: str) -> DataFrame:
+    """Monthly mean amount per trip estimated from a 10% sample of the clean table."""
+    return approx.sampled_mean_by(_silver(spark, zone), ["pickup_year", "pickup_month"],
+                                  "total_amount", SAMPLE_FRACTION, SAMPLE_SEED)
