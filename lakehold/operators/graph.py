@@ -18,9 +18,6 @@ from lakehold.session import shared_dir
 
 # Rounds between lineage cuts in iterative algorithms.
 CHECKPOINT_EVERY = 8
-# Per-node state is broadcast into joins with the edges only up to this many nodes (measured
-# before the first round); larger graphs use shuffle joins.
-BROADCAST_NODES = 1_000_000
 
 
 def weighted_edges(trips: DataFrame, src: str = "pulocationid",
@@ -60,54 +57,72 @@ class _Iteration:
         return new
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_rounds: int = 400, rounds_per_check: int = CHECKPOINT_EVERY) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+             max_rounds: int = 1000, rounds_per_check: int = 4) -> DataFrame:
     """``node, rank``: weighted PageRank; nodes without out-edges spread their rank evenly.
 
-    The ranks solve r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/out(u) + D/N), where D is the
-    rank held by nodes without out-edges.  The right-hand side's uniform part is the same for
-    every node, so r is proportional to the solution x of x = 1 + d * M x (M the weighted
-    transition matrix), which is what is iterated: every round is one join of the current
-    values with the edges and one aggregation per target node, with no global scalar, so
-    ``rounds_per_check`` rounds run as a single plan.  The state is then checkpointed (cutting
-    lineage), convergence is checked, and at the end x is scaled to sum to one.
+    The ranks solve r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/out(u) + D/N), D being the rank
+    held by nodes without out-edges.  Teleporting is modelled as one extra node T: every node
+    sends the share ``1 - d`` of its rank (all of it, if it has no out-edges) to T, and T sends
+    its rank evenly back to all N nodes.  The stationary distribution of that walk, restricted
+    to the real nodes and rescaled to sum to one, is exactly the PageRank vector, and one step
+    of the walk is a plain join of the current values with the edges plus one aggregation per
+    target -- no global sum is needed between rounds.  It mixes as fast as the usual power
+    iteration on the Google matrix, so it takes tens of rounds, not hundreds.
+
+    The edges are hash-partitioned by source once; each round's values come out of an
+    aggregation hash-partitioned by node, so the join needs no exchange.  Every
+    ``rounds_per_check`` rounds the state is checkpointed (cutting lineage) and the L1 change of
+    the rescaled ranks is compared with ``tol``.
     """
+    spark = edges.sparkSession
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    links = (edges.join(out, "src")
-             .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("p"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
     nodes = _nodes(edges).persist(StorageLevel.MEMORY_AND_DISK)
-
-    state = _Iteration(nodes.select("node", F.lit(1.0).alias("x")), checkpoint_every=1)
-    if state.rows == 0:
+    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("node").alias("top")).first()
+    n = stats["n"]
+    if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    small = state.rows <= BROADCAST_NODES
-    ones = nodes.select("node", F.lit(1.0).alias("c"))
+    teleport = stats["top"] + 1
+    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
+    real = edges.join(out, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a"))
+    to_t = (nodes.join(out.withColumnRenamed("src", "node"), "node", "left")
+            .select(F.col("node").alias("src"), F.lit(teleport).cast("bigint").alias("dst"),
+                    F.when(F.col("out").isNull(), F.lit(1.0))
+                    .otherwise(F.lit(1.0 - damping)).alias("a")))
+    from_t = nodes.select(F.lit(teleport).cast("bigint").alias("src"), F.col("node").alias("dst"),
+                          F.lit(1.0 / n).alias("a"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = (real.unionByName(to_t).unionByName(from_t).repartition(parts, "src")
+             .persist(StorageLevel.MEMORY_AND_DISK))
 
-    def step(x: DataFrame) -> DataFrame:
-        # x(v) <- 1 + sum_u x(u) p(u, v): the constant and every edge's share are one union,
-        # summed per node in a single aggregation (one shuffle per round).
-        values = x.withColumnRenamed("node", "src")
-        shares = links.join(F.broadcast(values) if small else values, "src").select(
-            F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("c"))
-        return ones.union(shares).groupBy("node").agg(F.sum("c").alias("x"))
+    def step(z: DataFrame) -> DataFrame:
+        return (links.join(z.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("z") * F.col("a")).alias("z")))
 
+    start = nodes.select("node", F.lit(1.0 / n).alias("z"))
+    state = _Iteration(start, checkpoint_every=1)
     done = 0
     while done < max_rounds:
         previous = state.df
-        x = previous
+        z = previous
         for _ in range(min(rounds_per_check, max_rounds - done)):
-            x = step(x)
+            z = step(z)
         done += rounds_per_check
-        x = state.advance(x, keep_old=True)
-        total, change = (x.join(previous.withColumnRenamed("x", "old"), "node")
-                         .agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("old")))).first())
+        z = state.advance(z, keep_old=True)
+        real_now = z.where(F.col("node") != teleport)
+        real_before = previous.where(F.col("node") != teleport)
+        totals = real_now.agg(F.sum("z")).first()[0], real_before.agg(F.sum("z")).first()[0]
+        change = (real_now.join(real_before.withColumnRenamed("z", "old"), "node")
+                  .agg(F.sum(F.abs(F.col("z") / F.lit(totals[0])
+                                   - F.col("old") / F.lit(totals[1])))).first()[0])
         previous.unpersist()
-        if change <= tol * total:
+        if change <= tol:
             break
-    total = state.df.agg(F.sum("x")).first()[0]
-    return state.df.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    final = state.df.where(F.col("node") != teleport)
+    total = final.agg(F.sum("z")).first()[0]
+    return final.select("node", (F.col("z") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:

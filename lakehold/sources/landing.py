@@ -121,16 +121,20 @@ def scan_files(spark: SparkSession, files: Sequence[LandingFile],
     if problems:
         detail = "; ".join(f"{t}.{c}: {p}" for t, c, p in problems[:20])
         raise LandingSchemaError(f"landing files do not share one column set: {detail}")
-    scans = []
-    for group in _group_by_schema(files):
-        df = spark.read.parquet(*[f.path for f in group])
+    def scan(group: list[LandingFile]) -> DataFrame:
+        # The footer schema is already known: passing it skips a second footer read.
+        df = spark.read.schema(group[0].schema).parquet(*[f.path for f in group])
         names = [normalize_name(c) for c in df.columns]
         cols = [F.col(f"`{src}`").alias(dst) for src, dst in zip(df.columns, names)]
         if source_column:
             cols.append(
                 F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "").alias(source_column)
             )
-        scans.append(df.select(*cols))
+        return df.select(*cols)
+
+    groups = _group_by_schema(files)
+    with ThreadPoolExecutor(max_workers=min(_FOOTER_THREADS, len(groups))) as pool:
+        scans = list(pool.map(scan, groups))
     first = [normalize_name(c) for c in files[0].schema.names]
     if source_column:
         first.append(source_column)
