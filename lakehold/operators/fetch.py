@@ -1,8 +1,8 @@
 """Copy source files into landing zones from inside Spark tasks.
 
 The manifest of files to copy is a DataFrame; :func:`fetch_files` spreads it over tasks, and
-each task copies its files through a temporary name in the destination folder, renaming it only
-when the copy is complete.  A copy is retried on any error (a failed request, a 404, a broken
+each task copies its files through a temporary name in a hidden staging folder of the zone,
+renaming it into place only when the copy is complete.  A copy is retried on any error (a failed request, a 404, a broken
 transfer) up to ``retries`` attempts, ``delay`` seconds apart.  Each file yields one outcome
 row instead of an exception, so one bad file never aborts a backfill of many.
 
@@ -19,6 +19,7 @@ import shutil
 import time
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -64,28 +65,34 @@ def _exists(path: str) -> bool:
 
 
 def _copy_once(url: str, destination: str, timeout: float) -> int:
-    """Copy ``url`` to ``destination`` via ``temp_<name>`` beside it; return bytes copied."""
+    """Copy ``url`` to ``destination``; return the bytes copied.
+
+    The bytes go to ``temp_<name>`` in a staging folder of its own below the zone's hidden
+    ``_staging`` folder (names starting with ``_`` are never read as table data), and are renamed
+    to the destination only when complete.  Two attempts never share a temporary file, and an
+    attempt that dies leaves nothing a reader of the zone would pick up.
+    """
     folder, name = destination.rsplit("/", 1)
-    temp = f"{folder}/temp_{name}"
+    staging = f"{folder}/_staging/{uuid.uuid4().hex}"
+    temp = f"{staging}/temp_{name}"
     local_temp, local_dest = _local(temp), _local(destination)
     with _open_source(url, timeout) as src:
         if local_temp is not None:
-            os.makedirs(os.path.dirname(local_temp) or ".", exist_ok=True)
+            os.makedirs(os.path.dirname(local_temp))
             try:
                 with open(local_temp, "xb") as out:
                     shutil.copyfileobj(src, out, _CHUNK)
                 size = os.path.getsize(local_temp)
                 os.replace(local_temp, local_dest)
-            except FileExistsError:
-                raise RuntimeError(f"temporary copy {temp} already exists") from None
-            except BaseException:
+            finally:
                 if os.path.exists(local_temp):
                     os.remove(local_temp)
-                raise
+                os.rmdir(os.path.dirname(local_temp))
             return size
         filesystem, inner_temp = _arrow_fs(temp)
         _, inner_dest = _arrow_fs(destination)
-        filesystem.create_dir(inner_temp.rsplit("/", 1)[0], recursive=True)
+        inner_staging = inner_temp.rsplit("/", 1)[0]
+        filesystem.create_dir(inner_staging, recursive=True)
         size = 0
         try:
             with filesystem.open_output_stream(inner_temp) as out:
@@ -93,9 +100,8 @@ def _copy_once(url: str, destination: str, timeout: float) -> int:
                     out.write(chunk)
                     size += len(chunk)
             filesystem.move(inner_temp, inner_dest)
-        except BaseException:
-            filesystem.delete_file(inner_temp)
-            raise
+        finally:
+            filesystem.delete_dir(inner_staging)
         return size
 
 

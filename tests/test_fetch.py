@@ -25,6 +25,10 @@ def source(sf001, scratch_dir):
     return src
 
 
+def _temp_files(zone):
+    return [n for _, _, files in os.walk(zone) for n in files if n.startswith("temp_")]
+
+
 def _extract(spark, source, zone, work, first, last, **kw):
     kw.setdefault("delay", 0)
     return {r.file_name: r for r in run_extract(spark, "file://" + source, PATTERN, 2023,
@@ -43,7 +47,7 @@ def test_fetch_skip_and_partial_success(spark, source, scratch_dir):
     june = more["yellow_tripdata_2023-06.parquet"]
     assert (june.outcome, june.attempts) == ("failed", 3)
     assert "No such file" in june.error or "FileNotFound" in june.error
-    assert not any(n.startswith("temp_") for n in os.listdir(zone))
+    assert not _temp_files(zone)
 
 
 def test_nothing_obtained_raises_and_reversed_range_is_empty(spark, source, scratch_dir):
@@ -69,7 +73,10 @@ def test_retry_after_transient_failures(source, scratch_dir):
                                       retries=3, delay=0, opener=flaky)
     assert outcome[:2] == ("fetched", 3)
     assert os.path.getsize(dest) == outcome[2]
-    assert os.listdir(os.path.dirname(dest)) == ["yellow_tripdata_2023-01.parquet"]
+    zone = os.path.dirname(dest)
+    assert [n for n in os.listdir(zone) if not n.startswith("_")] == [
+        "yellow_tripdata_2023-01.parquet"]
+    assert not _temp_files(zone)
 
 
 def test_manifest_names_and_urls(spark):
