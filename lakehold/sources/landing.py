@@ -49,6 +49,9 @@ def list_files(spark: SparkSession, zone: str, name_glob: str = "*.parquet") ->
     A zone that does not exist lists as empty.  Hidden files (``_*``, ``.*``) are never listed.
     """
     schema = "path string, size_bytes bigint"
+    local = _local_path(zone)
+    if local is not None and not os.path.isdir(local):
+        return spark.createDataFrame([], schema)
     try:
         listing = (
             spark.read.format("binaryFile")
@@ -63,6 +66,13 @@ def list_files(spark: SparkSession, zone: str, name_glob: str = "*.parquet") ->
     return listing
 
 
+def _local_path(path: str) -> str | None:
+    """The file-system path of a local location, or None for other schemes."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return None if "://" in path else path
+
+
 def discover_files(spark: SparkSession, zone: str, name_glob: str = "*.parquet") -> list[str]:
     """Paths of the Parquet files of ``zone``, sorted; raises when there are none."""
     paths = sorted(r.path for r in list_files(spark, zone, name_glob).select("path").collect())
