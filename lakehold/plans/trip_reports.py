@@ -266,3 +266,31 @@ def sampled_monthly_avg_amount(spark: SparkSession, zone: str) -> DataFrame:
     """Monthly mean amount per trip estimated from a 10% sample of the clean table."""
     return approx.sampled_mean_by(_silver(spark, zone), ["pickup_year", "pickup_month"],
                                   "total_amount", SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+# --- further reports -----------------------------------------------------------------------
+
+def quarantine_reasons_by_file(spark: SparkSession, zone: str) -> DataFrame:
+    """Per landing file and rule: rows violating it, to tell a bad delivery from a bad rule."""
+    raw = _raw(spark, zone, source_column="table_name")
+    counts = violation_counts_by(taxi.conform(raw, keep=("table_name",)), taxi.TRIP_RULES,
+                                 ["table_name"])
+    order = {r.code: i for i, r in enumerate(taxi.TRIP_RULES, start=1)}
+    rule_order = F.create_map(*[x for code, i in order.items() for x in (F.lit(code), F.lit(i))])
+    return counts.select("table_name", "reason", rule_order[F.col("reason")].alias("rule_order"),
+                         "violations")
+
+
+def zone_pair_trip_stats(spark: SparkSession, zone: str) -> DataFrame:
+    """Per pickup and drop-off zone pair of passing trips: trips, approximate median duration
+    and distance, and mean amount."""
+    trips = _passing_raw(spark, zone).where(
+        F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
+    return (trips.groupBy("pulocationid", "dolocationid")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.percentile_approx(duration_seconds("tpep_pickup_datetime",
+                                                      "tpep_dropoff_datetime"),
+                                     0.5, approx.QUANTILE_ACCURACY).alias("median_duration_s"),
+                 F.percentile_approx("trip_distance", 0.5, approx.QUANTILE_ACCURACY)
+                 .alias("median_distance"),
+                 agg.rounded_mean("total_amount").alias("average_total_amount")))

@@ -81,3 +81,18 @@ def test_sampled_mean(spark, sf01):
         if r.sample_rows >= 500:
             assert abs(r.estimated_average_total_amount - exact[(r.pickup_year, r.pickup_month)]) \
                 < 6 * r.standard_error + 0.01
+
+
+def test_zone_pair_stats_against_exact(spark, sf001):
+    raw = taxi.passing_raw(taxi.raw_trips(spark, sf001)).where(
+        F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
+    exact = raw.groupBy("pulocationid", "dolocationid").agg(
+        F.count(F.lit(1)).alias("n"), F.round(F.avg("total_amount"), 2).alias("m"),
+        F.collect_list("trip_distance").alias("d"))
+    want = {(r.pulocationid, r.dolocationid): r for r in exact.collect()}
+    got = trip_reports.zone_pair_trip_stats(spark, sf001).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r.pulocationid, r.dolocationid)]
+        assert r.trips == w.n and r.average_total_amount == w.m
+        assert _rank_ok(w.d, 0.5, r.median_distance, 0.01 * w.n)
