@@ -75,16 +75,20 @@ def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
     """Build the clean and quarantine tables from the raw table stored at ``bronze_path``.
 
     The raw table is scanned once per output with only the five conformed columns read; this
-    costs a second narrow scan instead of caching the whole checked table in executor memory,
-    and keeps both writes free of shuffles.  Every raw row lands in exactly one of the two
-    tables; with ``expected_rows`` the job fails if the written counts do not add up to it.
+    costs a second narrow scan instead of caching the whole checked table in executor memory.
+    Both writes are rebalanced so the output files have sensible sizes: rows picked up outside
+    their delivery's month (late rows, stray dates) would otherwise leave a tiny file per task
+    in every partition they touch, and the quarantine's few rows per task would leave many
+    small files.  Every raw row lands in exactly one of the two tables; with ``expected_rows``
+    the job fails if the written counts do not add up to it.
     """
     conformed = taxi.conform(read_table(spark, bronze_path))
     silver_df = taxi.clean(conformed).select(*taxi.SILVER_COLUMNS)
     quarantine_df = failing(conformed, taxi.TRIP_RULES).select(*taxi.QUARANTINE_COLUMNS)
     silver = write_table(silver_df, taxi.SILVER_TABLE, f"{lake_root}/silver",
-                         partition_by=taxi.PARTITION_COLUMNS)
-    quarantine = write_table(quarantine_df, taxi.QUARANTINE_TABLE, f"{lake_root}/quarantine")
+                         partition_by=taxi.PARTITION_COLUMNS, rebalance=True)
+    quarantine = write_table(quarantine_df, taxi.QUARANTINE_TABLE, f"{lake_root}/quarantine",
+                             rebalance=True)
     if expected_rows is not None and silver.rows + quarantine.rows != expected_rows:
         raise RuntimeError(
             f"clean ({silver.rows}) plus quarantined ({quarantine.rows}) rows "

@@ -44,14 +44,19 @@ def version_path(root: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, root: str, partition_by: Sequence[str] = (),
-                fmt: str = "parquet") -> TableVersion:
+                fmt: str = "parquet", rebalance: bool = False) -> TableVersion:
     """Write ``df`` as a new version of table ``name`` below ``root`` and count its rows.
 
-    Partitioned writes keep each input task's rows of one partition in one file; the input of
-    these jobs is already clustered by period, so no shuffle is added before the write.
+    With ``rebalance``, rows are redistributed before the write with Spark's rebalance hint
+    (on the partition columns, if any): adaptive execution then sizes the output files,
+    splitting a large partition over several tasks and merging small ones, so neither one
+    month ends up in one task nor every task leaves a tiny file in every partition it touched.
+    Without it the write is narrow and produces one file per input task and partition.
     """
     path = version_path(root)
     observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.format(fmt).mode("errorifexists")
     if partition_by:
