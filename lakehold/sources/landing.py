@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 
 from lakehold.functions.names import duplicate_names, normalize_name
 
-# Footers are read on the driver by a pool of JVM-side readers; this is the pool size.
+# Footers of up to this many files are read on the driver by a pool of JVM-side readers
+# (pool size below); larger zones have their footers read by Spark tasks.
+DRIVER_FOOTER_LIMIT = 64
 _FOOTER_THREADS = 16
 
 
@@ -82,7 +84,14 @@ def discover_files(spark: SparkSession, zone: str, name_glob: str = "*.parquet")
 
 
 def read_schemas(spark: SparkSession, paths: Sequence[str]) -> list[LandingFile]:
-    """Each file's schema from its footer, in the order of ``paths``."""
+    """Each file's schema from its footer, in the order of ``paths``.
+
+    A few files are read on the driver, concurrently.  For a large zone, Spark tasks read the
+    footers and return a fingerprint of each file's columns; files with the same fingerprint
+    share one schema, which the driver then reads from a single representative file.
+    """
+    if len(paths) > DRIVER_FOOTER_LIMIT:
+        return _read_schemas_distributed(spark, paths)
 
     def one(path: str) -> LandingFile:
         return LandingFile(path, os.path.basename(path), spark.read.parquet(path).schema)
@@ -91,6 +100,39 @@ def read_schemas(spark: SparkSession, paths: Sequence[str]) -> list[LandingFile]
         return list(pool.map(one, paths))
 
 
+def _read_schemas_distributed(spark: SparkSession, paths: Sequence[str]) -> list[LandingFile]:
+    from lakehold.session import ship_package
+
+    ship_package(spark)
+
+    def fingerprints(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        from lakehold.sources.files import open_filesystem
+
+        for batch in batches:
+            out = []
+            for path in batch.column("path").to_pylist():
+                filesystem, inner = open_filesystem(path)
+                with filesystem.open_input_file(inner) as handle:
+                    schema = pq.ParquetFile(handle).schema_arrow
+                out.append(";".join(f"{f.name}:{f.type}" for f in schema))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), pa.array(out, pa.string())], names=["path", "fingerprint"])
+
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    parts = max(1, min(len(paths) // 16, spark.sparkContext.defaultParallelism * 4))
+    found = {r.path: r.fingerprint for r in listing.repartition(parts)
+             .mapInArrow(fingerprints, "path string, fingerprint string").collect()}
+    schemas: dict[str, T.StructType] = {}
+    for path in paths:
+        key = found[path]
+        if key not in schemas:
+            schemas[key] = spark.read.parquet(path).schema
+    return [LandingFile(p, os.path.basename(p), schemas[found[p]]) for p in paths]
+
+
 def schema_problems(files: Sequence[LandingFile]) -> list[tuple[str, str, str]]:
     """``(table_name, column_name, problem)`` for every file that differs from the first one.
 

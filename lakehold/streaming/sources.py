@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lakehold.functions.schemas import flat_schema
 from lakehold.session import ship_package
+from lakehold.sources.files import open_filesystem
 
 _BINARY_FILE_SCHEMA = flat_schema(
     "path string, modificationTime timestamp, length bigint, content binary")
@@ -47,17 +48,6 @@ def _arrow_type(dtype: T.DataType) -> pa.DataType:
     return mapping[dtype]
 
 
-def _open(path: str):
-    import urllib.parse
-
-    from pyarrow import fs
-
-    parsed = urllib.parse.urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem(), urllib.parse.unquote(parsed.path)
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def read_drifting_files(paths: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows of every file in ``paths`` (a ``path`` column), conformed to ``schema`` by name.
 
@@ -76,7 +66,7 @@ def read_drifting_files(paths: DataFrame, schema: T.StructType) -> DataFrame:
 
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                filesystem, inner = _open(path)
+                filesystem, inner = open_filesystem(path)
                 with filesystem.open_input_file(inner) as handle:
                     pf = pq.ParquetFile(handle)
                     source = pf.schema_arrow.names

@@ -88,3 +88,13 @@ def test_schema_report_and_conflicts(spark, sf01):
 def test_file_counts_sum_to_raw(spark, sf01):
     counts = {r.table_name: r.rows for r in trip_reports.bronze_file_counts(spark, sf01).collect()}
     assert counts == {t: pq.read_metadata(f"{sf01}/{t}.parquet").num_rows for t in TRIP_TABLES}
+
+
+def test_many_files_have_their_footers_read_by_tasks(spark, sf001, scratch_dir, monkeypatch):
+    for t in TRIP_TABLES:
+        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+    paths = landing.discover_files(spark, scratch_dir)
+    on_driver = landing.read_schemas(spark, paths)
+    monkeypatch.setattr(landing, "DRIVER_FOOTER_LIMIT", 2)
+    by_tasks = landing.read_schemas(spark, paths)
+    assert [(f.path, f.schema) for f in by_tasks] == [(f.path, f.schema) for f in on_driver]
