@@ -51,21 +51,40 @@ def _arrow_type(dtype: T.DataType) -> pa.DataType:
 def read_drifting_files(paths: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows of every file in ``paths`` (a ``path`` column), conformed to ``schema`` by name.
 
+    Work is split by Parquet row group: one step lists each file's row groups from its footer,
+    the row groups are spread over tasks, and each task reads its row groups in record batches.
     Column names are matched after lower-casing and turning spaces into ``_``; each column is
     cast to the target type (int to bigint, bigint to double, ...).  A file whose normalised
     names differ from the schema's, or collide, fails the batch with a clear message.
     """
-    ship_package(paths.sparkSession)
+    spark = paths.sparkSession
+    ship_package(spark)
     names = schema.names
     target = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
+    def row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            out_paths, out_groups = [], []
+            for path in batch.column("path").to_pylist():
+                filesystem, inner = open_filesystem(path)
+                with filesystem.open_input_file(inner) as handle:
+                    count = pq.ParquetFile(handle).num_row_groups
+                out_paths += [path] * count
+                out_groups += list(range(count))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_paths, pa.string()), pa.array(out_groups, pa.int32())],
+                names=["path", "row_group"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.parquet as pq
 
         from lakehold.functions.names import duplicate_names, normalize_name
 
         for batch in batches:
-            for path in batch.column("path").to_pylist():
+            for path, group in zip(batch.column("path").to_pylist(),
+                                   batch.column("row_group").to_pylist()):
                 filesystem, inner = open_filesystem(path)
                 with filesystem.open_input_file(inner) as handle:
                     pf = pq.ParquetFile(handle)
@@ -77,12 +96,13 @@ def read_drifting_files(paths: DataFrame, schema: T.StructType) -> DataFrame:
                             f"{path}: columns {normalized} do not match {names}"
                             + (f" (collisions: {clashes})" if clashes else ""))
                     order = [normalized.index(n) for n in names]
-                    for rb in pf.iter_batches(batch_size=_READ_BATCH_ROWS):
+                    for rb in pf.iter_batches(batch_size=_READ_BATCH_ROWS, row_groups=[group]):
                         cols = [rb.column(i).cast(target.field(j).type, safe=False)
                                 for j, i in enumerate(order)]
                         yield pa.RecordBatch.from_arrays(cols, schema=target)
 
-    return paths.mapInArrow(read, schema)
+    units = paths.mapInArrow(row_groups, "path string, row_group int")
+    return units.repartition(F.col("path"), F.col("row_group")).mapInArrow(read, schema)
 
 
 def raw_row_stream(spark: SparkSession, zone: str, schema: T.StructType,
@@ -90,7 +110,7 @@ def raw_row_stream(spark: SparkSession, zone: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of every file that lands in ``zone``, in the target ``schema``.
 
-    New files of a micro-batch are spread over tasks by path, so files are read in parallel.
+    The row groups of a micro-batch's new files are spread over tasks and read in parallel.
     """
     files = landing_file_stream(spark, zone, name_glob, max_files_per_trigger)
-    return read_drifting_files(files.repartition(F.col("path")), schema)
+    return read_drifting_files(files, schema)

@@ -154,3 +154,17 @@ def test_fetch_gate_stream_with_late_and_repeated_lines(spark, sf001, scratch_di
     expected = fetch_log.landing_gate(spark.read.parquet(f"{sf001}/fetch_attempts.parquet"))
     assert_same_rows(fetch_gate.read_gate(spark, paths.output).collect(), expected.collect())
 
+
+
+def test_row_groups_are_read_separately_and_completely(spark, sf001, scratch_dir):
+    from lakehold.streaming.sources import read_drifting_files
+
+    table = pq.read_table(f"{sf001}/tripdata_2023_05.parquet")
+    path = f"{scratch_dir}/tripdata_many_groups.parquet"
+    pq.write_table(table, path, row_group_size=97)
+    assert pq.ParquetFile(path).num_row_groups > 5
+    paths = spark.createDataFrame([(path,)], "path string")
+    got = read_drifting_files(paths, taxi.BRONZE_SCHEMA)
+    assert got.schema == taxi.BRONZE_SCHEMA
+    expected = taxi.raw_trips(spark, scratch_dir)
+    assert_same_rows(got.collect(), expected.collect())
