@@ -16,7 +16,7 @@ from lakehold.operators import fetch_log
 from lakehold.plans import taxi
 from lakehold.streaming import fetch_gate, trips
 from lakehold.streaming.trips import SilverStreamPaths, StreamPaths
-from tests.helpers import TRIP_TABLES, assert_same_rows
+from tests.helpers import assert_same_rows
 
 FIRST, LATER = ["tripdata_2023_03", "tripdata_2023_01"], ["tripdata_2023_05",
                                                           "tripdata_2023_02",
