@@ -42,13 +42,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers.
+    """Make this package importable in the Python workers of a local session.
 
-    Steps that run Python on executors (Arrow-batched pandas functions) need the package there.
-    When it is not installed on the cluster, a zip of it is added to the session once, as a
-    Python dependency Spark distributes to every executor.
+    Steps that run Python on executors (Arrow-batched functions) need the package there.  On a
+    cluster it is installed on the executors (or passed with ``--py-files``) like any other
+    dependency.  In local mode the workers are started from Spark's own directory, so a zip of
+    the package is added to the session once.
     """
     context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return
     key = context.applicationId
     if key in _SHIPPED:
         return
@@ -56,14 +59,13 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/lakehold/pkg-{uuid.uuid4().hex[:12]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    folder = tempfile.mkdtemp(prefix="lakehold-pkg-")
+    target = os.path.join(folder, "lakehold.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    context.addPyFile(local)
+    context.addPyFile(target)
     _SHIPPED.add(key)
