@@ -1,4 +1,4 @@
-"""Reference SQL stating what the reports return, for checking them with another engine.
+"""SQL stating what the reports return, for checking them with another engine.
 
 Each ``<report>.sql`` file in ``sql/`` is the final query of one report; the trip reports build
 on the common table expressions of ``trips_base.sql`` and the listing reports on
@@ -21,7 +21,7 @@ def _read(name: str) -> str:
     return resources.files("lakehold.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql(report: str) -> str:
+def report_sql(report: str) -> str:
     """The complete SQL of one report."""
     body = _read(report)
     if report in _STANDALONE:
@@ -31,7 +31,7 @@ def reference_sql(report: str) -> str:
 
 
 def available() -> list[str]:
-    """Reports that have reference SQL."""
+    """Reports that have SQL of their own."""
     names = [p.name[:-4] for p in resources.files("lakehold.plans").joinpath("sql").iterdir()
              if p.name.endswith(".sql")]
     return sorted(n for n in names if n not in (_TRIP_BASE, _OBJECTS_BASE))
