@@ -19,7 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lakehold.functions.schemas import flat_schema
-from lakehold.operators.quality import failing
+from lakehold.functions.periods import derive_partitions
+from lakehold.functions.rules import Rule
+from lakehold.operators.conform import ColumnSpec, conform_columns
+from lakehold.operators.quality import failing, passing
 from lakehold.plans import taxi
 from lakehold.sources.landing import LandingFile, discover_files, read_schemas, scan_files
 from lakehold.sources.tables import TableVersion, read_table, register_table, write_table
@@ -69,8 +72,29 @@ def run_bronze(spark: SparkSession, zone: str, lake_root: str,
     return BronzeRun(version, files)
 
 
+@dataclass(frozen=True)
+class CleanSpec:
+    """What the clean job does: the conformed columns, the rules, the timestamp partitions are
+    taken from, and the names of the two tables.  :data:`TAXI_TRIPS` is the taxi preset."""
+
+    columns: tuple[ColumnSpec, ...]
+    rules: tuple[Rule, ...]
+    partition_source: str
+    partition_columns: tuple[str, str] = ("pickup_year", "pickup_month")
+    clean_table: str = taxi.SILVER_TABLE
+    quarantine_table: str = taxi.QUARANTINE_TABLE
+
+    @property
+    def conformed_names(self) -> list[str]:
+        return [c.name for c in self.columns]
+
+
+TAXI_TRIPS = CleanSpec(taxi.TRIP_COLUMNS, taxi.TRIP_RULES, "pickup_datetime")
+
+
 def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
-               register: bool = True, expected_rows: int | None = None) -> SilverRun:
+               register: bool = True, expected_rows: int | None = None,
+               spec: CleanSpec = TAXI_TRIPS) -> SilverRun:
     """Build the clean and quarantine tables from the raw table stored at ``bronze_path``.
 
     The raw table is scanned once per output with only the five conformed columns read; this
@@ -81,12 +105,16 @@ def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
     small files.  Every raw row lands in exactly one of the two tables; with ``expected_rows``
     the job fails if the written counts do not add up to it.
     """
-    conformed = taxi.conform(read_table(spark, bronze_path))
-    silver_df = taxi.clean(conformed).select(*taxi.SILVER_COLUMNS)
-    quarantine_df = failing(conformed, taxi.TRIP_RULES).select(*taxi.QUARANTINE_COLUMNS)
-    silver = write_table(silver_df, taxi.SILVER_TABLE, f"{lake_root}/silver",
-                         partition_by=taxi.PARTITION_COLUMNS, rebalance=True)
-    quarantine = write_table(quarantine_df, taxi.QUARANTINE_TABLE, f"{lake_root}/quarantine",
+    conformed = conform_columns(read_table(spark, bronze_path), spec.columns)
+    year_col, month_col = spec.partition_columns
+    silver_df = (derive_partitions(passing(conformed, spec.rules), spec.partition_source,
+                                   month_col=month_col, year_col=year_col)
+                 .select(*spec.conformed_names, month_col, year_col))
+    quarantine_df = failing(conformed, spec.rules).select(*spec.conformed_names, "dq_failures",
+                                                          "dq_status")
+    silver = write_table(silver_df, spec.clean_table, f"{lake_root}/silver",
+                         partition_by=spec.partition_columns, rebalance=True)
+    quarantine = write_table(quarantine_df, spec.quarantine_table, f"{lake_root}/quarantine",
                              rebalance=True)
     if expected_rows is not None and silver.rows + quarantine.rows != expected_rows:
         raise RuntimeError(

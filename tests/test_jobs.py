@@ -109,3 +109,28 @@ def test_empty_write_reads_back_with_schema(spark, scratch_dir):
     assert version.read(spark).count() == 0
     tables.register_table(spark, version)
     assert spark.table("empty_t").count() == 0
+
+
+def test_clean_job_with_rules_and_columns_of_its_own(spark, scratch_dir):
+    import datetime as dt
+
+    from lakehold.functions import rules
+    from lakehold.operators.conform import ColumnSpec
+
+    t = dt.datetime(2024, 2, 3, 4, 5)
+    raw = spark.createDataFrame([(1, t, 5.0), (2, t, None), (3, None, 1.0)],
+                                "reading_id bigint, taken_at timestamp_ntz, level double")
+    version = tables.write_table(raw, "readings_raw", f"{scratch_dir}/raw")
+    spec = medallion.CleanSpec(
+        columns=(ColumnSpec("reading_id", "reading_id", "int"),
+                 ColumnSpec("taken_at", "taken_at"), ColumnSpec("level", "level")),
+        rules=(rules.not_null("missing_level", "level"),
+               rules.not_null("missing_time", "taken_at")),
+        partition_source="taken_at", partition_columns=("year", "month"),
+        clean_table="readings", quarantine_table="readings_quarantine")
+    run = medallion.run_silver(spark, version.path, f"{scratch_dir}/lake", expected_rows=3,
+                               spec=spec)
+    assert [tuple(r) for r in spark.table("readings").collect()] == [(1, t, 5.0, 2024, 2)]
+    assert sorted((r.reading_id, r.dq_failures) for r in
+                  spark.table("readings_quarantine").collect()) == [(2, "missing_level"),
+                                                                    (3, "missing_time")]
