@@ -73,7 +73,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     The edges are hash-partitioned by source once; each round's values come out of an
     aggregation hash-partitioned by node, so the join needs no exchange.  Every
     ``rounds_per_check`` rounds the state is checkpointed (cutting lineage) and the L1 change of
-    the rescaled ranks is compared with ``tol``.
+    the real nodes' values, relative to their total, is compared with ``tol``.
     """
     spark = edges.sparkSession
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
@@ -111,12 +111,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
             z = step(z)
         done += rounds_per_check
         z = state.advance(z, keep_old=True)
-        real_now = z.where(F.col("node") != teleport)
-        real_before = previous.where(F.col("node") != teleport)
-        totals = real_now.agg(F.sum("z")).first()[0], real_before.agg(F.sum("z")).first()[0]
-        change = (real_now.join(real_before.withColumnRenamed("z", "old"), "node")
-                  .agg(F.sum(F.abs(F.col("z") / F.lit(totals[0])
-                                   - F.col("old") / F.lit(totals[1])))).first()[0])
+        total, moved = (z.join(previous.withColumnRenamed("z", "old"), "node")
+                        .where(F.col("node") != teleport)
+                        .agg(F.sum("z"), F.sum(F.abs(F.col("z") - F.col("old")))).first())
+        change = moved / total
         previous.unpersist()
         if change <= tol:
             break
