@@ -38,6 +38,19 @@ def next_month_start(year: int, month: int) -> dt.datetime:
     return dt.datetime(year + month // 12, month % 12 + 1, 1)
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal.  Built from text, so the wall clock is kept exactly
+    whatever the time zones of the Python process and of the session are."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def hour_start(c: str | Column) -> Column:
+    """The start of the hour of a timestamp, in the timestamp's own type (zone-free on
+    ``timestamp_ntz``, unlike ``date_trunc``, which goes through the session time zone)."""
+    return F.window(_col(c), "1 hour").start
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -48,11 +61,10 @@ _EPOCH = dt.datetime(1970, 1, 1)
 def ntz_as_instant(c: str | Column) -> Column:
     """A ``timestamp_ntz`` read as a UTC instant (``timestamp``), independent of the session
     time zone.  Event-time watermarks need an instant; the wall clock keeps its order."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), _col(c))
     return F.timestamp_micros(micros)
 
 
 def instant_as_ntz(c: str | Column) -> Column:
     """The inverse of :func:`ntz_as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)),
-                           F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), ntz_literal(_EPOCH))

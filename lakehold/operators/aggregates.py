@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakehold.functions.periods import ntz_literal
+
 
 def rounded_mean(value: str | Column, decimals: int = 2) -> Column:
     """Mean of the non-null values, rounded half away from zero; null when all are null."""
@@ -31,8 +33,7 @@ def filter_period(df: DataFrame, year: int, month: int, ts: str | None = "pickup
     if ts is not None:
         start = dt.datetime(year, month, 1)
         end = dt.datetime(year + month // 12, month % 12 + 1, 1)
-        out = out.where((F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
-                        & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
+        out = out.where((F.col(ts) >= ntz_literal(start)) & (F.col(ts) < ntz_literal(end)))
     return out
 
 

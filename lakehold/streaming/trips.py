@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakehold.functions.schemas import flat_schema
-from lakehold.functions.periods import instant_as_ntz, ntz_as_instant
+from lakehold.functions.periods import instant_as_ntz, ntz_as_instant, ntz_literal
 from lakehold.operators.quality import failing, passing
 from lakehold.plans import taxi
 from lakehold.streaming.sinks import latest_rows, read_batches, write_batch
@@ -182,8 +182,8 @@ def windowed_count_watermark_stream(spark: SparkSession, zone: str, paths: Strea
     rows = _passing_conformed(spark, zone, max_files_per_trigger)
     if period is not None:
         lo, hi = period
-        rows = rows.where((F.col("pickup_datetime") >= F.lit(lo).cast("timestamp_ntz"))
-                          & (F.col("pickup_datetime") < F.lit(hi).cast("timestamp_ntz")))
+        rows = rows.where((F.col("pickup_datetime") >= ntz_literal(lo))
+                          & (F.col("pickup_datetime") < ntz_literal(hi)))
     agg = (rows.withColumn("event_time", ntz_as_instant("pickup_datetime"))
            .withWatermark("event_time", lateness)
            .groupBy(F.window("event_time", "1 hour"))

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakehold.functions.periods import hour_start
 from lakehold.operators import aggregates as agg
 from lakehold.operators import fetch_log
 from lakehold.plans import taxi
@@ -96,8 +97,7 @@ def test_stream_aggregates_match_batch(spark, sf001, zone, scratch_dir):
     silver = taxi.clean(_batch_conformed(spark, sf001))
     assert_same_rows(trips.read_monthly_avg(spark, monthly.output).collect(),
                      agg.monthly_avg(silver).collect())
-    expected = (silver.groupBy(F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz")
-                               .alias("s"))
+    expected = (silver.groupBy(hour_start("pickup_datetime").alias("s"))
                 .agg(F.count(F.lit(1)).alias("trips"))
                 .select("s", F.timestamp_add("HOUR", F.lit(1), "s"), "trips"))
     assert_same_rows(trips.read_hourly_counts(spark, hourly.output).collect(), expected.collect())
