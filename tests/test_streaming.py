@@ -168,3 +168,33 @@ def test_row_groups_are_read_separately_and_completely(spark, sf001, scratch_dir
     assert got.schema == taxi.BRONZE_SCHEMA
     expected = taxi.raw_trips(spark, scratch_dir)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_restart_after_a_crash_between_the_two_writes(spark, sf001, zone, scratch_dir,
+                                                      monkeypatch):
+    from lakehold.operators.quality import failing
+
+    paths = SilverStreamPaths(f"{scratch_dir}/cp", f"{scratch_dir}/silver",
+                              f"{scratch_dir}/quarantine")
+    _land(sf001, zone, FIRST + LATER)
+    original = trips.write_batch
+    calls = {"n": 0}
+
+    def crash_on_second_quarantine(df, path, batch_id, partition_by=()):
+        if path == paths.quarantine:
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise RuntimeError("executor lost")  # made-up failure for the test
+        return original(df, path, batch_id, partition_by)
+
+    monkeypatch.setattr(trips, "write_batch", crash_on_second_quarantine)
+    with pytest.raises(Exception):
+        trips.silver_stream(spark, zone, paths, max_files_per_trigger=1)
+    monkeypatch.undo()
+    trips.silver_stream(spark, zone, paths, max_files_per_trigger=1)
+    conformed = _batch_conformed(spark, sf001)
+    assert_same_rows(trips.read_silver_stream_table(spark, paths.silver).collect(),
+                     taxi.clean(conformed).select(*taxi.SILVER_COLUMNS).collect())
+    assert_same_rows(trips.read_quarantine_stream_table(spark, paths.quarantine).collect(),
+                     failing(conformed, taxi.TRIP_RULES).select(*taxi.QUARANTINE_COLUMNS)
+                     .collect())
