@@ -78,3 +78,20 @@ def error_stats(log: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("failed_attempts"),
                  F.count(F.lit(1)).alias("files_affected"),
                  F.count("recovered").alias("files_recovered")))
+
+
+def run_durations(log: DataFrame) -> DataFrame:
+    """Per run: first start, last finish, wall seconds, files fetched, bytes copied and the
+    copy rate in bytes per second of wall time.  Duplicated lines count once."""
+    lines = log.dropDuplicates(["attempt_id"])
+    fetched = outcome() == "fetched"
+    per_run = lines.groupBy("run_id").agg(
+        F.min("started_at").alias("first_started_at"),
+        F.max("finished_at").alias("last_finished_at"),
+        F.count_distinct(F.when(fetched, F.col("file_name"))).alias("files_fetched"),
+        F.sum(F.when(fetched, F.col("bytes_written"))).alias("bytes_fetched"))
+    seconds = (F.timestamp_diff("MICROSECOND", "first_started_at", "last_finished_at")
+               / F.lit(1_000_000.0))
+    return (per_run.withColumn("wall_seconds", seconds)
+            .withColumn("bytes_per_second",
+                        F.try_divide(F.col("bytes_fetched"), F.col("wall_seconds"))))

@@ -14,7 +14,8 @@ _TRIP_BASE = "trips_base"
 _OBJECTS_BASE = "landing_objects_base"
 _OBJECT_REPORTS = {"discover_landing_files", "landing_pending", "landing_gaps",
                    "orphan_temp_files"}
-_STANDALONE = {"landing_gate", "fetch_file_outcomes", "fetch_error_stats", "bronze_ingest"}
+_STANDALONE = {"landing_gate", "fetch_file_outcomes", "fetch_error_stats", "fetch_run_durations",
+               "bronze_ingest"}
 
 
 def _read(name: str) -> str:
