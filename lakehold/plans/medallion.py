@@ -94,16 +94,19 @@ TAXI_TRIPS = CleanSpec(taxi.TRIP_COLUMNS, taxi.TRIP_RULES, "pickup_datetime")
 
 def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
                register: bool = True, expected_rows: int | None = None,
-               spec: CleanSpec = TAXI_TRIPS) -> SilverRun:
+               spec: CleanSpec = TAXI_TRIPS, rebalance: bool = True) -> SilverRun:
     """Build the clean and quarantine tables from the raw table stored at ``bronze_path``.
 
     The raw table is scanned once per output with only the five conformed columns read; this
     costs a second narrow scan instead of caching the whole checked table in executor memory.
-    Both writes are rebalanced so the output files have sensible sizes: rows picked up outside
-    their delivery's month (late rows, stray dates) would otherwise leave a tiny file per task
-    in every partition they touch, and the quarantine's few rows per task would leave many
-    small files.  Every raw row lands in exactly one of the two tables; with ``expected_rows``
-    the job fails if the written counts do not add up to it.
+    By default both writes are rebalanced so the output files have sensible sizes: rows picked
+    up outside their delivery's month (late rows, stray dates) would otherwise leave a tiny
+    file per task in every partition they touch, and the quarantine's few rows per task would
+    leave many small files.  The rebalance costs one shuffle of the clean rows' seven columns;
+    with ``rebalance=False`` both writes are narrow (no shuffle at all), which suits inputs
+    already clustered by month when small files are acceptable.  Every raw row lands in exactly
+    one of the two tables; with ``expected_rows`` the job fails if the written counts do not
+    add up to it.
     """
     conformed = conform_columns(read_table(spark, bronze_path), spec.columns)
     year_col, month_col = spec.partition_columns
@@ -113,9 +116,9 @@ def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
     quarantine_df = failing(conformed, spec.rules).select(*spec.conformed_names, "dq_failures",
                                                           "dq_status")
     silver = write_table(silver_df, spec.clean_table, f"{lake_root}/silver",
-                         partition_by=spec.partition_columns, rebalance=True)
+                         partition_by=spec.partition_columns, rebalance=rebalance)
     quarantine = write_table(quarantine_df, spec.quarantine_table, f"{lake_root}/quarantine",
-                             rebalance=True)
+                             rebalance=rebalance)
     if expected_rows is not None and silver.rows + quarantine.rows != expected_rows:
         raise RuntimeError(
             f"clean ({silver.rows}) plus quarantined ({quarantine.rows}) rows "
