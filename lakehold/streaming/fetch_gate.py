@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakehold.functions.schemas import flat_schema
 from lakehold.operators.fetch_log import SUCCESS, outcome
 from lakehold.streaming.sinks import latest_rows, write_batch
+from lakehold.streaming.sources import MAX_FILE_AGE
 from lakehold.streaming.trips import StreamPaths
 
 FETCH_LOG_SCHEMA = flat_schema(
@@ -23,7 +24,7 @@ def fetch_log_stream(spark: SparkSession, log_dir: str, name_glob: str = "*.parq
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Attempt-log lines of every new log file in ``log_dir``."""
     reader = (spark.readStream.schema(FETCH_LOG_SCHEMA).format("parquet")
-              .option("pathGlobFilter", name_glob))
+              .option("pathGlobFilter", name_glob).option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(log_dir)

@@ -21,6 +21,10 @@ from lakehold.functions.schemas import flat_schema
 from lakehold.session import ship_package
 from lakehold.sources.files import open_filesystem
 
+# Files older than this (relative to the newest one seen) would be ignored by the file source;
+# set far beyond any landing history so no delivery is ever skipped.
+MAX_FILE_AGE = "36500d"
+
 _BINARY_FILE_SCHEMA = flat_schema(
     "path string, modificationTime timestamp, length bigint, content binary")
 
@@ -30,9 +34,13 @@ _READ_BATCH_ROWS = 64 * 1024
 
 def landing_file_stream(spark: SparkSession, zone: str, name_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of ``path`` for every new matching file of ``zone``."""
+    """A stream of ``path`` for every new matching file of ``zone``.
+
+    Files are taken whatever their modification time (a delivery copied with an old timestamp
+    is not skipped as too old); the checkpoint remembers which files were taken.
+    """
     reader = (spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", name_glob))
+              .option("pathGlobFilter", name_glob).option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(zone).select("path")

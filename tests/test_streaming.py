@@ -198,3 +198,19 @@ def test_restart_after_a_crash_between_the_two_writes(spark, sf001, zone, scratc
     assert_same_rows(trips.read_quarantine_stream_table(spark, paths.quarantine).collect(),
                      failing(conformed, taxi.TRIP_RULES).select(*taxi.QUARANTINE_COLUMNS)
                      .collect())
+
+
+def test_old_file_landing_late_is_not_skipped(spark, sf001, zone, scratch_dir):
+    import os
+    import time
+
+    paths = StreamPaths(f"{scratch_dir}/cp", f"{scratch_dir}/bronze")
+    _land(sf001, zone, ["tripdata_2023_01"])
+    trips.bronze_stream(spark, zone, paths)
+    _land(sf001, zone, ["tripdata_2023_02"])
+    old = time.time() - 400 * 86400
+    os.utime(f"{zone}/tripdata_2023_02.parquet", (old, old))
+    trips.bronze_stream(spark, zone, paths)
+    expected = sum(pq.read_metadata(f"{sf001}/{t}.parquet").num_rows
+                   for t in ("tripdata_2023_01", "tripdata_2023_02"))
+    assert trips.read_bronze_stream_table(spark, paths.output).count() == expected
