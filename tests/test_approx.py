@@ -96,3 +96,18 @@ def test_zone_pair_stats_against_exact(spark, sf001):
         w = want[(r.pulocationid, r.dolocationid)]
         assert r.trips == w.n and r.average_total_amount == w.m
         assert _rank_ok(w.d, 0.5, r.median_distance, 0.01 * w.n)
+
+
+def test_duration_medians_against_exact_ranks(spark, sf01):
+    from lakehold.functions.periods import duration_seconds
+
+    may = trip_reports.trips_in_period(spark, sf01).select(
+        F.hour("pickup_datetime").alias("h"),
+        duration_seconds("pickup_datetime", "dropoff_datetime").alias("d")).collect()
+    by_hour = {}
+    for r in may:
+        by_hour.setdefault(r.h, []).append(r.d)
+    for r in trip_reports.approx_duration_median_by_hour(spark, sf01).collect():
+        values = by_hour[r.pickup_hour]
+        assert r.trips == len(values)
+        assert _rank_ok(values, 0.5, r.median_duration_s, 0.01 * len(values))

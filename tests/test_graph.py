@@ -96,3 +96,12 @@ def test_trip_graph_pagerank_against_dense(spark, sf001):
     comps = {r.zone: r.component for r in
              trip_models.zone_connected_components(spark, sf001).collect()}
     assert comps == _components(rows)
+
+
+def test_trip_graph_hops_against_python_bfs(spark, sf001):
+    from lakehold.plans import trip_models
+
+    weighted = graph.weighted_edges(trip_models._passing(spark, sf001))
+    rows = [(r.src, r.dst, r.w) for r in weighted.collect()]
+    got = {r.zone: r.hops for r in trip_models.zone_reachability_hops(spark, sf001).collect()}
+    assert got == _bfs(rows, trip_models.HUB_ZONE)
