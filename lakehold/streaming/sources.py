@@ -62,8 +62,9 @@ def read_drifting_files(paths: DataFrame, schema: T.StructType) -> DataFrame:
     Work is split by Parquet row group: one step lists each file's row groups from its footer,
     the row groups are spread over tasks, and each task reads its row groups in record batches.
     Column names are matched after lower-casing and turning spaces into ``_``; each column is
-    cast to the target type (int to bigint, bigint to double, ...).  A file whose normalised
-    names differ from the schema's, or collide, fails the batch with a clear message.
+    cast to the target type (int to bigint, bigint to double, ...).  Casts are checked: a value
+    the target type cannot hold exactly fails the batch instead of being altered, as does a
+    file whose normalised names differ from the schema's, or collide.
     """
     spark = paths.sparkSession
     ship_package(spark)
@@ -105,7 +106,7 @@ def read_drifting_files(paths: DataFrame, schema: T.StructType) -> DataFrame:
                             + (f" (collisions: {clashes})" if clashes else ""))
                     order = [normalized.index(n) for n in names]
                     for rb in pf.iter_batches(batch_size=_READ_BATCH_ROWS, row_groups=[group]):
-                        cols = [rb.column(i).cast(target.field(j).type, safe=False)
+                        cols = [rb.column(i).cast(target.field(j).type, safe=True)
                                 for j, i in enumerate(order)]
                         yield pa.RecordBatch.from_arrays(cols, schema=target)
 
