@@ -41,10 +41,25 @@ class StreamPaths:
     output: str
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+# Partitions of the state store for aggregations whose state is bounded by time, not by volume
+# (one row per month or per hour): a handful of partitions suffices at any data size.  The
+# number is fixed in the checkpoint when a query first starts.
+SMALL_STATE_PARTITIONS = 8
+
+
+def _start(writer, available_now: bool, state_partitions: int | None = None,
+           spark: SparkSession | None = None) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None or spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
@@ -139,7 +154,7 @@ def monthly_avg_stream(spark: SparkSession, zone: str, paths: StreamPaths,
            .agg(F.round(F.avg("total_amount"), 2).alias("average_total_amount")))
     writer = (agg.writeStream.outputMode("update").foreachBatch(_changelog(paths))
               .option("checkpointLocation", paths.checkpoint))
-    return _finish(_start(writer, available_now), available_now)
+    return _finish(_start(writer, available_now, SMALL_STATE_PARTITIONS, spark), available_now)
 
 
 def read_monthly_avg(spark: SparkSession, path: str) -> DataFrame:
@@ -161,7 +176,7 @@ def hourly_count_stream(spark: SparkSession, zone: str, paths: StreamPaths,
                    F.col("window.end").alias("window_end"), "trips"))
     writer = (agg.writeStream.outputMode("update").foreachBatch(_changelog(paths))
               .option("checkpointLocation", paths.checkpoint))
-    return _finish(_start(writer, available_now), available_now)
+    return _finish(_start(writer, available_now, SMALL_STATE_PARTITIONS, spark), available_now)
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -192,7 +207,7 @@ def windowed_count_watermark_stream(spark: SparkSession, zone: str, paths: Strea
                    instant_as_ntz("window.end").alias("window_end"), "trips"))
     writer = (agg.writeStream.format("parquet").outputMode("append")
               .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
-    return _finish(_start(writer, available_now), available_now)
+    return _finish(_start(writer, available_now, SMALL_STATE_PARTITIONS, spark), available_now)
 
 
 def read_windowed_counts(spark: SparkSession, path: str) -> DataFrame:
