@@ -18,6 +18,15 @@ from lakehold.session import shared_dir
 
 # Rounds between lineage cuts in iterative algorithms.
 CHECKPOINT_EVERY = 8
+# Nodes per partition of the per-round state; the partition count follows the graph's size
+# (never more than the session's shuffle partitions), so a small graph is not spread over
+# hundreds of near-empty tasks in every round.
+NODES_PER_PARTITION = 64
+
+
+def _partitions(spark, nodes: int) -> int:
+    session = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(session, -(-nodes // NODES_PER_PARTITION)))
 
 
 def weighted_edges(trips: DataFrame, src: str = "pulocationid",
@@ -92,16 +101,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                     .otherwise(F.lit(1.0 - damping)).alias("a")))
     from_t = nodes.select(F.lit(teleport).cast("bigint").alias("src"), F.col("node").alias("dst"),
                           F.lit(1.0 / n).alias("a"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _partitions(spark, n + 1)
     links = (real.unionByName(to_t).unionByName(from_t).repartition(parts, "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
 
     def step(z: DataFrame) -> DataFrame:
+        # Shares are routed to their target's partition, where they are summed; the result is
+        # partitioned like the edges' sources, so the next round's join needs no exchange.
         return (links.join(z.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("z") * F.col("a")).alias("z")))
+                .select(F.col("dst").alias("node"), (F.col("z") * F.col("a")).alias("c"))
+                .repartition(parts, "node")
+                .groupBy("node").agg(F.sum("c").alias("z")))
 
-    start = nodes.select("node", F.lit(1.0 / n).alias("z"))
+    start = nodes.select("node", F.lit(1.0 / n).alias("z")).repartition(parts, "node")
     state = _Iteration(start, checkpoint_every=1)
     done = 0
     while done < max_rounds:
@@ -129,16 +141,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     Min-label propagation: every round each node takes the smallest label among itself and its
     neighbours; it stops when no label changes, after at most the graph's diameter rounds.
     """
+    spark = edges.sparkSession
+    nodes = _nodes(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = _partitions(spark, nodes.count())
     pairs = edges.select("src", "dst")
     undirected = (pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .where(F.col("src") != F.col("dst")).distinct()
+                  .repartition(parts, "src")
                   .persist(StorageLevel.MEMORY_AND_DISK))
-    state = _Iteration(_nodes(edges).select("node", F.col("node").alias("component")))
+    state = _Iteration(nodes.select("node", F.col("node").alias("component"))
+                       .repartition(parts, "node"))
     for _ in range(max_rounds):
         labels = state.df
+        # Labels and edges share their partitioning by node, so the joins need no exchange;
+        # offers are routed once to their target's partition and reduced there.
         offered = (undirected.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.min("component").alias("offered")))
+                   .select(F.col("dst").alias("node"), "component")
+                   .repartition(parts, "node")
+                   .groupBy("node").agg(F.min("component").alias("offered")))
         new = (labels.join(offered, "node", "left")
                .select("node", F.least("component", F.coalesce("offered", "component"))
                        .alias("component")))
@@ -157,9 +177,11 @@ def reachability_hops(edges: DataFrame, start: int, max_rounds: int = 100_000) -
     Breadth-first search: each round joins the frontier with the edges and keeps the targets
     not reached before; it ends when the frontier is empty.
     """
+    spark = edges.sparkSession
+    parts = _partitions(spark, _nodes(edges).count())
     links = (edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+             .repartition(parts, "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    spark = edges.sparkSession
     reached = _Iteration(spark.createDataFrame([(start, 0)], "node bigint, hops int"))
     for hop in range(1, max_rounds + 1):
         frontier = reached.df.where(F.col("hops") == hop - 1).select(F.col("node").alias("src"))
