@@ -94,7 +94,8 @@ TAXI_TRIPS = CleanSpec(taxi.TRIP_COLUMNS, taxi.TRIP_RULES, "pickup_datetime")
 
 def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
                register: bool = True, expected_rows: int | None = None,
-               spec: CleanSpec = TAXI_TRIPS, rebalance: bool = True) -> SilverRun:
+               spec: CleanSpec = TAXI_TRIPS, rebalance: bool = True,
+               keep_quarantine_when_clean: bool = False) -> SilverRun:
     """Build the clean and quarantine tables from the raw table stored at ``bronze_path``.
 
     The raw table is scanned once per output with only the five conformed columns read; this
@@ -107,6 +108,10 @@ def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
     already clustered by month when small files are acceptable.  Every raw row lands in exactly
     one of the two tables; with ``expected_rows`` the job fails if the written counts do not
     add up to it.
+
+    The quarantine table is replaced on every run, by an empty one when no row fails, so raw
+    rows always equal clean plus quarantined rows.  ``keep_quarantine_when_clean=True`` leaves
+    the previous quarantine table registered when a run has no failing row.
     """
     conformed = conform_columns(read_table(spark, bronze_path), spec.columns)
     year_col, month_col = spec.partition_columns
@@ -126,7 +131,8 @@ def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
         )
     if register:
         register_table(spark, silver)
-        register_table(spark, quarantine)
+        if quarantine.rows > 0 or not keep_quarantine_when_clean:
+            register_table(spark, quarantine)
     return SilverRun(silver, quarantine)
 
 

@@ -95,6 +95,11 @@ def test_clean_run_after_dirty_one_empties_quarantine(spark, zone, scratch_dir):
         clean_only["passenger_count"].cast("double").alias("passenger_count"),
         clean_only["total_amount"].alias("total_amount"))
     version = tables.write_table(bronze_like, "clean_bronze", f"{scratch_dir}/clean-bronze")
+    dirty_quarantine = spark.table(taxi.QUARANTINE_TABLE).count()
+    kept = medallion.run_silver(spark, version.path, lake, expected_rows=version.rows,
+                                keep_quarantine_when_clean=True)
+    assert kept.quarantine.rows == 0
+    assert spark.table(taxi.QUARANTINE_TABLE).count() == dirty_quarantine > 0
     run = medallion.run_silver(spark, version.path, lake, expected_rows=version.rows)
     assert run.quarantine.rows == 0
     assert spark.table(taxi.QUARANTINE_TABLE).count() == 0
