@@ -58,16 +58,35 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
 
 def sampled_mean_by(df: DataFrame, keys: Sequence[str], value: str, fraction: float,
-                    seed: int) -> DataFrame:
-    """Estimate the mean of ``value`` per key group from a Bernoulli sample of the rows.
+                    seed: int, certain_above: float | None = None) -> DataFrame:
+    """Estimate the mean of ``value`` per key group from a random sample of the rows.
 
-    Reports the sample size, the estimate (two decimals) and its standard error.  Sampling is
-    done per partition before any shuffle, so the work after the scan shrinks by ``fraction``.
+    Every row is kept with probability ``fraction`` (a filter on a seeded random number, so the
+    sample is taken inside each task before any shuffle), except rows whose value exceeds
+    ``certain_above``, which are always kept: a mean is dominated by its rare extreme values,
+    and a plain sample either misses them or over-weights them.  Each kept row is weighted by
+    the inverse of its inclusion probability; the estimate is the weighted mean (two decimals)
+    and ``standard_error`` its linearised standard error.  ``sample_rows`` counts the rows used.
     """
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
     v = F.col(value)
-    return (sample.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("sample_rows"),
-                 F.round(F.avg(v), 2).alias("estimated_average_total_amount"),
-                 (F.stddev_samp(v) / F.sqrt(F.count(v))).alias("standard_error"))
-            .withColumn("sample_fraction", F.lit(fraction)))
+    certain = F.lit(False) if certain_above is None else (v > F.lit(certain_above))
+    kept = df.where(certain | (F.rand(seed) < F.lit(fraction)))
+    sampled = ~certain
+    w = F.when(certain, F.lit(1.0)).otherwise(F.lit(1.0 / fraction))
+    has = v.isNotNull()
+    sums = kept.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sample_rows"),
+        F.sum(F.when(has, w)).alias("w"),
+        F.sum(F.when(has, w * v)).alias("wx"),
+        F.sum(F.when(has & sampled, F.lit(1.0))).alias("n_s"),
+        F.sum(F.when(has & sampled, v)).alias("x_s"),
+        F.sum(F.when(has & sampled, v * v)).alias("xx_s"))
+    mean = F.col("wx") / F.col("w")
+    # Sum over sampled rows of (x - mean)^2, from the sums of x and x^2.
+    spread = F.col("xx_s") - F.lit(2.0) * mean * F.col("x_s") + F.col("n_s") * mean * mean
+    variance = F.lit((1.0 - fraction) / fraction ** 2) * F.greatest(spread, F.lit(0.0))
+    return sums.select(
+        *keys, "sample_rows",
+        F.round(mean, 2).alias("estimated_average_total_amount"),
+        (F.sqrt(variance) / F.col("w")).alias("standard_error"),
+        F.lit(fraction).alias("sample_fraction"))

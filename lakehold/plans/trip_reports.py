@@ -224,9 +224,11 @@ def schema_conflict_check(spark: SparkSession, zone: str) -> DataFrame:
 
 # Share of passing trips a pickup zone must hold to be reported as a top zone.
 TOP_ZONE_SHARE = 0.01
-# Fraction and seed of the sample behind the sampled monthly mean.
+# Fraction and seed of the sample behind the sampled monthly mean; amounts above the cap are
+# rare enough to take every one of them.
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
+SAMPLE_CERTAIN_ABOVE = 1000.0
 
 
 def _passing_raw(spark: SparkSession, zone: str) -> DataFrame:
@@ -263,9 +265,11 @@ def approx_top_pickup_zones(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def sampled_monthly_avg_amount(spark: SparkSession, zone: str) -> DataFrame:
-    """Monthly mean amount per trip estimated from a 10% sample of the clean table."""
+    """Monthly mean amount per trip estimated from a 10% sample of the clean table, with every
+    amount above the cap taken (and weighted as such)."""
     return approx.sampled_mean_by(_silver(spark, zone), ["pickup_year", "pickup_month"],
-                                  "total_amount", SAMPLE_FRACTION, SAMPLE_SEED)
+                                  "total_amount", SAMPLE_FRACTION, SAMPLE_SEED,
+                                  certain_above=SAMPLE_CERTAIN_ABOVE)
 
 
 # --- further reports -----------------------------------------------------------------------

@@ -64,21 +64,22 @@ def test_duration_median_by_hour(spark, sf01):
 
 
 def test_sampled_mean(spark, sf01):
-    from lakehold.operators import approx
-
     silver = trip_reports._silver(spark, sf01)
-    sizes = {(r.pickup_year, r.pickup_month): r["count"]
-             for r in silver.groupBy("pickup_year", "pickup_month").count().collect()}
-    for r in trip_reports.sampled_monthly_avg_amount(spark, sf01).collect():
-        n = sizes[(r.pickup_year, r.pickup_month)]
-        assert abs(r.sample_rows - 0.1 * n) <= 6 * (0.09 * n) ** 0.5 + 1
-    # Without the heavy tail of absurd amounts the estimate is within a few standard errors.
-    plain = silver.where(F.col("total_amount") <= 500)
-    exact = {(r.pickup_year, r.pickup_month): r.m for r in plain.groupBy(
+    sizes = {(r.pickup_year, r.pickup_month): (r.n, r.big)
+             for r in silver.groupBy("pickup_year", "pickup_month").agg(
+                 F.count(F.lit(1)).alias("n"),
+                 F.count_if(F.col("total_amount") > trip_reports.SAMPLE_CERTAIN_ABOVE)
+                 .alias("big")).collect()}
+    exact = {(r.pickup_year, r.pickup_month): r.m for r in silver.groupBy(
         "pickup_year", "pickup_month").agg(F.avg("total_amount").alias("m")).collect()}
-    for r in approx.sampled_mean_by(plain, ["pickup_year", "pickup_month"], "total_amount",
-                                    0.1, 7).collect():
+    for r in trip_reports.sampled_monthly_avg_amount(spark, sf01).collect():
+        n, big = sizes[(r.pickup_year, r.pickup_month)]
+        # Rows above the cap are always in; the rest are a 10% Bernoulli sample.
+        assert r.sample_rows >= big
+        rest = n - big
+        assert abs(r.sample_rows - big - 0.1 * rest) <= 6 * (0.09 * rest) ** 0.5 + 1
         if r.sample_rows >= 500:
+            # Outliers included, the estimate stays within a few standard errors of the truth.
             assert abs(r.estimated_average_total_amount - exact[(r.pickup_year, r.pickup_month)]) \
                 < 6 * r.standard_error + 0.01
 
