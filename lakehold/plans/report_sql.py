@@ -1,8 +1,9 @@
 """SQL stating what the reports return, for checking them with another engine.
 
-Each ``<report>.sql`` file in ``sql/`` is the final query of one report; the trip reports build
-on the common table expressions of ``trips_base.sql`` and the listing reports on
-``landing_objects_base.sql``.  The SQL reads the source tables under their own names (the five
+Each ``<report>.sql`` file in the ``sql/`` folder beside a report's module (``lakehold.plans``
+or ``lakehold.streaming``) is the final query of one report; the trip reports build on the
+common table expressions of ``plans/sql/trips_base.sql`` and the listing reports on
+``plans/sql/landing_objects_base.sql``.  The SQL reads the source tables under their own names (the five
 monthly trip tables, ``landing_objects``, ``fetch_attempts``) and is written for DuckDB.
 """
 
@@ -18,8 +19,15 @@ _STANDALONE = {"landing_gate", "fetch_file_outcomes", "fetch_error_stats", "fetc
                "bronze_ingest"}
 
 
+_PACKAGES = ("lakehold.plans", "lakehold.streaming")
+
+
 def _read(name: str) -> str:
-    return resources.files("lakehold.plans").joinpath("sql", f"{name}.sql").read_text()
+    for package in _PACKAGES:
+        path = resources.files(package).joinpath("sql", f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    raise KeyError(f"no SQL for report {name!r}")
 
 
 def report_sql(report: str) -> str:
@@ -33,6 +41,7 @@ def report_sql(report: str) -> str:
 
 def available() -> list[str]:
     """Reports that have SQL of their own."""
-    names = [p.name[:-4] for p in resources.files("lakehold.plans").joinpath("sql").iterdir()
+    names = [p.name[:-4] for package in _PACKAGES
+             for p in resources.files(package).joinpath("sql").iterdir()
              if p.name.endswith(".sql")]
     return sorted(n for n in names if n not in (_TRIP_BASE, _OBJECTS_BASE))
