@@ -239,3 +239,68 @@ def _wider(a: T.DataType | None, b: T.DataType) -> T.DataType:
     if a in stamps and b in stamps:
         return T.TimestampType()
     return T.StringType()
+
+
+# Spark SQL names of the Parquet column types a landing file may carry, and their widening order
+# (a column takes the highest-ranked type it has in any file).
+_ARROW_TO_SPARK = {"int8": "tinyint", "int16": "smallint", "int32": "int", "int64": "bigint",
+                   "float": "float", "double": "double", "bool": "boolean",
+                   "string": "string", "large_string": "string", "date32[day]": "date"}
+_TYPE_RANK = ["tinyint", "smallint", "int", "bigint", "float", "double",
+              "timestamp_ntz", "timestamp"]
+
+
+def column_listing(spark: SparkSession, paths: DataFrame) -> DataFrame:
+    """``table_name, position, source_name, source_type`` for every column of every file in
+    ``paths`` (a ``path`` column), read from the footers by Spark tasks."""
+    from lakehold.session import ship_package
+
+    ship_package(spark)
+    arrow_names = dict(_ARROW_TO_SPARK)
+
+    def columns(batches):
+        import os as _os
+
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        from lakehold.sources.files import open_filesystem
+
+        for batch in batches:
+            tables, positions, names, types = [], [], [], []
+            for path in batch.column("path").to_pylist():
+                filesystem, inner = open_filesystem(path)
+                with filesystem.open_input_file(inner) as handle:
+                    schema = pq.ParquetFile(handle).schema_arrow
+                base = _os.path.basename(path)
+                table = base[: -len(".parquet")] if base.endswith(".parquet") else base
+                for pos, field in enumerate(schema, start=1):
+                    kind = str(field.type)
+                    if kind.startswith("timestamp"):
+                        kind = "timestamp" if field.type.tz else "timestamp_ntz"
+                    tables.append(table)
+                    positions.append(pos)
+                    names.append(field.name)
+                    types.append(arrow_names.get(kind, kind))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tables, pa.string()), pa.array(positions, pa.int32()),
+                 pa.array(names, pa.string()), pa.array(types, pa.string())],
+                names=["table_name", "position", "source_name", "source_type"])
+
+    parts = spark.sparkContext.defaultParallelism
+    return paths.select("path").repartition(parts).mapInArrow(
+        columns, "table_name string, position int, source_name string, source_type string")
+
+
+def schema_report_frame(columns: DataFrame) -> DataFrame:
+    """The schema report computed in Spark from a :func:`column_listing`: each column's
+    normalised name and the widest type that name has across all files."""
+    ranks = F.create_map(*[x for i, t in enumerate(_TYPE_RANK) for x in (F.lit(t), F.lit(i))])
+    named = columns.withColumn(
+        "column_name", F.lower(F.regexp_replace("source_name", " ", "_")))
+    widest = (named.groupBy("column_name")
+              .agg(F.max_by("source_type", F.coalesce(ranks[F.col("source_type")], F.lit(-1)))
+                   .alias("bronze_type")))
+    return (named.join(widest, "column_name")
+            .select("table_name", "position", "source_name", "source_type", "column_name",
+                    "bronze_type"))

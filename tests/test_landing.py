@@ -98,3 +98,15 @@ def test_many_files_have_their_footers_read_by_tasks(spark, sf001, scratch_dir,
     monkeypatch.setattr(landing, "DRIVER_FOOTER_LIMIT", 2)
     by_tasks = landing.read_schemas(spark, paths)
     assert [(f.path, f.schema) for f in by_tasks] == [(f.path, f.schema) for f in on_driver]
+
+
+def test_schema_report_from_tasks_matches_driver(spark, sf001, scratch_dir, monkeypatch):
+    for t in TRIP_TABLES:
+        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+    _rename(f"{sf001}/tripdata_2023_04.parquet", f"{scratch_dir}/tripdata_2023_04.parquet",
+            {"Passenger_Count": "Passenger Count"})
+    on_driver = trip_reports.landing_schema_report(spark, scratch_dir).collect()
+    monkeypatch.setattr(landing, "DRIVER_FOOTER_LIMIT", 2)
+    by_tasks = trip_reports.landing_schema_report(spark, scratch_dir).collect()
+    assert len(on_driver) == 95
+    assert_same_rows(by_tasks, on_driver)
