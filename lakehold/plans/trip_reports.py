@@ -222,8 +222,17 @@ def landing_schema_report(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def schema_conflict_check(spark: SparkSession, zone: str) -> DataFrame:
-    """Column names missing, extra or colliding in any landing file; no rows when all agree."""
-    files = landing.read_schemas(spark, landing.discover_files(spark, zone, taxi.TRIP_FILE_GLOB))
+    """Column names missing, extra or colliding in any landing file; no rows when all agree.
+
+    The expected names are the first file's.  A large zone is checked by Spark tasks.
+    """
+    paths = landing.discover_files(spark, zone, taxi.TRIP_FILE_GLOB)
+    if len(paths) > landing.DRIVER_FOOTER_LIMIT:
+        first = landing.read_schemas(spark, paths[:1])[0]
+        expected = list(dict.fromkeys(landing.normalize_name(c) for c in first.schema.names))
+        listing = landing.list_files(spark, zone, taxi.TRIP_FILE_GLOB)
+        return landing.schema_problems_frame(landing.column_listing(spark, listing), expected)
+    files = landing.read_schemas(spark, paths)
     return spark.createDataFrame(landing.schema_problems(files),
                                  "table_name string, column_name string, problem string")
 

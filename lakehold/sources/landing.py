@@ -304,3 +304,22 @@ def schema_report_frame(columns: DataFrame) -> DataFrame:
     return (named.join(widest, "column_name")
             .select("table_name", "position", "source_name", "source_type", "column_name",
                     "bronze_type"))
+
+
+def schema_problems_frame(columns: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """:func:`schema_problems` computed in Spark from a :func:`column_listing`, against the
+    ``expected`` normalised names: ``table_name, column_name, problem``."""
+    named = columns.select("table_name",
+                           F.lower(F.regexp_replace("source_name", " ", "_")).alias("column_name"))
+    present = named.distinct()
+    wanted = F.array(*[F.lit(c) for c in expected])
+    missing = (named.select("table_name").distinct()
+               .select("table_name", F.explode(wanted).alias("column_name"))
+               .join(present, ["table_name", "column_name"], "left_anti")
+               .withColumn("problem", F.lit("missing")))
+    extra = (present.where(~F.col("column_name").isin(*expected))
+             .withColumn("problem", F.lit("extra")))
+    collision = (named.groupBy("table_name", "column_name").count()
+                 .where(F.col("count") > 1).drop("count")
+                 .withColumn("problem", F.lit("collision")))
+    return missing.unionByName(extra).unionByName(collision)

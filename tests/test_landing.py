@@ -110,3 +110,21 @@ def test_schema_report_from_tasks_matches_driver(spark, sf001, scratch_dir, monk
     by_tasks = trip_reports.landing_schema_report(spark, scratch_dir).collect()
     assert len(on_driver) == 95
     assert_same_rows(by_tasks, on_driver)
+
+
+def test_conflicts_from_tasks_match_driver(spark, sf001, scratch_dir, monkeypatch):
+    for t in TRIP_TABLES:
+        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+    table = pq.read_table(f"{sf001}/tripdata_2023_02.parquet").drop(["extra"])
+    pq.write_table(table.append_column("bonus", pa.array([1] * table.num_rows)),
+                   f"{scratch_dir}/tripdata_2023_02.parquet")
+    _rename(f"{sf001}/tripdata_2023_04.parquet", f"{scratch_dir}/tripdata_2023_04.parquet",
+            {"Passenger_Count": "passenger count", "Trip_Distance": "Passenger_Count"})
+    on_driver = trip_reports.schema_conflict_check(spark, scratch_dir).collect()
+    monkeypatch.setattr(landing, "DRIVER_FOOTER_LIMIT", 2)
+    by_tasks = trip_reports.schema_conflict_check(spark, scratch_dir).collect()
+    assert {tuple(r) for r in on_driver} == {
+        ("tripdata_2023_02", "extra", "missing"), ("tripdata_2023_02", "bonus", "extra"),
+        ("tripdata_2023_04", "trip_distance", "missing"),
+        ("tripdata_2023_04", "passenger_count", "collision")}
+    assert_same_rows(by_tasks, on_driver)
