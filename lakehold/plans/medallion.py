@@ -121,7 +121,8 @@ def run_silver(spark: SparkSession, bronze_path: str, lake_root: str,
     quarantine_df = failing(conformed, spec.rules).select(*spec.conformed_names, "dq_failures",
                                                           "dq_status")
     silver = write_table(silver_df, spec.clean_table, f"{lake_root}/silver",
-                         partition_by=spec.partition_columns, rebalance=rebalance)
+                         partition_by=spec.partition_columns, rebalance=rebalance,
+                         sort_within=(spec.partition_source,))
     quarantine = write_table(quarantine_df, spec.quarantine_table, f"{lake_root}/quarantine",
                              rebalance=rebalance)
     if expected_rows is not None and silver.rows + quarantine.rows != expected_rows:

@@ -44,7 +44,8 @@ def version_path(root: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, root: str, partition_by: Sequence[str] = (),
-                fmt: str = "parquet", rebalance: bool = False) -> TableVersion:
+                fmt: str = "parquet", rebalance: bool = False,
+                sort_within: Sequence[str] = ()) -> TableVersion:
     """Write ``df`` as a new version of table ``name`` below ``root`` and count its rows.
 
     With ``rebalance``, rows are redistributed before the write with Spark's rebalance hint
@@ -52,11 +53,17 @@ def write_table(df: DataFrame, name: str, root: str, partition_by: Sequence[str]
     splitting a large partition over several tasks and merging small ones, so neither one
     month ends up in one task nor every task leaves a tiny file in every partition it touched.
     Without it the write is narrow and produces one file per input task and partition.
+
+    ``sort_within`` orders each task's rows (after the partition columns) before writing, a
+    local sort without a shuffle: files and their row groups then cover narrow ranges of those
+    columns, so range filters on them skip row groups by their min/max statistics.
     """
     path = version_path(root)
     observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
     if rebalance:
         df = df.hint("rebalance", *partition_by)
+    if sort_within:
+        df = df.sortWithinPartitions(*partition_by, *sort_within)
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.format(fmt).mode("errorifexists")
     if partition_by:

@@ -67,10 +67,11 @@ def test_failure_between_writes_keeps_previous_tables(spark, zone, scratch_dir,
     good = medallion.run_medallion(spark, zone, lake)
     original = tables.write_table
 
-    def failing_write(df, name, root, partition_by=(), fmt="parquet", rebalance=False):
+    def failing_write(df, name, root, partition_by=(), fmt="parquet", rebalance=False,
+                      sort_within=()):
         if name == taxi.QUARANTINE_TABLE:
             raise RuntimeError("storage went away")
-        return original(df, name, root, partition_by, fmt, rebalance)
+        return original(df, name, root, partition_by, fmt, rebalance, sort_within)
 
     monkeypatch.setattr(medallion, "write_table", failing_write)
     with pytest.raises(RuntimeError, match="storage went away"):
