@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from tests.helpers import TRIP_TABLES, assert_same_rows
 @pytest.fixture()
 def zone(sf001, scratch_dir):
     path = f"{scratch_dir}/landing"
-    shutil.os.makedirs(path)
+    os.makedirs(path)
     for t in TRIP_TABLES:
         shutil.copy(f"{sf001}/{t}.parquet", f"{path}/{t}.parquet")
     return path

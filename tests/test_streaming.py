@@ -4,6 +4,7 @@ repeated across restarts."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ def _land(sf001, zone, tables):
 @pytest.fixture()
 def zone(scratch_dir):
     path = f"{scratch_dir}/zone"
-    shutil.os.makedirs(path)
+    os.makedirs(path)
     return path
 
 
@@ -142,7 +143,7 @@ def test_watermark_drops_rows_older_than_the_emitted_windows(spark, zone, scratc
 def test_fetch_gate_stream_with_late_and_repeated_lines(spark, sf001, scratch_dir):
     log = pq.read_table(f"{sf001}/fetch_attempts.parquet")
     log_dir = f"{scratch_dir}/log"
-    shutil.os.makedirs(log_dir)
+    os.makedirs(log_dir)
     half = log.num_rows // 2
     # Lines arrive out of order, and the first half arrives twice.
     pq.write_table(log.slice(half), f"{log_dir}/fetch_attempts_1.parquet")
