@@ -24,7 +24,7 @@ from lakehold.functions.schemas import flat_schema
 from lakehold.operators.conform import ColumnSpec, conform_columns
 from lakehold.operators.quality import failing, passing
 from lakehold.plans import taxi
-from lakehold.sources.landing import LandingFile, discover_files, read_schemas, scan_files
+from lakehold.sources.landing import LandingFile, discover_stamped, read_schemas, scan_files
 from lakehold.sources.tables import TableVersion, read_table, register_table, write_table
 
 # The two standard analyses, as SQL over the clean table's catalog name.
@@ -65,7 +65,8 @@ def run_bronze(spark: SparkSession, zone: str, lake_root: str,
     Fails when the zone has no matching file, or when the files' normalised column sets differ
     or collide.  The raw table takes the union's schema, replacing any earlier one.
     """
-    files = read_schemas(spark, discover_files(spark, zone, name_glob))
+    listed = discover_stamped(spark, zone, name_glob)
+    files = read_schemas(spark, [path for path, _ in listed], dict(listed))
     version = write_table(scan_files(spark, files), table_name, f"{lake_root}/bronze")
     if register:
         register_table(spark, version)

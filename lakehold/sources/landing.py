@@ -46,11 +46,12 @@ class LandingSchemaError(ValueError):
 
 
 def list_files(spark: SparkSession, zone: str, name_glob: str = "*.parquet") -> DataFrame:
-    """Files of ``zone`` whose name matches ``name_glob``: ``path`` and ``size_bytes``.
+    """Files of ``zone`` whose name matches ``name_glob``: ``path``, ``size_bytes`` and
+    ``modified_at``.
 
     A zone that does not exist lists as empty.  Hidden files (``_*``, ``.*``) are never listed.
     """
-    schema = "path string, size_bytes bigint"
+    schema = "path string, size_bytes bigint, modified_at timestamp"
     local = _local_path(zone)
     if local is not None and not os.path.isdir(local):
         return spark.createDataFrame([], schema)
@@ -59,7 +60,8 @@ def list_files(spark: SparkSession, zone: str, name_glob: str = "*.parquet") ->
             spark.read.format("binaryFile")
             .option("pathGlobFilter", name_glob)
             .load(zone)
-            .select("path", F.col("length").alias("size_bytes"))
+            .select("path", F.col("length").alias("size_bytes"),
+                    F.col("modificationTime").alias("modified_at"))
         )
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -77,19 +79,46 @@ def _local_path(path: str) -> str | None:
 
 def discover_files(spark: SparkSession, zone: str, name_glob: str = "*.parquet") -> list[str]:
     """Paths of the Parquet files of ``zone``, sorted; raises when there are none."""
-    paths = sorted(r.path for r in list_files(spark, zone, name_glob).select("path").collect())
-    if not paths:
+    return [path for path, _ in discover_stamped(spark, zone, name_glob)]
+
+
+def discover_stamped(spark: SparkSession, zone: str,
+                     name_glob: str = "*.parquet") -> list[tuple[str, tuple]]:
+    """``(path, (size, modification time))`` of the files of ``zone``, sorted by path; raises
+    when there are none."""
+    rows = list_files(spark, zone, name_glob).collect()
+    if not rows:
         raise ValueError(f"no file matching {name_glob!r} in landing zone {zone}")
-    return paths
+    return sorted((r.path, (r.size_bytes, r.modified_at)) for r in rows)
+
+
+# Schemas already read in this process, by path, size and modification time: a file that is
+# rewritten gets a new entry.  Bounded; the oldest entries go first.
+_SCHEMA_CACHE: dict[tuple, T.StructType] = {}
+_SCHEMA_CACHE_SIZE = 100_000
 
 
-def read_schemas(spark: SparkSession, paths: Sequence[str]) -> list[LandingFile]:
+def read_schemas(spark: SparkSession, paths: Sequence[str],
+                 stamps: dict[str, tuple] | None = None) -> list[LandingFile]:
     """Each file's schema from its footer, in the order of ``paths``.
 
     A few files are read on the driver, concurrently.  For a large zone, Spark tasks read the
     footers and return a fingerprint of each file's columns; files with the same fingerprint
-    share one schema, which the driver then reads from a single representative file.
+    share one schema, which the driver then reads from a single representative file.  With
+    ``stamps`` (size and modification time per path, as listed), schemas read before for the
+    same file version are reused.
     """
+    if stamps:
+        known = {p: _SCHEMA_CACHE.get((p, stamps[p])) for p in paths if p in stamps}
+        missing = [p for p in paths if known.get(p) is None]
+        fresh = {f.path: f for f in read_schemas(spark, missing)} if missing else {}
+        for f in fresh.values():
+            if f.path in stamps:
+                if len(_SCHEMA_CACHE) >= _SCHEMA_CACHE_SIZE:
+                    _SCHEMA_CACHE.pop(next(iter(_SCHEMA_CACHE)))
+                _SCHEMA_CACHE[(f.path, stamps[f.path])] = f.schema
+        return [fresh[p] if p in fresh else LandingFile(p, os.path.basename(p), known[p])
+                for p in paths]
     if len(paths) > DRIVER_FOOTER_LIMIT:
         return _read_schemas_distributed(spark, paths)
 
@@ -197,8 +226,9 @@ def scan_files(spark: SparkSession, files: Sequence[LandingFile],
 def read_landing(spark: SparkSession, zone: str, name_glob: str = "*.parquet",
                  source_column: str | None = None) -> DataFrame:
     """List ``zone`` and read all its matching files as one raw table (see :func:`scan_files`)."""
-    paths = discover_files(spark, zone, name_glob)
-    return scan_files(spark, read_schemas(spark, paths), source_column)
+    listed = discover_stamped(spark, zone, name_glob)
+    stamps = dict(listed)
+    return scan_files(spark, read_schemas(spark, [p for p, _ in listed], stamps), source_column)
 
 
 def schema_report(spark: SparkSession, files: Sequence[LandingFile]) -> list[tuple]:

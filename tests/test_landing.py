@@ -128,3 +128,24 @@ def test_conflicts_from_tasks_match_driver(spark, sf001, scratch_dir, monkeypatc
         ("tripdata_2023_04", "trip_distance", "missing"),
         ("tripdata_2023_04", "passenger_count", "collision")}
     assert_same_rows(by_tasks, on_driver)
+
+
+def test_schemas_are_reused_until_a_file_changes(spark, sf001, scratch_dir):
+    for t in TRIP_TABLES:
+        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+    first = taxi.raw_trips(spark, scratch_dir).schema
+    cached = {k for k in landing._SCHEMA_CACHE if k[0].endswith("tripdata_2023_02.parquet")
+              and scratch_dir in k[0]}
+    assert len(cached) == 1
+    assert taxi.raw_trips(spark, scratch_dir).schema == first
+    # A new delivery of the same file with another schema is read again.
+    table = pq.read_table(f"{sf001}/tripdata_2023_01.parquet")
+    pq.write_table(table, f"{scratch_dir}/tripdata_2023_02.parquet")
+    files = landing.read_schemas(spark, *_listed(spark, scratch_dir))
+    by_name = {f.name: f.schema for f in files}
+    assert by_name["tripdata_2023_02.parquet"]["VendorID"].dataType.simpleString() == "bigint"
+
+
+def _listed(spark, zone):
+    listed = landing.discover_stamped(spark, zone)
+    return [p for p, _ in listed], dict(listed)
