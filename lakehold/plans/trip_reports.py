@@ -209,11 +209,11 @@ def landing_schema_report(spark: SparkSession, zone: str) -> DataFrame:
     A few files are described from footers read on the driver; a large zone's footers are read
     and combined by Spark tasks.
     """
-    paths = landing.discover_files(spark, zone, taxi.TRIP_FILE_GLOB)
-    if len(paths) > landing.DRIVER_FOOTER_LIMIT:
+    listed = landing.discover_stamped(spark, zone, taxi.TRIP_FILE_GLOB)
+    if len(listed) > landing.DRIVER_FOOTER_LIMIT:
         listing = landing.list_files(spark, zone, taxi.TRIP_FILE_GLOB)
         return landing.schema_report_frame(landing.column_listing(spark, listing))
-    files = landing.read_schemas(spark, paths)
+    files = landing.read_schemas(spark, [p for p, _ in listed], dict(listed))
     return spark.createDataFrame(
         landing.schema_report(spark, files),
         "table_name string, position int, source_name string, source_type string, "
@@ -226,13 +226,14 @@ def schema_conflict_check(spark: SparkSession, zone: str) -> DataFrame:
 
     The expected names are the first file's.  A large zone is checked by Spark tasks.
     """
-    paths = landing.discover_files(spark, zone, taxi.TRIP_FILE_GLOB)
+    listed = landing.discover_stamped(spark, zone, taxi.TRIP_FILE_GLOB)
+    paths = [p for p, _ in listed]
     if len(paths) > landing.DRIVER_FOOTER_LIMIT:
         first = landing.read_schemas(spark, paths[:1])[0]
         expected = list(dict.fromkeys(landing.normalize_name(c) for c in first.schema.names))
         listing = landing.list_files(spark, zone, taxi.TRIP_FILE_GLOB)
         return landing.schema_problems_frame(landing.column_listing(spark, listing), expected)
-    files = landing.read_schemas(spark, paths)
+    files = landing.read_schemas(spark, paths, dict(listed))
     return spark.createDataFrame(landing.schema_problems(files),
                                  "table_name string, column_name string, problem string")
 
