@@ -71,3 +71,21 @@ def encoder(path: str) -> PieceEncoder:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+#: How a rank file's texts are split before bytes are merged.
+SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
+         r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+@cache
+def rank_encoder(path: str):
+    """The ``tiktoken`` encoding of a rank file: one base64 token and its id per line."""
+    import base64
+
+    import tiktoken
+
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={})

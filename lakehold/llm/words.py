@@ -100,3 +100,19 @@ def text_shingles(texts: Sequence[str], size: int = 5) -> Iterator[np.ndarray]:
         values, first = shingles(*word_hashes(texts[part]), size)
         for a, b in zip(first[:-1], first[1:], strict=True):
             yield values[a:b]
+
+
+def in_repeated_runs(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """For each word, whether it is in a run of ``size`` words that its text has twice or more."""
+    runs, first = shingles(words, bounds, size)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+    keys = mix(runs + owner.astype(np.uint64))
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    again = np.zeros(len(keys), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    at = (np.arange(len(keys)) - first[owner] + bounds[owner])[again]
+    inside = np.zeros(len(words), bool)
+    for k in range(size):
+        inside[at + k] = True
+    return inside
