@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -199,3 +200,16 @@ def scored(docs: DataFrame, model: LineModel, threshold: float = 0.3) -> DataFra
 
     return docs.select("doc_id", "text").mapInPandas(
         score, "doc_id long, score double, predicted int")
+
+
+def good(docs: DataFrame, model: LineModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all of their columns."""
+    ship_package(docs.sparkSession)
+
+    def keep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            texts = [t or "" for t in part["text"].to_pylist()]
+            kept = [model.score(texts[piece]) >= threshold for piece in batches(texts)]
+            yield part.filter(pa.array(np.concatenate([*kept, np.zeros(0, bool)])))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,10 +117,8 @@ def _settle(model: MentionModel, looks: np.ndarray, sure: np.ndarray, skips: lis
     own[sure >= 0, sure[sure >= 0]] = 0.0
     same = np.eye(labels) * model.skip
     pairs = [(i, i + 1, model.chain) for i in range(n - 1)] + [(i, j, same) for i, j in skips]
-    if not pairs:
-        pairs = []
-        belief = own
-    else:
+    belief = own
+    if pairs:
         a, b = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
         source, target = np.concatenate([a, b]), np.concatenate([b, a])
         weight = np.stack([p[2] for p in pairs] + [p[2].T for p in pairs])
@@ -215,6 +214,16 @@ def found_spans(docs: DataFrame, model: MentionModel) -> DataFrame:
         find, f"doc_id long, base {span}, spans {span}")
 
 
+def _masked(text: str | None, model: MentionModel) -> str | None:
+    spans = all_spans(text, model)[1] if text else []
+    cut, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if end > at:
+            cut += [text[at:max(at, start)], f"<{kind}>"]
+            at = end
+    return "".join([*cut, text[at:]]) if cut else text
+
+
 def masked(docs: DataFrame, model: MentionModel) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle brackets.
 
@@ -222,18 +231,13 @@ def masked(docs: DataFrame, model: MentionModel) -> DataFrame:
     stays null."""
     ship_package(docs.sparkSession)
 
-    def mask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def mask(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            texts = []
-            for text in part["text"].astype(object).where(part["text"].notna(), None):
-                cut, at = [], 0
-                for kind, start, end in sorted(all_spans(text or "", model)[1], key=lambda s: s[1:]):
-                    if end > at:
-                        cut += [text[at:max(at, start)], f"<{kind}>"]
-                        at = end
-                texts.append("".join([*cut, text[at:]]) if cut else text)
-            yield part.assign(text=texts)
-
-    changed = docs.mapInPandas(mask, docs.schema)
+            at = part.schema.names.index("text")
+            field = part.schema.field(at)
+            texts = [_masked(t, model) for t in part.column(at).to_pylist()]
+            yield part.set_column(at, field, pa.array(texts, field.type))
+
+    changed = docs.mapInArrow(mask, docs.schema)
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else changed
