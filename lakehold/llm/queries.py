@@ -75,8 +75,8 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document has email addresses, IP addresses, card numbers or phone numbers."""
     docs = table(spark, folder, "documents")
     found = personal_data.found_spans(docs, personal_data.train(docs))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long")
-              .alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("base").cast("binary"), 256)
                         .alias("base_sha256"), _listed("spans").alias("spans"))
 
