@@ -14,8 +14,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from lakehold.llm.storage import drawn
 from lakehold.llm.words import (
     SPACE,
     batches,
@@ -176,9 +176,8 @@ def train(labelled: DataFrame, most: int = 3000, passes: int = 120) -> LineModel
                 yield pd.DataFrame({"quality": [label], "lines": [len(lengths)],
                                     "found": [np.column_stack([features, lengths]).tobytes()]})
 
-    drawn = labelled.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id") \
-        .select("text", "quality").limit(most)
-    rows = drawn.mapInPandas(read, "quality int, lines long, found binary").toPandas()
+    some = drawn(labelled.where("quality is not null"), most).select("text", "quality")
+    rows = some.mapInPandas(read, "quality int, lines long, found binary").toPandas()
     table = np.frombuffer(b"".join(map(bytes, rows["found"]))).reshape(-1, FEATURES + 1)
     first = np.append(0, np.cumsum(rows["lines"].to_numpy(np.int64))).astype(np.int64)
     return _fit(table[:, :-1], table[:, -1], first, rows["quality"].to_numpy(np.int64), passes)

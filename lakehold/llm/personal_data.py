@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakehold.llm.storage import drawn
 from lakehold.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -175,8 +176,7 @@ def train(docs: DataFrame, most: int = 4000, passes: int = 300) -> MentionModel:
                          for i, (a, b, y) in enumerate(found)]
             yield pd.DataFrame(rows, columns=["doc_id", "nth", "label", "looks"])
 
-    likely = docs.select("doc_id", "text").where("text rlike '[0-9@]'") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    likely = drawn(docs.select("doc_id", "text").where("text rlike '[0-9@]'"), most)
     rows = likely.mapInPandas(read, "doc_id long, nth long, label long, looks array<double>") \
         .toPandas().sort_values(["doc_id", "nth"])
     labels = len(KINDS) + 1

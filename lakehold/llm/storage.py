@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakehold.session import new_run_dir
 
@@ -21,3 +22,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def drawn(docs: DataFrame, most: int) -> DataFrame:
+    """The rows of at most ``most`` documents, drawn by the hash of their ids.
+
+    Only ids are sorted and sent to all tasks; texts stay where they are."""
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi")
