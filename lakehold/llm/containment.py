@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakehold.llm.filters import IdFilter
 from lakehold.llm.storage import saved
 from lakehold.llm.words import mix, text_shingles
 from lakehold.session import ship_package
@@ -22,7 +23,6 @@ from lakehold.session import ship_package
 HASHES = 32
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) \
     + np.uint64(1)
-_MOST_BITS, _PROBES = 28, (0, 18, 36)
 
 
 def _size_class(shingles: int) -> int:
@@ -59,31 +59,6 @@ def _index(items: DataFrame) -> DataFrame:
         sign, "item_id long, size_class int, key long, shingle long")
 
 
-def _bit_set(index: DataFrame) -> tuple[int, np.ndarray]:
-    """A Bloom filter of the index's shingles with one bit for each of ``_PROBES``; at most 32 MB."""
-    n = index.count()
-    bits = min(_MOST_BITS, max(16, int(np.ceil(np.log2(256 * n + 1)))))
-    places = F.array(*[F.shiftrightunsigned("shingle", p).bitwiseAND((1 << bits) - 1)
-                       for p in _PROBES])
-    place = F.col("place")
-    words = index.select(F.explode(places).alias("place")).select(
-        F.shiftright(place, 6).alias("word"), place.bitwiseAND(63).cast("int").alias("bit")) \
-        .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("held"))
-    found = words.toArrow()
-    held = np.zeros(1 << (bits - 6), np.uint64)
-    held[found["word"].to_numpy()] = found["held"].to_numpy().view(np.uint64)
-    return bits, held
-
-
-def _has(values: np.ndarray, bits: int, held: np.ndarray) -> np.ndarray:
-    found = np.ones(len(values), bool)
-    for p in _PROBES:
-        place = (values >> np.uint64(p)) & np.uint64((1 << bits) - 1)
-        found &= (held[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))
-                  & np.uint64(1)).astype(bool)
-    return found
-
-
 def _window_keys(hashed: np.ndarray, known: np.ndarray, j: int) -> np.ndarray:
     """Keys of the windows over a text's shingles whose lowest shingle may be an item's."""
     lowest = np.minimum.reduceat(hashed, np.arange(0, len(hashed), _class_size(j)), axis=0)
@@ -103,14 +78,14 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     index = saved(_index(items), "item-index")
-    bits, held = _bit_set(index)
+    likely = IdFilter.of(index.select("shingle"))
     classes = sorted(r.size_class for r in index.select("size_class").distinct().collect())
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             found = text_shingles(part["text"].fillna("").tolist())
             for doc_id, values in zip(part["doc_id"], found, strict=True):
-                known = _has(values, bits, held)
+                known = likely.has(values)
                 if known.any():
                     hashed = values[:, None] * _FACTORS
                     keys = [_window_keys(hashed, known, j) for j in classes]

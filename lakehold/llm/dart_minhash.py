@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakehold.llm.filters import IdFilter
 from lakehold.llm.storage import saved
 from lakehold.llm.words import batches, mix, shingles, text_shingles, word_hashes
 from lakehold.session import ship_package
@@ -99,13 +100,28 @@ def _signed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
+def _mixed_ids(part: pd.DataFrame) -> np.ndarray:
+    return mix(part["doc_id"].to_numpy(np.int64).view(np.uint64))
+
+
+def _id_filter(ids: DataFrame) -> IdFilter:
+    """A filter of document ids, so that only the texts that are needed leave their tasks."""
+
+    def spread(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame({"number": _mixed_ids(part).view(np.int64)})
+
+    return IdFilter.of(saved(ids.mapInPandas(spread, "number long"), "filter"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of document ids whose distinct five-word shingles have at least the given
     Jaccard similarity, counted exactly."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
+            part = part[wanted.has(_mixed_ids(part))]
             found = text_shingles(part["text"].fillna("").tolist())
             yield pd.DataFrame({"id": part["doc_id"], "words": [
                 np.unique(s.astype(np.uint32)).tobytes() for s in found]})
@@ -119,8 +135,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
                 keep.append(both >= similarity * (len(x) + len(y) - both))
             yield part.loc[keep, ["a", "b"]]
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    held = saved(texts.mapInPandas(sets, "id long, words binary"), "shingles")
+    held = saved(docs.select("doc_id", "text").mapInPandas(sets, "id long, words binary"), "shingles")
     first = held.select(F.col("id").alias("a"), F.col("words").alias("words_a"))
     second = held.select(F.col("id").alias("b"), F.col("words").alias("words_b"))
     return pairs.join(first, "a").join(second, "b").mapInPandas(close, "a long, b long")
@@ -219,16 +234,18 @@ def _pairs_by_rare_shingles(rest: DataFrame, docs: DataFrame, similarity: float)
     Order a text's n shingles from rare to frequent.  Two texts as similar as asked share one of
     their first n - ceil(similarity * n) + 1, so only those are joined."""
 
+    members = saved(rest.select("doc_id", "group").distinct(), "members")
+    wanted = _id_filter(members.select("doc_id"))
+
     def words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
+            part = part[wanted.has(_mixed_ids(part))]
             found = text_shingles(part["text"].fillna("").tolist())
             for doc_id, values in zip(part["doc_id"], found, strict=True):
                 own = np.unique(values).view(np.int64)
                 yield pd.DataFrame({"id": doc_id, "n": len(own), "shingle": own})
 
-    members = saved(rest.select("doc_id", "group").distinct(), "members")
-    texts = docs.join(members.select("doc_id"), "doc_id", "left_semi")
-    rows = saved(texts.mapInPandas(words, "id long, n long, shingle long"), "words")
+    rows = saved(docs.mapInPandas(words, "id long, n long, shingle long"), "words")
     known = saved(rows.groupBy("shingle").agg(F.count("*").alias("texts")), "counts")
     order = Window.partitionBy("id").orderBy("texts", "shingle")
     first = saved(rows.join(known, "shingle").withColumn("rank", F.row_number().over(order))
