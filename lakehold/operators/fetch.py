@@ -64,6 +64,13 @@ def _exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound
 
 
+def _check_complete(source, size: int) -> None:
+    """Raise if an HTTP response ended before the length it announced."""
+    announced = getattr(source, "headers", {}).get("Content-Length")
+    if announced is not None and int(announced) != size:
+        raise OSError(f"got {size} of {announced} bytes")
+
+
 def _copy_once(url: str, destination: str, timeout: float) -> int:
     """Copy ``url`` to ``destination``; return the bytes copied.
 
@@ -83,6 +90,7 @@ def _copy_once(url: str, destination: str, timeout: float) -> int:
                 with open(local_temp, "xb") as out:
                     shutil.copyfileobj(src, out, _CHUNK)
                 size = os.path.getsize(local_temp)
+                _check_complete(src, size)
                 os.replace(local_temp, local_dest)
             finally:
                 if os.path.exists(local_temp):
@@ -99,6 +107,7 @@ def _copy_once(url: str, destination: str, timeout: float) -> int:
                 while chunk := src.read(_CHUNK):
                     out.write(chunk)
                     size += len(chunk)
+            _check_complete(src, size)
             filesystem.move(inner_temp, inner_dest)
         finally:
             filesystem.delete_dir(inner_staging)
@@ -124,11 +133,11 @@ def copy_with_retries(url: str, destination: str, retries: int = 3, delay: float
 
 
 def fetch_files(pending: DataFrame, retries: int = 3, delay: float = 5.0,
-                timeout: float = 60.0, parallelism: int | None = None, opener=None) -> DataFrame:
+                timeout: float = 60.0, parallelism: int = 64, opener=None) -> DataFrame:
     """Copy every ``url`` of ``pending`` to its ``destination``; one outcome row per file.
 
-    ``parallelism`` caps how many files are copied at once (the number of tasks), to limit the
-    load on the source.  ``opener(url, destination, timeout) -> bytes`` replaces the copy step,
+    The files are spread over ``parallelism`` tasks, which caps how many are copied at once and
+    so the load on the source.  ``opener(url, destination, timeout) -> bytes`` replaces the copy step,
     e.g. to inject failures in tests.
     """
 
@@ -145,6 +154,4 @@ def fetch_files(pending: DataFrame, retries: int = 3, delay: float = 5.0,
 
     ship_package(pending.sparkSession)
     work = pending.select("file_name", "url", "destination")
-    if parallelism:
-        work = work.repartition(parallelism)
-    return work.mapInPandas(run, OUTCOME_SCHEMA)
+    return work.repartition(parallelism).mapInPandas(run, OUTCOME_SCHEMA)

@@ -130,6 +130,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
         previous.unpersist()
         if change <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {change:.1e} after {max_rounds} rounds")
     final = state.df.where(F.col("node") != teleport)
     total = final.agg(F.sum("z")).first()[0]
     return final.select("node", (F.col("z") / F.lit(total)).alias("rank"))
@@ -168,6 +170,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         state.advance(new)
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     return state.df
 
 
@@ -192,4 +196,6 @@ def reachability_hops(edges: DataFrame, start: int, max_rounds: int = 100_000) -
         reached.advance(reached.df.union(nxt))
         if reached.rows == before:
             break
+    else:
+        raise RuntimeError(f"new nodes are still reached after {max_rounds} hops")
     return reached.df

@@ -30,7 +30,7 @@ def pending_files(spark: SparkSession, manifest: DataFrame, zone: str) -> DataFr
 def run_extract(spark: SparkSession, base_url: str, file_pattern: str, year: int,
                 first_month: int, last_month: int, zone: str, work_root: str,
                 retries: int = 3, delay: float = 5.0, timeout: float = 60.0,
-                parallelism: int | None = None, opener=None, **fields: str) -> DataFrame:
+                parallelism: int = 64, opener=None, **fields: str) -> DataFrame:
     """Copy the requested files into ``zone``; return one outcome row per requested file.
 
     The outcome table is written below ``work_root`` so the copies run exactly once, then read

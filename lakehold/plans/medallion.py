@@ -58,7 +58,7 @@ class SilverRun:
 
 
 def run_bronze(spark: SparkSession, zone: str, lake_root: str,
-               name_glob: str = taxi.TRIP_FILE_GLOB, table_name: str = taxi.BRONZE_TABLE,
+               name_glob: str = "*.parquet", table_name: str = taxi.BRONZE_TABLE,
                register: bool = True) -> BronzeRun:
     """Land every matching file of ``zone`` as a new version of the raw table.
 
@@ -162,7 +162,7 @@ class MedallionRun:
 
 
 def run_medallion(spark: SparkSession, zone: str, lake_root: str,
-                  name_glob: str = taxi.TRIP_FILE_GLOB) -> MedallionRun:
+                  name_glob: str = "*.parquet") -> MedallionRun:
     """Raw, then clean and quarantine, then gold views; the first failure stops the run."""
     bronze = run_bronze(spark, zone, lake_root, name_glob)
     silver = run_silver(spark, bronze.table.path, lake_root, expected_rows=bronze.table.rows)

@@ -58,14 +58,14 @@ def checked_trips(spark: SparkSession, zone: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, zone: str) -> DataFrame:
     """Run the raw-table job on the zone and return the stored raw table."""
-    run = run_bronze(spark, zone, new_run_dir(spark, "bronze"))
+    run = run_bronze(spark, zone, new_run_dir(spark, "bronze"), taxi.TRIP_FILE_GLOB)
     return run.table.read(spark)
 
 
 def silver_ingest(spark: SparkSession, zone: str) -> DataFrame:
     """Run the raw and clean jobs and return the stored clean table."""
     root = new_run_dir(spark, "silver")
-    bronze = run_bronze(spark, zone, root)
+    bronze = run_bronze(spark, zone, root, taxi.TRIP_FILE_GLOB)
     silver = run_silver(spark, bronze.table.path, root, expected_rows=bronze.table.rows)
     return silver.silver.read(spark).select(*taxi.SILVER_COLUMNS)
 
@@ -73,14 +73,15 @@ def silver_ingest(spark: SparkSession, zone: str) -> DataFrame:
 def quarantine_table(spark: SparkSession, zone: str) -> DataFrame:
     """Run the raw and clean jobs and return the stored quarantine table."""
     root = new_run_dir(spark, "quarantine")
-    bronze = run_bronze(spark, zone, root)
+    bronze = run_bronze(spark, zone, root, taxi.TRIP_FILE_GLOB)
     silver = run_silver(spark, bronze.table.path, root, expected_rows=bronze.table.rows)
     return silver.quarantine.read(spark).select(*taxi.QUARANTINE_COLUMNS)
 
 
 def medallion_refresh(spark: SparkSession, zone: str) -> DataFrame:
     """Raw, clean-and-quarantine and gold steps in order; one row of written row counts."""
-    return run_medallion(spark, zone, new_run_dir(spark, "medallion")).counts(spark)
+    return run_medallion(spark, zone, new_run_dir(spark, "medallion"),
+                         taxi.TRIP_FILE_GLOB).counts(spark)
 
 
 # --- clean-table analyses ------------------------------------------------------------------
@@ -224,18 +225,15 @@ def landing_schema_report(spark: SparkSession, zone: str) -> DataFrame:
 def schema_conflict_check(spark: SparkSession, zone: str) -> DataFrame:
     """Column names missing, extra or colliding in any landing file; no rows when all agree.
 
-    The expected names are the first file's.  A large zone is checked by Spark tasks.
+    The expected names are the first file's.  Spark tasks read the names from the footers, so
+    names that differ only in case are reported like any other collision.
     """
     listed = landing.discover_stamped(spark, zone, taxi.TRIP_FILE_GLOB)
-    paths = [p for p, _ in listed]
-    if len(paths) > landing.DRIVER_FOOTER_LIMIT:
-        first = landing.read_schemas(spark, paths[:1])[0]
-        expected = list(dict.fromkeys(landing.normalize_name(c) for c in first.schema.names))
-        listing = landing.list_files(spark, zone, taxi.TRIP_FILE_GLOB)
-        return landing.schema_problems_frame(landing.column_listing(spark, listing), expected)
-    files = landing.read_schemas(spark, paths, dict(listed))
-    return spark.createDataFrame(landing.schema_problems(files),
-                                 "table_name string, column_name string, problem string")
+    first = landing.column_listing(
+        spark, spark.createDataFrame([(listed[0][0],)], "path string")).collect()
+    expected = list(dict.fromkeys(landing.normalize_name(r.source_name) for r in first))
+    listing = landing.list_files(spark, zone, taxi.TRIP_FILE_GLOB)
+    return landing.schema_problems_frame(landing.column_listing(spark, listing), expected)
 
 
 # --- approximate and sampled analyses ------------------------------------------------------

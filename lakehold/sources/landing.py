@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,14 @@ def discover_stamped(spark: SparkSession, zone: str,
                      name_glob: str = "*.parquet") -> list[tuple[str, tuple]]:
     """``(path, (size, modification time))`` of the files of ``zone``, sorted by path; raises
     when there are none."""
-    rows = list_files(spark, zone, name_glob).collect()
+    listing = list_files(spark, zone, name_glob)
+    rows = listing.collect()
+    # The listing's rows leave out files without a single byte; its input files do not.
+    filled = {os.path.basename(r.path) for r in rows}
+    empty = {unquote(f).rsplit("/", 1)[-1] for f in listing.inputFiles()} - filled \
+        - {unquote(name) for name in filled}
+    if empty:
+        raise ValueError(f"empty files in landing zone {zone}: {', '.join(sorted(empty))}")
     if not rows:
         raise ValueError(f"no file matching {name_glob!r} in landing zone {zone}")
     return sorted((r.path, (r.size_bytes, r.modified_at)) for r in rows)
@@ -308,6 +316,8 @@ def column_listing(spark: SparkSession, paths: DataFrame) -> DataFrame:
                     kind = str(field.type)
                     if kind.startswith("timestamp"):
                         kind = "timestamp" if field.type.tz else "timestamp_ntz"
+                    if kind.startswith("decimal"):
+                        kind = f"decimal({field.type.precision},{field.type.scale})"
                     tables.append(table)
                     positions.append(pos)
                     names.append(field.name)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakehold.plans import taxi
 from lakehold.session import new_run_dir
 from lakehold.streaming import trips
 from lakehold.streaming import fetch_gate
@@ -27,7 +28,8 @@ def _paths(spark: SparkSession, purpose: str) -> StreamPaths:
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw table built by appending each landed trip file as it arrives."""
     paths = _paths(spark, "bronze-stream")
-    trips.bronze_stream(spark, data_dir, paths, max_files_per_trigger=1)
+    trips.bronze_stream(spark, data_dir, paths, max_files_per_trigger=1,
+                        name_glob=taxi.TRIP_FILE_GLOB)
     return trips.read_bronze_stream_table(spark, paths.output)
 
 
@@ -39,36 +41,43 @@ def _silver_paths(spark: SparkSession) -> SilverStreamPaths:
 def silver_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean table built by checking trips as they arrive."""
     paths = _silver_paths(spark)
-    trips.silver_stream(spark, data_dir, paths, max_files_per_trigger=1)
+    trips.silver_stream(spark, data_dir, paths, max_files_per_trigger=1,
+                        name_glob=taxi.TRIP_FILE_GLOB)
     return trips.read_silver_stream_table(spark, paths.silver)
 
 
 def quarantine_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine table built by checking trips as they arrive."""
     paths = _silver_paths(spark)
-    trips.silver_stream(spark, data_dir, paths, max_files_per_trigger=1)
+    trips.silver_stream(spark, data_dir, paths, max_files_per_trigger=1,
+                        name_glob=taxi.TRIP_FILE_GLOB)
     return trips.read_quarantine_stream_table(spark, paths.quarantine)
 
 
 def stream_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean amount per passing trip, kept up to date while trips arrive."""
     paths = _paths(spark, "monthly-avg-stream")
-    trips.monthly_avg_stream(spark, data_dir, paths, max_files_per_trigger=1)
+    trips.monthly_avg_stream(spark, data_dir, paths, max_files_per_trigger=1,
+                        name_glob=taxi.TRIP_FILE_GLOB)
     return trips.read_monthly_avg(spark, paths.output)
 
 
 def stream_hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passing trips per one-hour pickup window, late rows accepted."""
     paths = _paths(spark, "hourly-count-stream")
-    trips.hourly_count_stream(spark, data_dir, paths, max_files_per_trigger=1)
+    trips.hourly_count_stream(spark, data_dir, paths, max_files_per_trigger=1,
+                        name_glob=taxi.TRIP_FILE_GLOB)
     return trips.read_hourly_counts(spark, paths.output)
 
 
 def stream_windowed_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly passing-trip counts emitted once their window closes under a 2-hour watermark."""
+    """Hourly passing-trip counts emitted once their window closes under a 2-hour watermark.
+
+    The waiting files are read in one micro-batch: taken one by one, a later month that happens to
+    come first would make all earlier ones late."""
     paths = _paths(spark, "watermark-count-stream")
-    trips.windowed_count_watermark_stream(spark, data_dir, paths, max_files_per_trigger=1,
-                                          period=LOADED_PERIOD)
+    trips.windowed_count_watermark_stream(spark, data_dir, paths,
+                                          period=LOADED_PERIOD, name_glob=taxi.TRIP_FILE_GLOB)
     return trips.read_windowed_counts(spark, paths.output)
 
 

@@ -71,15 +71,17 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 
 def trip_rows(spark: SparkSession, zone: str, max_files_per_trigger: int | None = None,
-              name_glob: str = taxi.TRIP_FILE_GLOB) -> DataFrame:
+              name_glob: str = "*.parquet") -> DataFrame:
     """Raw trip rows of every file landing in ``zone``, in the raw table's schema."""
     return raw_row_stream(spark, zone, taxi.BRONZE_SCHEMA, name_glob, max_files_per_trigger)
 
 
 def bronze_stream(spark: SparkSession, zone: str, paths: StreamPaths, available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None,
+                  name_glob: str = "*.parquet") -> StreamingQuery:
     """Append the rows of each new trip file to the raw table (Spark's exactly-once file sink)."""
-    writer = (trip_rows(spark, zone, max_files_per_trigger).writeStream.format("parquet")
+    rows = trip_rows(spark, zone, max_files_per_trigger, name_glob)
+    writer = (rows.writeStream.format("parquet")
               .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
               .outputMode("append"))
     return _finish(_start(writer, available_now), available_now)
@@ -99,7 +101,8 @@ class SilverStreamPaths:
 
 def silver_stream(spark: SparkSession, zone: str, paths: SilverStreamPaths,
                   available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None,
+                  name_glob: str = "*.parquet") -> StreamingQuery:
     """Check trips as they land: passing rows to the clean table (partitioned by pickup year
     and month), failing rows with their reasons to quarantine, both in the same micro-batch."""
 
@@ -113,7 +116,8 @@ def silver_stream(spark: SparkSession, zone: str, paths: SilverStreamPaths,
         finally:
             conformed.unpersist()
 
-    writer = (trip_rows(spark, zone, max_files_per_trigger).writeStream.foreachBatch(write)
+    rows = trip_rows(spark, zone, max_files_per_trigger, name_glob)
+    writer = (rows.writeStream.foreachBatch(write)
               .option("checkpointLocation", paths.checkpoint))
     return _finish(_start(writer, available_now), available_now)
 
@@ -128,8 +132,9 @@ def read_quarantine_stream_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _passing_conformed(spark: SparkSession, zone: str,
-                       max_files_per_trigger: int | None) -> DataFrame:
-    return passing(taxi.conform(trip_rows(spark, zone, max_files_per_trigger)), taxi.TRIP_RULES)
+                       max_files_per_trigger: int | None, name_glob: str) -> DataFrame:
+    rows = trip_rows(spark, zone, max_files_per_trigger, name_glob)
+    return passing(taxi.conform(rows), taxi.TRIP_RULES)
 
 
 def _changelog(paths: StreamPaths):
@@ -141,14 +146,15 @@ def _changelog(paths: StreamPaths):
 
 def monthly_avg_stream(spark: SparkSession, zone: str, paths: StreamPaths,
                        available_now: bool = True,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       name_glob: str = "*.parquet") -> StreamingQuery:
     """Keep the mean amount per passing trip of every pickup month up to date.
 
     The running sum and count per month live in the state store of the checkpoint; each
     micro-batch emits only the months it changed.  Late rows update their own month, and no row
     is dropped (there is no watermark: the number of months is small and bounded by time).
     """
-    rows = _passing_conformed(spark, zone, max_files_per_trigger)
+    rows = _passing_conformed(spark, zone, max_files_per_trigger, name_glob)
     agg = (rows.groupBy(F.year("pickup_datetime").alias("pickup_year"),
                         F.month("pickup_datetime").alias("pickup_month"))
            .agg(F.round(F.avg("total_amount"), 2).alias("average_total_amount")))
@@ -163,13 +169,14 @@ def read_monthly_avg(spark: SparkSession, path: str) -> DataFrame:
 
 def hourly_count_stream(spark: SparkSession, zone: str, paths: StreamPaths,
                         available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        name_glob: str = "*.parquet") -> StreamingQuery:
     """Count passing trips per one-hour pickup window, accepting late rows without limit.
 
     Without a watermark the window state is kept for every hour seen; that state grows with the
     time span covered (one small row per hour), not with the number of trips.
     """
-    rows = _passing_conformed(spark, zone, max_files_per_trigger)
+    rows = _passing_conformed(spark, zone, max_files_per_trigger, name_glob)
     agg = (rows.groupBy(F.window("pickup_datetime", "1 hour"))
            .agg(F.count(F.lit(1)).alias("trips"))
            .select(F.col("window.start").alias("window_start"),
@@ -186,7 +193,8 @@ def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
 def windowed_count_watermark_stream(spark: SparkSession, zone: str, paths: StreamPaths,
                                     lateness: str = "2 hours", available_now: bool = True,
                                     max_files_per_trigger: int | None = None,
-                                    period: tuple[str, str] | None = None) -> StreamingQuery:
+                                    period: tuple[str, str] | None = None,
+                                    name_glob: str = "*.parquet") -> StreamingQuery:
     """Hourly passing-trip counts emitted once per window, when the watermark passes its end.
 
     Rows whose window has already been emitted (pickup older than the latest pickup seen minus
@@ -194,7 +202,7 @@ def windowed_count_watermark_stream(spark: SparkSession, zone: str, paths: Strea
     exclusive end, as timestamps) keeps stray dates far in the future from advancing the
     watermark past every real trip.  Output goes to Spark's exactly-once file sink.
     """
-    rows = _passing_conformed(spark, zone, max_files_per_trigger)
+    rows = _passing_conformed(spark, zone, max_files_per_trigger, name_glob)
     if period is not None:
         lo, hi = period
         rows = rows.where((F.col("pickup_datetime") >= ntz_literal(lo))

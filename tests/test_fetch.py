@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import filecmp
+import io
 import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakehold.operators import fetch, landing
+from lakehold.plans import medallion
 from lakehold.plans.extract import ExtractFailed, run_extract
 
 PATTERN = "yellow_tripdata_{year}-{month}.parquet"
@@ -20,8 +23,8 @@ def source(sf001, scratch_dir):
     src = f"{scratch_dir}/source"
     os.makedirs(src)
     for m in range(1, 6):
-        shutil.copy(f"{sf001}/tripdata_2023_0{m}.parquet",
-                    f"{src}/yellow_tripdata_2023-{m:02d}.parquet")
+        shutil.copyfile(f"{sf001}/tripdata_2023_0{m}.parquet",
+                        f"{src}/yellow_tripdata_2023-{m:02d}.parquet")
     return src
 
 
@@ -90,3 +93,39 @@ def test_manifest_names_and_urls(spark):
          "https://host/trip-data/yellow_tripdata_2023-12.parquet",
          "s3a://lake/landing/yellow_tripdata_2023-12.parquet"),
     ]
+
+
+def test_short_http_body_is_retried_and_never_lands(scratch_dir, monkeypatch):
+    class Response(io.BytesIO):
+        headers = {"Content-Length": "10"}
+
+    bodies = [b"1234", b"12345678", b"0123456789"]
+    monkeypatch.setattr(fetch, "_open_source", lambda url, timeout: Response(bodies.pop(0)))
+    target = f"{scratch_dir}/a.parquet"
+    outcome = fetch.copy_with_retries("http://files.example/a", target, retries=2, delay=0)
+    assert outcome[:2] == ("failed", 2) and "8 of 10 bytes" in outcome[3]
+    assert not os.path.exists(target) and not _temp_files(scratch_dir)
+    assert fetch.copy_with_retries("http://files.example/a", target)[:3] == ("fetched", 1, 10)
+
+
+def test_files_are_copied_by_several_tasks(spark, source, scratch_dir):
+    files = spark.createDataFrame([(n, f"{source}/{n}", f"{scratch_dir}/{n}")
+                                   for n in os.listdir(source)],
+                                  "file_name string, url string, destination string").coalesce(1)
+    tasks = fetch.fetch_files(files, delay=0).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
+
+
+def test_fetched_files_reach_the_gold_views(spark, source, scratch_dir):
+    zone = f"{scratch_dir}/zone"
+    _extract(spark, source, zone, f"{scratch_dir}/w", 1, 5)
+    run = medallion.run_medallion(spark, zone, f"{scratch_dir}/lake")
+    assert len(run.bronze.files) == 5
+    assert spark.table("gold_monthly_avg_amount").count() >= 5
+
+
+def test_an_empty_delivery_fails_by_name(spark, source):
+    name = "yellow_tripdata_2023-02.parquet"
+    open(f"{source}/{name}", "w").close()
+    with pytest.raises(ValueError, match=name):
+        medallion.run_bronze(spark, source, f"{source}/lake")

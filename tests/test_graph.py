@@ -105,3 +105,13 @@ def test_trip_graph_hops_against_python_bfs(spark, sf001):
     rows = [(r.src, r.dst, r.w) for r in weighted.collect()]
     got = {r.zone: r.hops for r in trip_models.zone_reachability_hops(spark, sf001).collect()}
     assert got == _bfs(rows, trip_models.HUB_ZONE)
+
+
+def test_reaching_a_limit_is_an_error(spark):
+    chain = spark.createDataFrame([(i, i + 1, 1.0) for i in range(3)],
+                                  "src bigint, dst bigint, w double")
+    assert {r.component for r in graph.connected_components(chain).collect()} == {0}
+    with pytest.raises(RuntimeError):
+        graph.connected_components(chain, max_rounds=1)
+    with pytest.raises(RuntimeError):
+        graph.reachability_hops(chain, 0, max_rounds=1)

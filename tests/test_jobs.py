@@ -19,7 +19,7 @@ def zone(sf001, scratch_dir):
     path = f"{scratch_dir}/landing"
     os.makedirs(path)
     for t in TRIP_TABLES:
-        shutil.copy(f"{sf001}/{t}.parquet", f"{path}/{t}.parquet")
+        shutil.copyfile(f"{sf001}/{t}.parquet", f"{path}/{t}.parquet")
     return path
 
 

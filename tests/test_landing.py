@@ -18,7 +18,7 @@ from tests.helpers import TRIP_TABLES, assert_same_rows, duckdb_over
 def zone(sf001, scratch_dir):
     """The five monthly trip files, plus one with spaces in two names and a junk file."""
     for t in TRIP_TABLES:
-        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+        shutil.copyfile(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
     with open(f"{scratch_dir}/notes.txt", "w") as f:
         f.write("not data\n")
     return scratch_dir
@@ -92,7 +92,7 @@ def test_file_counts_sum_to_raw(spark, sf01):
 
 def test_many_files_have_their_footers_read_by_tasks(spark, sf001, scratch_dir, monkeypatch):
     for t in TRIP_TABLES:
-        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+        shutil.copyfile(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
     paths = landing.discover_files(spark, scratch_dir)
     on_driver = landing.read_schemas(spark, paths)
     monkeypatch.setattr(landing, "DRIVER_FOOTER_LIMIT", 2)
@@ -102,7 +102,7 @@ def test_many_files_have_their_footers_read_by_tasks(spark, sf001, scratch_dir,
 
 def test_schema_report_from_tasks_matches_driver(spark, sf001, scratch_dir, monkeypatch):
     for t in TRIP_TABLES:
-        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+        shutil.copyfile(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
     _rename(f"{sf001}/tripdata_2023_04.parquet", f"{scratch_dir}/tripdata_2023_04.parquet",
             {"Passenger_Count": "Passenger Count"})
     on_driver = trip_reports.landing_schema_report(spark, scratch_dir).collect()
@@ -114,7 +114,7 @@ def test_schema_report_from_tasks_matches_driver(spark, sf001, scratch_dir, monk
 
 def test_conflicts_from_tasks_match_driver(spark, sf001, scratch_dir, monkeypatch):
     for t in TRIP_TABLES:
-        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+        shutil.copyfile(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
     table = pq.read_table(f"{sf001}/tripdata_2023_02.parquet").drop(["extra"])
     pq.write_table(table.append_column("bonus", pa.array([1] * table.num_rows)),
                    f"{scratch_dir}/tripdata_2023_02.parquet")
@@ -132,7 +132,7 @@ def test_conflicts_from_tasks_match_driver(spark, sf001, scratch_dir, monkeypatc
 
 def test_schemas_are_reused_until_a_file_changes(spark, sf001, scratch_dir):
     for t in TRIP_TABLES:
-        shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+        shutil.copyfile(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
     first = taxi.raw_trips(spark, scratch_dir).schema
     cached = {k for k in landing._SCHEMA_CACHE if k[0].endswith("tripdata_2023_02.parquet")
               and scratch_dir in k[0]}

@@ -16,6 +16,7 @@ from lakehold.functions.periods import hour_start
 from lakehold.operators import aggregates as agg
 from lakehold.operators import fetch_log
 from lakehold.plans import taxi
+from lakehold.streaming import reports as stream_reports
 from lakehold.streaming import fetch_gate, trips
 from lakehold.streaming.trips import SilverStreamPaths, StreamPaths
 from tests.helpers import assert_same_rows
@@ -27,7 +28,7 @@ FIRST, LATER = ["tripdata_2023_03", "tripdata_2023_01"], ["tripdata_2023_05",
 
 def _land(sf001, zone, tables):
     for t in tables:
-        shutil.copy(f"{sf001}/{t}.parquet", f"{zone}/{t}.parquet")
+        shutil.copyfile(f"{sf001}/{t}.parquet", f"{zone}/{t}.parquet")
 
 
 @pytest.fixture()
@@ -215,3 +216,13 @@ def test_old_file_landing_late_is_not_skipped(spark, sf001, zone, scratch_dir):
     expected = sum(pq.read_metadata(f"{sf001}/{t}.parquet").num_rows
                    for t in ("tripdata_2023_01", "tripdata_2023_02"))
     assert trips.read_bronze_stream_table(spark, paths.output).count() == expected
+
+
+def test_windowed_counts_do_not_depend_on_file_times(spark, sf001):
+    """All files wait at once; each closed window has the same trips as the running counts."""
+    closed = {r.window_start: r.trips for r in
+              stream_reports.stream_windowed_counts_watermark(spark, sf001).collect()}
+    running = {r.window_start: r.trips for r in
+               stream_reports.stream_hourly_trip_counts(spark, sf001).collect()}
+    assert all(running[start] == n for start, n in closed.items())
+    assert {start.month for start in closed} >= {1, 2, 3, 4, 5}
