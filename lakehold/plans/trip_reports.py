@@ -103,11 +103,27 @@ def trips_in_period(spark: SparkSession, zone: str) -> DataFrame:
     return agg.filter_period(_silver(spark, zone), year, month)
 
 
+# Dollars above which an amount counts as an outlier in the monthly totals.
+OUTLIER_AMOUNT = 1000.0
+
+
 def silver_partition_counts(spark: SparkSession, zone: str) -> DataFrame:
     """Rows in each year-and-month partition of the clean table."""
     return agg.partition_counts(_silver(spark, zone))
 
 
+def silver_monthly_totals(spark: SparkSession, zone: str) -> DataFrame:
+    """Trips and money per month of the clean table, with amounts above $1000 counted apart."""
+    amount = F.col("total_amount")
+    outlier = amount > OUTLIER_AMOUNT
+    return _silver(spark, zone).groupBy("pickup_year", "pickup_month").agg(
+        F.count("*").alias("trips"), F.sum(amount).alias("total_amount"),
+        F.avg(amount).alias("average_total_amount"),
+        F.count_if(outlier).alias("outlier_trips"),
+        F.coalesce(F.sum(F.when(outlier, amount)), F.lit(0.0)).alias("outlier_amount"),
+        F.avg(F.when(amount <= OUTLIER_AMOUNT, amount)).alias("average_without_outliers"))
+
+
 def silver_stray_partitions(spark: SparkSession, zone: str) -> DataFrame:
     """Clean-table partitions outside the loaded period."""
     first, last = LOADED_PERIOD

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakehold.operators import aggregates as agg
-from lakehold.plans import medallion, taxi
+from lakehold.plans import medallion, taxi, trip_reports
 from lakehold.sources import tables
 from tests.helpers import TRIP_TABLES, assert_same_rows
 
@@ -141,3 +141,18 @@ def test_clean_job_with_rules_and_columns_of_its_own(spark, scratch_dir):
     assert sorted((r.reading_id, r.dq_failures) for r in
                   spark.table("readings_quarantine").collect()) == [(2, "missing_level"),
                                                                     (3, "missing_time")]
+
+
+def test_monthly_totals_count_outliers_apart(spark, zone):
+    clean = trip_reports._silver(spark, zone).select("pickup_year", "pickup_month", "total_amount")
+    rows = {}
+    for year, month, amount in clean.collect():
+        rows.setdefault((year, month), []).append(amount)
+    for r in trip_reports.silver_monthly_totals(spark, zone).collect():
+        amounts = rows.pop((r.pickup_year, r.pickup_month))
+        known = [a for a in amounts if a is not None]
+        assert r.trips == len(amounts)
+        assert r.outlier_trips == sum(a > 1000 for a in known)
+        assert abs(r.outlier_amount - sum(a for a in known if a > 1000)) < 1e-3
+        assert abs(r.total_amount - sum(known)) < 1e-3
+    assert not rows
