@@ -202,14 +202,25 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         pairs = (_pairs_with_heads(rest, turn) if turn < _TURNS
                  else _pairs_by_rare_shingles(rest, docs, similarity))
         added = saved(similar_pairs(saved(pairs, "pairs"), docs, similarity), "links")
-        links = links.unionByName(added)
-        groups = saved(components(links), "groups")
+        if not added.isEmpty():
+            groups = saved(_joined_groups(groups, added), "groups")
     of_text = texts.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "content", F.coalesce("component", "first_id").alias("class_id"))
     return signed.select("doc_id", "content").join(saved(of_text, "classes"), "content", "left") \
         .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after more links; only the groups that these connect are looked at again."""
+    for end in ("a", "b"):
+        links = links.join(groups.select(F.col("id").alias(end), "component"), end, "left") \
+            .withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = saved(components(links), "merged")
+    kept = groups.join(merged.toDF("component", "whole"), "component", "left").select(
+        "id", F.coalesce("whole", "component").alias("component"))
+    return kept.unionByName(merged.join(groups, "id", "left_anti"))
+
+
 def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``shared`` whose band also holds texts of another group, with their group."""
     known = saved(shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(

@@ -129,6 +129,14 @@ def test_a_chain_is_one_component(spark):
     assert found == {**dict.fromkeys(range(41), 0), 50: 50, 51: 50}
 
 
+def test_more_links_join_groups(spark):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (3, 3), (4, 3)],
+                                   "id long, component long")
+    links = spark.createDataFrame([(2, 6), (6, 9), (7, 8)], "a long, b long")
+    found = {r.id: r.component for r in dart_minhash._joined_groups(groups, links).collect()}
+    assert found == {1: 1, 2: 1, 5: 1, 6: 1, 9: 1, 3: 3, 4: 3, 7: 7, 8: 7}
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 2**63, 1000, np.uint64)
