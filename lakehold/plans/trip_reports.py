@@ -36,6 +36,13 @@ def _conformed(spark: SparkSession, zone: str) -> DataFrame:
     return taxi.conform(_raw(spark, zone))
 
 
+def _for_each_file(spark: SparkSession, zone: str, counts: DataFrame) -> DataFrame:
+    """``counts`` by ``table_name``, with zeros for landing files that have no rows."""
+    listed = landing.list_files(spark, zone, taxi.TRIP_FILE_GLOB).select(
+        F.regexp_extract("path", r"([^/]+)\.parquet$", 1).alias("table_name"))
+    return listed.join(counts, "table_name", "left").na.fill(0)
+
+
 def _silver(spark: SparkSession, zone: str) -> DataFrame:
     return taxi.clean(_conformed(spark, zone)).select(*taxi.SILVER_COLUMNS)
 
@@ -169,14 +176,15 @@ def quarantine_reason_combinations(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def dq_pass_rate_by_file(spark: SparkSession, zone: str) -> DataFrame:
-    """Per landing file: rows, passing and failing rows, and the pass rate."""
+    """Per landing file: rows, passing and failing rows, and the pass rate (null without rows)."""
     raw = _raw(spark, zone, source_column="table_name")
     conformed = taxi.conform(raw, keep=("table_name",))
     bad = any_violation(taxi.TRIP_RULES)
-    return (conformed.groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("total_rows"),
-                 F.count_if(~bad).alias("passed"), F.count_if(bad).alias("failed"))
-            .withColumn("pass_rate", F.col("passed") / F.col("total_rows")))
+    counts = conformed.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(~bad).alias("passed"), F.count_if(bad).alias("failed"))
+    return _for_each_file(spark, zone, counts).withColumn(
+        "pass_rate", F.try_divide("passed", "total_rows"))
 
 
 def out_of_period_rows(spark: SparkSession, zone: str) -> DataFrame:
@@ -188,14 +196,15 @@ def out_of_period_rows(spark: SparkSession, zone: str) -> DataFrame:
                                  F.lit(0))
     end = F.timestamp_add("MONTH", F.lit(1), start)
     t = F.col("tpep_pickup_datetime")
-    return (raw.select("table_name", t.alias("t"), start.alias("s"), end.alias("e"))
-            .groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("total_rows"),
-                 F.count_if((F.col("t") >= F.col("s")) & (F.col("t") < F.col("e")))
-                 .alias("in_month"),
-                 F.count_if(F.col("t") < F.col("s")).alias("before_month"),
-                 F.count_if(F.col("t") >= F.col("e")).alias("after_month"),
-                 F.count_if(F.col("t").isNull()).alias("null_pickup")))
+    counts = (raw.select("table_name", t.alias("t"), start.alias("s"), end.alias("e"))
+              .groupBy("table_name")
+              .agg(F.count(F.lit(1)).alias("total_rows"),
+                   F.count_if((F.col("t") >= F.col("s")) & (F.col("t") < F.col("e")))
+                   .alias("in_month"),
+                   F.count_if(F.col("t") < F.col("s")).alias("before_month"),
+                   F.count_if(F.col("t") >= F.col("e")).alias("after_month"),
+                   F.count_if(F.col("t").isNull()).alias("null_pickup")))
+    return _for_each_file(spark, zone, counts)
 
 
 def bronze_silver_reconciliation(spark: SparkSession, zone: str) -> DataFrame:
@@ -216,8 +225,8 @@ def bronze_file_counts(spark: SparkSession, zone: str) -> DataFrame:
 
     Only Parquet footers are consulted: the count needs no column data.
     """
-    return (_raw(spark, zone, source_column="table_name").groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    return _for_each_file(spark, zone, _raw(spark, zone, source_column="table_name")
+                          .groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def landing_schema_report(spark: SparkSession, zone: str) -> DataFrame:

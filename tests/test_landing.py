@@ -49,6 +49,18 @@ def test_names_with_spaces_are_normalised(spark, sf001, zone):
                               for t in TRIP_TABLES)
 
 
+def test_a_file_without_rows_is_reported(spark, sf001, zone):
+    table = pq.read_table(f"{sf001}/tripdata_2023_02.parquet")
+    pq.write_table(table.slice(0, 0), f"{zone}/tripdata_2023_02.parquet")
+    for report, empty in ((trip_reports.bronze_file_counts, (0,)),
+                          (trip_reports.dq_pass_rate_by_file, (0, 0, 0, None)),
+                          (trip_reports.out_of_period_rows, (0, 0, 0, 0, 0))):
+        rows = {r[0]: tuple(r[1:]) for r in report(spark, zone).collect()}
+        assert sorted(rows) == sorted(TRIP_TABLES)
+        assert rows.pop("tripdata_2023_02") == empty
+        assert all(r[0] > 0 for r in rows.values())
+
+
 def test_missing_column_fails(spark, sf001, zone):
     table = pq.read_table(f"{sf001}/tripdata_2023_02.parquet").drop(["extra"])
     pq.write_table(table, f"{zone}/tripdata_2023_02.parquet")
