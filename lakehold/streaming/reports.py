@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, data_dir)``, treats the folder's monthly trip files (or its fetch
 log) as files landing one per micro-batch, processes everything available, and returns the
-resulting table.  Checkpoints and outputs live in a new folder below the session's shared
+resulting table.  All but the raw table are built by a second stream that follows it.  Checkpoints and outputs live in a new folder below the session's shared
 checkpoint folder.
 """
 
@@ -14,7 +14,7 @@ from lakehold.plans import taxi
 from lakehold.session import new_run_dir
 from lakehold.streaming import trips
 from lakehold.streaming import fetch_gate
-from lakehold.streaming.trips import SilverStreamPaths, StreamPaths
+from lakehold.streaming.trips import StreamPaths
 
 # The loaded period; the watermarked counts ignore pickups outside it.
 LOADED_PERIOD = ("2023-01-01 00:00:00", "2023-06-01 00:00:00")
@@ -25,59 +25,55 @@ def _paths(spark: SparkSession, purpose: str) -> StreamPaths:
     return StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
-def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw table built by appending each landed trip file as it arrives."""
+def _stored_trips(spark: SparkSession, data_dir: str) -> str:
+    """Path of a raw table built by appending each landed trip file as it arrives."""
     paths = _paths(spark, "bronze-stream")
     trips.bronze_stream(spark, data_dir, paths, max_files_per_trigger=1,
                         name_glob=taxi.TRIP_FILE_GLOB)
-    return trips.read_bronze_stream_table(spark, paths.output)
+    return paths.output
 
 
-def _silver_paths(spark: SparkSession) -> SilverStreamPaths:
-    root = new_run_dir(spark, "silver-stream")
-    return SilverStreamPaths(f"{root}/checkpoint", f"{root}/silver", f"{root}/quarantine")
+def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw table built by appending each landed trip file as it arrives."""
+    return trips.read_bronze_stream_table(spark, _stored_trips(spark, data_dir))
 
 
 def silver_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean table built by checking trips as they arrive."""
-    paths = _silver_paths(spark)
-    trips.silver_stream(spark, data_dir, paths, max_files_per_trigger=1,
-                        name_glob=taxi.TRIP_FILE_GLOB)
-    return trips.read_silver_stream_table(spark, paths.silver)
+    paths = _paths(spark, "silver-stream")
+    trips.silver_stream(spark, _stored_trips(spark, data_dir), paths)
+    return trips.read_silver_stream_table(spark, paths.output)
 
 
 def quarantine_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine table built by checking trips as they arrive."""
-    paths = _silver_paths(spark)
-    trips.silver_stream(spark, data_dir, paths, max_files_per_trigger=1,
-                        name_glob=taxi.TRIP_FILE_GLOB)
-    return trips.read_quarantine_stream_table(spark, paths.quarantine)
+    paths = _paths(spark, "quarantine-stream")
+    trips.quarantine_stream(spark, _stored_trips(spark, data_dir), paths)
+    return trips.read_quarantine_stream_table(spark, paths.output)
 
 
 def stream_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean amount per passing trip, kept up to date while trips arrive."""
     paths = _paths(spark, "monthly-avg-stream")
-    trips.monthly_avg_stream(spark, data_dir, paths, max_files_per_trigger=1,
-                        name_glob=taxi.TRIP_FILE_GLOB)
+    trips.monthly_avg_stream(spark, _stored_trips(spark, data_dir), paths)
     return trips.read_monthly_avg(spark, paths.output)
 
 
 def stream_hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passing trips per one-hour pickup window, late rows accepted."""
     paths = _paths(spark, "hourly-count-stream")
-    trips.hourly_count_stream(spark, data_dir, paths, max_files_per_trigger=1,
-                        name_glob=taxi.TRIP_FILE_GLOB)
+    trips.hourly_count_stream(spark, _stored_trips(spark, data_dir), paths)
     return trips.read_hourly_counts(spark, paths.output)
 
 
 def stream_windowed_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly passing-trip counts emitted once their window closes under a 2-hour watermark.
 
-    The waiting files are read in one micro-batch: taken one by one, a later month that happens to
+    The stored trips are read in one micro-batch: taken one by one, a later month that happens to
     come first would make all earlier ones late."""
     paths = _paths(spark, "watermark-count-stream")
-    trips.windowed_count_watermark_stream(spark, data_dir, paths,
-                                          period=LOADED_PERIOD, name_glob=taxi.TRIP_FILE_GLOB)
+    trips.windowed_count_watermark_stream(spark, _stored_trips(spark, data_dir), paths,
+                                          period=LOADED_PERIOD)
     return trips.read_windowed_counts(spark, paths.output)
 
 

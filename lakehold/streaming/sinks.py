@@ -1,15 +1,15 @@
-"""Exactly-once table sinks for ``foreachBatch``.
+"""Exactly-once table sinks for ``foreachBatch``, and readers of what streams have stored.
 
 Spark runs a micro-batch again after a failure if its commit was not recorded, always with the
-same input.  These sinks write each micro-batch into partitions tagged with its ``batch_id``
-using dynamic partition overwrite, so a repeated batch replaces exactly what its earlier attempt
-wrote: a restart neither loses nor repeats rows.
+same input.  These sinks write each micro-batch into a partition tagged with its ``batch_id``,
+which appears as a whole when the write commits: a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,31 +17,44 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int,
-                partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch below ``path`` idempotently (replacing an earlier attempt)."""
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch below ``path``, replacing what an earlier attempt wrote."""
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, BATCH_COLUMN)
-     .parquet(path))
+     .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """All rows written by :func:`write_batch` (without the batch column); empty if none."""
-    data = [f for f in schema.fields if f.name not in partition_by]
-    parts = [schema[p] for p in partition_by]
-    full = T.StructType(data + parts + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch below ``path`` unless an earlier attempt has committed it.
+
+    Files never change once they are there, so that other streams can follow the table."""
+    tags = T.StructType([T.StructField(BATCH_COLUMN, T.LongType())])
+    if read_stored(df.sparkSession, path, tags).where(F.col(BATCH_COLUMN) == batch_id).isEmpty():
+        write_batch(df, path, batch_id)
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows a stream has stored below ``path``; empty before its first micro-batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows written by these sinks, without the batch column."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return read_stored(spark, path, full).drop(BATCH_COLUMN)
 
 
 def latest_rows(spark: SparkSession, path: str, schema: T.StructType,
                 keys: Sequence[str]) -> DataFrame:
     """The current result of an update-mode aggregation whose changed rows were written per
     batch: for every key, the row of the latest batch that changed it."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     values = [f.name for f in schema.fields if f.name not in keys]
-    rows = spark.read.schema(full).parquet(path)
-    latest = rows.groupBy(*keys).agg(
+    latest = read_stored(spark, path, full).groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])

@@ -1,25 +1,26 @@
-"""Streaming sources over landing zones whose files drift in column names, order and widths.
+"""Streams over landing zones whose files drift in column names, order and widths.
 
 Spark's Parquet stream source needs one schema for every file, which drifting deliveries do not
-have.  The stream therefore follows the *file listing* of the zone (Spark's ``binaryFile``
-source with only the path selected, so contents are not read by it), and an Arrow-batched
-function reads each new file in record batches, normalises its column names, and casts its
-columns to the target schema.  Progress -- which files were taken -- lives in the query's
-checkpoint, so after a restart no file is read twice and none is missed.
+have.  The first stream therefore follows the *file listing* of the zone (Spark's ``binaryFile``
+source with only the path selected, so it reads no contents), and each micro-batch scans its new
+files like the batch job does.  What it stores has one fixed schema, so every further stream reads
+that table with Spark's own Parquet source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.functions.schemas import flat_schema
-from lakehold.session import ship_package
-from lakehold.sources.files import open_filesystem
+from lakehold.sources.landing import (
+    LandingSchemaError,
+    discover_stamped,
+    read_schemas,
+    scan_files,
+)
+from lakehold.streaming.sinks import BATCH_COLUMN
 
 # Files older than this (relative to the newest one seen) would be ignored by the file source;
 # set far beyond any landing history so no delivery is ever skipped.
@@ -28,9 +29,6 @@ MAX_FILE_AGE = "36500d"
 _BINARY_FILE_SCHEMA = flat_schema(
     "path string, modificationTime timestamp, length bigint, content binary")
 
-# Record batches read from one file at a time, so a task's memory stays bounded.
-_READ_BATCH_ROWS = 64 * 1024
-
 
 def landing_file_stream(spark: SparkSession, zone: str, name_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,80 +44,33 @@ def landing_file_stream(spark: SparkSession, zone: str, name_glob: str = "*.parq
     return reader.load(zone).select("path")
 
 
-def _arrow_type(dtype: T.DataType) -> pa.DataType:
-    mapping = {
-        T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.DoubleType(): pa.float64(),
-        T.FloatType(): pa.float32(), T.StringType(): pa.string(), T.BooleanType(): pa.bool_(),
-        T.TimestampNTZType(): pa.timestamp("us"), T.TimestampType(): pa.timestamp("us", "UTC"),
-        T.DateType(): pa.date32(), T.ShortType(): pa.int16(), T.ByteType(): pa.int8(),
-    }
-    return mapping[dtype]
-
-
-def read_drifting_files(paths: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rows of every file in ``paths`` (a ``path`` column), conformed to ``schema`` by name.
+def landed_rows(files: DataFrame, schema: T.StructType, zone: str,
+                name_glob: str = "*.parquet") -> DataFrame:
+    """Rows of one micro-batch's ``files`` (a ``path`` column), in the stored table's ``schema``.
 
-    Work is split by Parquet row group: one step lists each file's row groups from its footer,
-    the row groups are spread over tasks, and each task reads its row groups in record batches.
-    Column names are matched after lower-casing and turning spaces into ``_``; each column is
-    cast to the target type (int to bigint, bigint to double, ...).  Casts are checked: a value
-    the target type cannot hold exactly fails the batch instead of being altered, as does a
-    file whose normalised names differ from the schema's, or collide.
+    Only the paths of the new files come to the driver.  Files whose normalised columns are not
+    those of ``schema`` are an error, and so is an empty file anywhere in the zone.
     """
-    spark = paths.sparkSession
-    ship_package(spark)
-    names = schema.names
-    target = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-
-    def row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.parquet as pq
-
-        for batch in batches:
-            out_paths, out_groups = [], []
-            for path in batch.column("path").to_pylist():
-                filesystem, inner = open_filesystem(path)
-                with filesystem.open_input_file(inner) as handle:
-                    count = pq.ParquetFile(handle).num_row_groups
-                out_paths += [path] * count
-                out_groups += list(range(count))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_paths, pa.string()), pa.array(out_groups, pa.int32())],
-                names=["path", "row_group"])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.parquet as pq
-
-        from lakehold.functions.names import duplicate_names, normalize_name
-
-        for batch in batches:
-            for path, group in zip(batch.column("path").to_pylist(),
-                                   batch.column("row_group").to_pylist()):
-                filesystem, inner = open_filesystem(path)
-                with filesystem.open_input_file(inner) as handle:
-                    pf = pq.ParquetFile(handle)
-                    source = pf.schema_arrow.names
-                    clashes = duplicate_names(source)
-                    normalized = [normalize_name(n) for n in source]
-                    if clashes or sorted(normalized) != sorted(names):
-                        raise ValueError(
-                            f"{path}: columns {normalized} do not match {names}"
-                            + (f" (collisions: {clashes})" if clashes else ""))
-                    order = [normalized.index(n) for n in names]
-                    for rb in pf.iter_batches(batch_size=_READ_BATCH_ROWS, row_groups=[group]):
-                        cols = [rb.column(i).cast(target.field(j).type, safe=True)
-                                for j, i in enumerate(order)]
-                        yield pa.RecordBatch.from_arrays(cols, schema=target)
-
-    units = paths.mapInArrow(row_groups, "path string, row_group int")
-    return units.repartition(F.col("path"), F.col("row_group")).mapInArrow(read, schema)
-
-
-def raw_row_stream(spark: SparkSession, zone: str, schema: T.StructType,
-                   name_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the rows of every file that lands in ``zone``, in the target ``schema``.
-
-    The row groups of a micro-batch's new files are spread over tasks and read in parallel.
+    spark = files.sparkSession
+    stamps = dict(discover_stamped(spark, zone, name_glob))
+    paths = sorted(r.path for r in files.collect())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = scan_files(spark, read_schemas(spark, paths, stamps))
+    if sorted(rows.columns) != sorted(schema.names):
+        raise LandingSchemaError(f"columns {rows.columns} of {paths[0]} do not match {schema.names}")
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def stored_row_stream(spark: SparkSession, table: str, schema: T.StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows that :func:`lakehold.streaming.sinks.append_batch` stores in ``table``.
+
+    Spark's Parquet source reads only the columns that the query uses, in as many tasks as the
+    files have splits.
     """
-    files = landing_file_stream(spark, zone, name_glob, max_files_per_trigger)
-    return read_drifting_files(files, schema)
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    reader = spark.readStream.schema(full).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(table).drop(BATCH_COLUMN)

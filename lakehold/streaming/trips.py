@@ -1,9 +1,10 @@
 """Streaming trip jobs: raw ingest, check-and-split, and continuously updated aggregates.
 
-Every job reads the rows of trip files as they land (see :mod:`lakehold.streaming.sources`),
-keeps its progress and state in a checkpoint folder, and runs until stopped -- or, with
-``available_now=True``, processes everything present and stops, which is how a scheduled
-incremental run works.  A restart with the same checkpoint continues where the last run ended.
+The raw job stores the rows of trip files as they land; all others follow the table it stores,
+which must exist when they start.  Every job keeps its progress and state in a checkpoint folder
+and runs until stopped -- or, with ``available_now=True``, processes everything present and stops,
+which is how a scheduled incremental run works.  A restart with the same checkpoint continues where
+the last run ended.
 """
 
 from __future__ import annotations
@@ -18,8 +19,14 @@ from lakehold.functions.periods import instant_as_ntz, ntz_as_instant, ntz_liter
 from lakehold.functions.schemas import flat_schema
 from lakehold.operators.quality import failing, passing
 from lakehold.plans import taxi
-from lakehold.streaming.sinks import latest_rows, read_batches, write_batch
-from lakehold.streaming.sources import raw_row_stream
+from lakehold.streaming.sinks import (
+    append_batch,
+    latest_rows,
+    read_batches,
+    read_stored,
+    write_batch,
+)
+from lakehold.streaming.sources import landed_rows, landing_file_stream, stored_row_stream
 
 SILVER_SCHEMA = flat_schema(
     "vendor_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
@@ -70,71 +77,59 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
-def trip_rows(spark: SparkSession, zone: str, max_files_per_trigger: int | None = None,
-              name_glob: str = "*.parquet") -> DataFrame:
-    """Raw trip rows of every file landing in ``zone``, in the raw table's schema."""
-    return raw_row_stream(spark, zone, taxi.BRONZE_SCHEMA, name_glob, max_files_per_trigger)
-
-
 def bronze_stream(spark: SparkSession, zone: str, paths: StreamPaths, available_now: bool = True,
                   max_files_per_trigger: int | None = None,
                   name_glob: str = "*.parquet") -> StreamingQuery:
-    """Append the rows of each new trip file to the raw table (Spark's exactly-once file sink)."""
-    rows = trip_rows(spark, zone, max_files_per_trigger, name_glob)
-    writer = (rows.writeStream.format("parquet")
-              .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-              .outputMode("append"))
+    """Append the rows of each new trip file to the raw table."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(landed_rows(batch, taxi.BRONZE_SCHEMA, zone, name_glob), paths.output, batch_id)
+
+    files = landing_file_stream(spark, zone, name_glob, max_files_per_trigger)
+    writer = files.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     return _finish(_start(writer, available_now), available_now)
 
 
 def read_bronze_stream_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw table a bronze stream has committed so far."""
-    return spark.read.schema(taxi.BRONZE_SCHEMA).parquet(path)
+    return read_batches(spark, path, taxi.BRONZE_SCHEMA)
 
 
-@dataclass(frozen=True)
-class SilverStreamPaths:
-    checkpoint: str
-    silver: str
-    quarantine: str
+def _conformed(spark: SparkSession, raw: str, max_files_per_trigger: int | None) -> DataFrame:
+    return taxi.conform(stored_row_stream(spark, raw, taxi.BRONZE_SCHEMA, max_files_per_trigger))
 
 
-def silver_stream(spark: SparkSession, zone: str, paths: SilverStreamPaths,
-                  available_now: bool = True,
-                  max_files_per_trigger: int | None = None,
-                  name_glob: str = "*.parquet") -> StreamingQuery:
-    """Check trips as they land: passing rows to the clean table (partitioned by pickup year
-    and month), failing rows with their reasons to quarantine, both in the same micro-batch."""
+def silver_stream(spark: SparkSession, raw: str, paths: StreamPaths, available_now: bool = True,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the passing trips of the raw table to the clean one, partitioned by pickup year and
+    month (Spark's exactly-once file sink)."""
+    rows = taxi.clean(_conformed(spark, raw, max_files_per_trigger)).select(*taxi.SILVER_COLUMNS)
+    writer = (rows.writeStream.format("parquet").partitionBy(*taxi.PARTITION_COLUMNS)
+              .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
+    return _finish(_start(writer, available_now), available_now)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        conformed = taxi.conform(batch).persist()
-        try:
-            clean = taxi.clean(conformed).select(*taxi.SILVER_COLUMNS)
-            write_batch(clean, paths.silver, batch_id, taxi.PARTITION_COLUMNS)
-            failed = failing(conformed, taxi.TRIP_RULES).select(*taxi.QUARANTINE_COLUMNS)
-            write_batch(failed, paths.quarantine, batch_id)
-        finally:
-            conformed.unpersist()
-
-    rows = trip_rows(spark, zone, max_files_per_trigger, name_glob)
-    writer = (rows.writeStream.foreachBatch(write)
-              .option("checkpointLocation", paths.checkpoint))
+
+def quarantine_stream(spark: SparkSession, raw: str, paths: StreamPaths,
+                      available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the failing trips of the raw table to quarantine, with their reasons."""
+    rows = failing(_conformed(spark, raw, max_files_per_trigger), taxi.TRIP_RULES)
+    writer = (rows.select(*taxi.QUARANTINE_COLUMNS).writeStream.format("parquet")
+              .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
     return _finish(_start(writer, available_now), available_now)
 
 
 def read_silver_stream_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path, SILVER_SCHEMA, taxi.PARTITION_COLUMNS).select(
-        *taxi.SILVER_COLUMNS)
+    return read_stored(spark, path, SILVER_SCHEMA).select(*taxi.SILVER_COLUMNS)
 
 
 def read_quarantine_stream_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path, QUARANTINE_SCHEMA).select(*taxi.QUARANTINE_COLUMNS)
+    return read_stored(spark, path, QUARANTINE_SCHEMA)
 
 
-def _passing_conformed(spark: SparkSession, zone: str,
-                       max_files_per_trigger: int | None, name_glob: str) -> DataFrame:
-    rows = trip_rows(spark, zone, max_files_per_trigger, name_glob)
-    return passing(taxi.conform(rows), taxi.TRIP_RULES)
+def _passing_conformed(spark: SparkSession, raw: str,
+                       max_files_per_trigger: int | None) -> DataFrame:
+    return passing(_conformed(spark, raw, max_files_per_trigger), taxi.TRIP_RULES)
 
 
 def _changelog(paths: StreamPaths):
@@ -144,17 +139,16 @@ def _changelog(paths: StreamPaths):
     return write
 
 
-def monthly_avg_stream(spark: SparkSession, zone: str, paths: StreamPaths,
+def monthly_avg_stream(spark: SparkSession, raw: str, paths: StreamPaths,
                        available_now: bool = True,
-                       max_files_per_trigger: int | None = None,
-                       name_glob: str = "*.parquet") -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the mean amount per passing trip of every pickup month up to date.
 
     The running sum and count per month live in the state store of the checkpoint; each
     micro-batch emits only the months it changed.  Late rows update their own month, and no row
     is dropped (there is no watermark: the number of months is small and bounded by time).
     """
-    rows = _passing_conformed(spark, zone, max_files_per_trigger, name_glob)
+    rows = _passing_conformed(spark, raw, max_files_per_trigger)
     agg = (rows.groupBy(F.year("pickup_datetime").alias("pickup_year"),
                         F.month("pickup_datetime").alias("pickup_month"))
            .agg(F.round(F.avg("total_amount"), 2).alias("average_total_amount")))
@@ -167,16 +161,15 @@ def read_monthly_avg(spark: SparkSession, path: str) -> DataFrame:
     return latest_rows(spark, path, MONTHLY_AVG_SCHEMA, ["pickup_year", "pickup_month"])
 
 
-def hourly_count_stream(spark: SparkSession, zone: str, paths: StreamPaths,
+def hourly_count_stream(spark: SparkSession, raw: str, paths: StreamPaths,
                         available_now: bool = True,
-                        max_files_per_trigger: int | None = None,
-                        name_glob: str = "*.parquet") -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count passing trips per one-hour pickup window, accepting late rows without limit.
 
     Without a watermark the window state is kept for every hour seen; that state grows with the
     time span covered (one small row per hour), not with the number of trips.
     """
-    rows = _passing_conformed(spark, zone, max_files_per_trigger, name_glob)
+    rows = _passing_conformed(spark, raw, max_files_per_trigger)
     agg = (rows.groupBy(F.window("pickup_datetime", "1 hour"))
            .agg(F.count(F.lit(1)).alias("trips"))
            .select(F.col("window.start").alias("window_start"),
@@ -190,19 +183,19 @@ def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     return latest_rows(spark, path, WINDOW_COUNT_SCHEMA, ["window_start"])
 
 
-def windowed_count_watermark_stream(spark: SparkSession, zone: str, paths: StreamPaths,
+def windowed_count_watermark_stream(spark: SparkSession, raw: str, paths: StreamPaths,
                                     lateness: str = "2 hours", available_now: bool = True,
                                     max_files_per_trigger: int | None = None,
-                                    period: tuple[str, str] | None = None,
-                                    name_glob: str = "*.parquet") -> StreamingQuery:
+                                    period: tuple[str, str] | None = None) -> StreamingQuery:
     """Hourly passing-trip counts emitted once per window, when the watermark passes its end.
 
     Rows whose window has already been emitted (pickup older than the latest pickup seen minus
     ``lateness``) are dropped, which keeps the state bounded.  ``period`` (inclusive start,
     exclusive end, as timestamps) keeps stray dates far in the future from advancing the
-    watermark past every real trip.  Output goes to Spark's exactly-once file sink.
+    watermark past every real trip.  Output goes to Spark's exactly-once file sink.  The query's
+    progress reports count the rows dropped as late (``numRowsDroppedByWatermark``).
     """
-    rows = _passing_conformed(spark, zone, max_files_per_trigger, name_glob)
+    rows = _passing_conformed(spark, raw, max_files_per_trigger)
     if period is not None:
         lo, hi = period
         rows = rows.where((F.col("pickup_datetime") >= ntz_literal(lo))
@@ -219,4 +212,4 @@ def windowed_count_watermark_stream(spark: SparkSession, zone: str, paths: Strea
 
 
 def read_windowed_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(path)
+    return read_stored(spark, path, WINDOW_COUNT_SCHEMA)

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from lakehold.functions.periods import hour_start
 from lakehold.operators import aggregates as agg
 from lakehold.operators import fetch_log
+from lakehold.operators.quality import failing
 from lakehold.plans import taxi
 from lakehold.streaming import reports as stream_reports
-from lakehold.streaming import fetch_gate, trips
-from lakehold.streaming.trips import SilverStreamPaths, StreamPaths
+from lakehold.streaming import fetch_gate, sinks, trips
+from lakehold.streaming.sources import stored_row_stream
+from lakehold.streaming.trips import StreamPaths
 from tests.helpers import assert_same_rows
 
 FIRST, LATER = ["tripdata_2023_03", "tripdata_2023_01"], ["tripdata_2023_05",
@@ -38,6 +40,13 @@ def zone(scratch_dir):
     return path
 
 
+def _store(spark, zone, scratch_dir, max_files=1):
+    """Append what has landed to the raw table and return its path."""
+    paths = StreamPaths(f"{scratch_dir}/cp-raw", f"{scratch_dir}/raw")
+    trips.bronze_stream(spark, zone, paths, max_files_per_trigger=max_files)
+    return paths.output
+
+
 def _batch_conformed(spark, sf001):
     return taxi.conform(taxi.raw_trips(spark, sf001))
 
@@ -56,46 +65,66 @@ def test_bronze_stream_over_two_runs(spark, sf001, zone, scratch_dir):
     assert_same_rows(got.collect(), taxi.raw_trips(spark, sf001).collect())
 
 
-def test_silver_stream_matches_batch(spark, sf001, zone, scratch_dir):
-    paths = SilverStreamPaths(f"{scratch_dir}/cp", f"{scratch_dir}/silver",
-                              f"{scratch_dir}/quarantine")
-    _land(sf001, zone, FIRST)
-    trips.silver_stream(spark, zone, paths, max_files_per_trigger=1)
-    _land(sf001, zone, LATER)
-    trips.silver_stream(spark, zone, paths, max_files_per_trigger=1)
+def test_silver_and_quarantine_streams_match_batch(spark, sf001, zone, scratch_dir):
+    silver = StreamPaths(f"{scratch_dir}/cp-s", f"{scratch_dir}/silver")
+    quarantine = StreamPaths(f"{scratch_dir}/cp-q", f"{scratch_dir}/quarantine")
+    assert trips.read_silver_stream_table(spark, silver.output).isEmpty()
+    for landed in (FIRST, LATER):
+        _land(sf001, zone, landed)
+        raw = _store(spark, zone, scratch_dir)
+        trips.silver_stream(spark, raw, silver, max_files_per_trigger=2)
+        trips.quarantine_stream(spark, raw, quarantine, max_files_per_trigger=2)
     conformed = _batch_conformed(spark, sf001)
-    from lakehold.operators.quality import failing
-
-    assert_same_rows(trips.read_silver_stream_table(spark, paths.silver).collect(),
+    assert_same_rows(trips.read_silver_stream_table(spark, silver.output).collect(),
                      taxi.clean(conformed).select(*taxi.SILVER_COLUMNS).collect())
-    assert_same_rows(trips.read_quarantine_stream_table(spark, paths.quarantine).collect(),
+    assert_same_rows(trips.read_quarantine_stream_table(spark, quarantine.output).collect(),
                      failing(conformed, taxi.TRIP_RULES).select(*taxi.QUARANTINE_COLUMNS)
                      .collect())
+    folders = [d for d, _, files in os.walk(silver.output) if any(f.endswith(".parquet")
+                                                                  for f in files)]
+    assert all(os.path.relpath(d, silver.output).count("/") == 1 for d in folders)
 
 
-def test_replayed_batch_replaces_its_rows(spark, scratch_dir):
-    from lakehold.streaming.sinks import read_batches, write_batch
+def test_repeated_batches_do_not_repeat_rows(spark, scratch_dir):
+    df = spark.createDataFrame([(1,), (2,)], "v int")
+    replaced, appended = f"{scratch_dir}/r", f"{scratch_dir}/a"
+    for write, out in ((sinks.write_batch, replaced), (sinks.append_batch, appended)):
+        write(df, out, 0)
+        write(df.where("v = 1"), out, 1)
+        before = sorted(os.listdir(f"{out}/batch_id=1"))
+        write(df.where("v = 1"), out, 1)
+        assert sorted(r.v for r in sinks.read_batches(spark, out, df.schema).collect()) == [1, 1, 2]
+    assert sorted(os.listdir(f"{appended}/batch_id=1")) == before
 
-    df = spark.createDataFrame([(1, 2023, 5), (2, 2023, 6)], "v int, pickup_year int, "
-                                                             "pickup_month int")
-    out = f"{scratch_dir}/t"
-    write_batch(df, out, 0, ["pickup_year", "pickup_month"])
-    write_batch(df.limit(1), out, 1, ["pickup_year", "pickup_month"])
-    write_batch(df.limit(1), out, 1, ["pickup_year", "pickup_month"])
-    schema = df.schema
-    assert sorted(r.v for r in read_batches(spark, out, schema,
-                                            ["pickup_year", "pickup_month"]).collect()) == [1, 1, 2]
+
+def test_stored_trips_are_read_by_spark_with_few_columns(spark, sf001, zone, scratch_dir):
+    _land(sf001, zone, FIRST)
+    raw = _store(spark, zone, scratch_dir)
+    rows = taxi.conform(stored_row_stream(spark, raw, taxi.BRONZE_SCHEMA))
+    query = (rows.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/cp")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(True)
+    seen = plan.split("== Physical Plan ==")[-1]
+    assert "FileScan parquet" in seen and "Python" not in seen and "InArrow" not in seen
+    assert "total_amount" in seen and "tolls_amount" not in seen
+
+
+def test_empty_delivery_fails_by_name(spark, sf001, zone, scratch_dir):
+    _land(sf001, zone, FIRST)
+    open(f"{zone}/tripdata_2023_02.parquet", "w").close()
+    with pytest.raises(Exception, match="tripdata_2023_02"):
+        _store(spark, zone, scratch_dir)
 
 
 def test_stream_aggregates_match_batch(spark, sf001, zone, scratch_dir):
     monthly = StreamPaths(f"{scratch_dir}/cp-m", f"{scratch_dir}/monthly")
     hourly = StreamPaths(f"{scratch_dir}/cp-h", f"{scratch_dir}/hourly")
-    _land(sf001, zone, FIRST)
-    trips.monthly_avg_stream(spark, zone, monthly, max_files_per_trigger=1)
-    trips.hourly_count_stream(spark, zone, hourly, max_files_per_trigger=1)
-    _land(sf001, zone, LATER)
-    trips.monthly_avg_stream(spark, zone, monthly, max_files_per_trigger=1)
-    trips.hourly_count_stream(spark, zone, hourly, max_files_per_trigger=1)
+    for landed in (FIRST, LATER):
+        _land(sf001, zone, landed)
+        raw = _store(spark, zone, scratch_dir)
+        trips.monthly_avg_stream(spark, raw, monthly, max_files_per_trigger=2)
+        trips.hourly_count_stream(spark, raw, hourly, max_files_per_trigger=2)
     silver = taxi.clean(_batch_conformed(spark, sf001))
     assert_same_rows(trips.read_monthly_avg(spark, monthly.output).collect(),
                      agg.monthly_avg(silver).collect())
@@ -129,12 +158,14 @@ def test_watermark_drops_rows_older_than_the_emitted_windows(spark, zone, scratc
     base = dt.datetime(2023, 5, 1)
     _trip_file(f"{zone}/tripdata_a.parquet",
                [base + dt.timedelta(hours=h, minutes=5) for h in (1, 2, 9)])
-    trips.windowed_count_watermark_stream(spark, zone, paths, lateness="2 hours")
+    trips.windowed_count_watermark_stream(spark, _store(spark, zone, scratch_dir), paths,
+                                          lateness="2 hours")
     # Pickups at 06:xx are older than the watermark (09:05 - 2 h) and are dropped; 08:xx is not.
     _trip_file(f"{zone}/tripdata_b.parquet",
                [base + dt.timedelta(hours=6, minutes=1), base + dt.timedelta(hours=8, minutes=1),
                 base + dt.timedelta(hours=14)])
-    trips.windowed_count_watermark_stream(spark, zone, paths, lateness="2 hours")
+    trips.windowed_count_watermark_stream(spark, _store(spark, zone, scratch_dir), paths,
+                                          lateness="2 hours")
     got = {(r.window_start.hour, r.trips) for r in trips.read_windowed_counts(spark, paths.output)
            .collect()}
     assert (1, 1) in got and (2, 1) in got and (8, 1) in got
@@ -157,48 +188,27 @@ def test_fetch_gate_stream_with_late_and_repeated_lines(spark, sf001, scratch_di
     assert_same_rows(fetch_gate.read_gate(spark, paths.output).collect(), expected.collect())
 
 
-
-def test_row_groups_are_read_separately_and_completely(spark, sf001, scratch_dir):
-    from lakehold.streaming.sources import read_drifting_files
-
-    table = pq.read_table(f"{sf001}/tripdata_2023_05.parquet")
-    path = f"{scratch_dir}/tripdata_many_groups.parquet"
-    pq.write_table(table, path, row_group_size=97)
-    assert pq.ParquetFile(path).num_row_groups > 5
-    paths = spark.createDataFrame([(path,)], "path string")
-    got = read_drifting_files(paths, taxi.BRONZE_SCHEMA)
-    assert got.schema == taxi.BRONZE_SCHEMA
-    expected = taxi.raw_trips(spark, scratch_dir)
-    assert_same_rows(got.collect(), expected.collect())
-
-
-def test_restart_after_a_crash_between_the_two_writes(spark, sf001, zone, scratch_dir,
-                                                      monkeypatch):
-    from lakehold.operators.quality import failing
-
-    paths = SilverStreamPaths(f"{scratch_dir}/cp", f"{scratch_dir}/silver",
-                              f"{scratch_dir}/quarantine")
+def test_restart_after_a_crash_before_a_batch_is_recorded(spark, sf001, zone, scratch_dir,
+                                                          monkeypatch):
     _land(sf001, zone, FIRST + LATER)
-    original = trips.write_batch
-    calls = {"n": 0}
-
-    def crash_on_second_quarantine(df, path, batch_id, partition_by=()):
-        if path == paths.quarantine:
-            calls["n"] += 1
-            if calls["n"] == 2:
-                raise RuntimeError("executor lost")  # made-up failure for the test
-        return original(df, path, batch_id, partition_by)
-
-    monkeypatch.setattr(trips, "write_batch", crash_on_second_quarantine)
-    with pytest.raises(Exception):
-        trips.silver_stream(spark, zone, paths, max_files_per_trigger=1)
+    original, calls = trips.append_batch, []
+
+    def crash_after_second_write(df, path, batch_id):
+        original(df, path, batch_id)
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("driver lost")  # made-up failure for the test
+
+    monkeypatch.setattr(trips, "append_batch", crash_after_second_write)
+    with pytest.raises(Exception, match="driver lost"):
+        _store(spark, zone, scratch_dir)
+    silver = StreamPaths(f"{scratch_dir}/cp-s", f"{scratch_dir}/silver")
+    trips.silver_stream(spark, f"{scratch_dir}/raw", silver)
     monkeypatch.undo()
-    trips.silver_stream(spark, zone, paths, max_files_per_trigger=1)
-    conformed = _batch_conformed(spark, sf001)
-    assert_same_rows(trips.read_silver_stream_table(spark, paths.silver).collect(),
-                     taxi.clean(conformed).select(*taxi.SILVER_COLUMNS).collect())
-    assert_same_rows(trips.read_quarantine_stream_table(spark, paths.quarantine).collect(),
-                     failing(conformed, taxi.TRIP_RULES).select(*taxi.QUARANTINE_COLUMNS)
+    raw = _store(spark, zone, scratch_dir)
+    trips.silver_stream(spark, raw, silver)
+    assert_same_rows(trips.read_silver_stream_table(spark, silver.output).collect(),
+                     taxi.clean(_batch_conformed(spark, sf001)).select(*taxi.SILVER_COLUMNS)
                      .collect())
 
 
