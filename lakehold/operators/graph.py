@@ -71,70 +71,58 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     """``node, rank``: weighted PageRank; nodes without out-edges spread their rank evenly.
 
     The ranks solve r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/out(u) + D/N), D being the rank
-    held by nodes without out-edges.  Teleporting is modelled as one extra node T: every node
-    sends the share ``1 - d`` of its rank (all of it, if it has no out-edges) to T, and T sends
-    its rank evenly back to all N nodes.  The stationary distribution of that walk, restricted
-    to the real nodes and rescaled to sum to one, is exactly the PageRank vector, and one step
-    of the walk is a plain join of the current values with the edges plus one aggregation per
-    target -- no global sum is needed between rounds.  It mixes as fast as the usual power
-    iteration on the Google matrix, so it takes tens of rounds, not hundreds.
-
-    The edges are hash-partitioned by source once; each round's values come out of an
-    aggregation hash-partitioned by node, so the join needs no exchange.  Every
-    ``rounds_per_check`` rounds the state is checkpointed (cutting lineage) and the L1 change of
-    the real nodes' values, relative to their total, is compared with ``tol``.
+    held by nodes without out-edges.  As D/N is the same for every node, the solution is in
+    proportion to that of x(v) = 1/N + d * sum_u x(u) w(u,v)/out(u), which needs no sum over all
+    nodes: a round joins the current values with the edges and adds them up per target.  Dividing
+    by the total at the end gives the ranks.
+
+    The edges are hash-partitioned by source once; each round's values come out partitioned by
+    node, so the join needs no exchange.  Every ``rounds_per_check`` rounds the state is
+    checkpointed (cutting lineage) and the L1 change of the values, relative to their total, is
+    compared with ``tol``.
     """
     spark = edges.sparkSession
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    nodes = _nodes(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("node").alias("top")).first()
-    n = stats["n"]
+    nodes = _nodes(edges)
+    n = nodes.count()
     if n == 0:
+        edges.unpersist()
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    teleport = stats["top"] + 1
+    parts = _partitions(spark, n)
+    nodes = nodes.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    real = edges.join(out, "src").select(
-        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a"))
-    to_t = (nodes.join(out.withColumnRenamed("src", "node"), "node", "left")
-            .select(F.col("node").alias("src"), F.lit(teleport).cast("bigint").alias("dst"),
-                    F.when(F.col("out").isNull(), F.lit(1.0))
-                    .otherwise(F.lit(1.0 - damping)).alias("a")))
-    from_t = nodes.select(F.lit(teleport).cast("bigint").alias("src"), F.col("node").alias("dst"),
-                          F.lit(1.0 / n).alias("a"))
-    parts = _partitions(spark, n + 1)
-    links = (real.unionByName(to_t).unionByName(from_t).repartition(parts, "src")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-
-    def step(z: DataFrame) -> DataFrame:
-        # Shares are routed to their target's partition, where they are summed; the result is
-        # partitioned like the edges' sources, so the next round's join needs no exchange.
-        return (links.join(z.withColumnRenamed("node", "src"), "src")
-                .select(F.col("dst").alias("node"), (F.col("z") * F.col("a")).alias("c"))
-                .repartition(parts, "node")
-                .groupBy("node").agg(F.sum("c").alias("z")))
-
-    start = nodes.select("node", F.lit(1.0 / n).alias("z")).repartition(parts, "node")
-    state = _Iteration(start, checkpoint_every=1)
+    links = edges.join(out, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a")) \
+        .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def step(x: DataFrame) -> DataFrame:
+        received = (links.join(x.withColumnRenamed("node", "src"), "src")
+                    .select(F.col("dst").alias("node"), (F.col("x") * F.col("a")).alias("c"))
+                    .repartition(parts, "node")
+                    .groupBy("node").agg(F.sum("c").alias("c")))
+        return nodes.join(received, "node", "left").select(
+            "node", (F.lit(1.0 / n) + F.coalesce("c", F.lit(0.0))).alias("x"))
+
+    state = _Iteration(nodes.select("node", F.lit(1.0 / n).alias("x")), checkpoint_every=1)
     done = 0
     while done < max_rounds:
         previous = state.df
-        z = previous
+        x = previous
         for _ in range(min(rounds_per_check, max_rounds - done)):
-            z = step(z)
+            x = step(x)
         done += rounds_per_check
-        z = state.advance(z, keep_old=True)
-        total, moved = (z.join(previous.withColumnRenamed("z", "old"), "node")
-                        .where(F.col("node") != teleport)
-                        .agg(F.sum("z"), F.sum(F.abs(F.col("z") - F.col("old")))).first())
+        x = state.advance(x, keep_old=True)
+        total, moved = (x.join(previous.withColumnRenamed("x", "old"), "node")
+                        .agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("old")))).first())
         change = moved / total
         previous.unpersist()
         if change <= tol:
             break
     else:
         raise RuntimeError(f"ranks still move by {change:.1e} after {max_rounds} rounds")
-    final = state.df.where(F.col("node") != teleport)
-    total = final.agg(F.sum("z")).first()[0]
-    return final.select("node", (F.col("z") / F.lit(total)).alias("rank"))
+    for held in (edges, nodes, links):
+        held.unpersist()
+    return state.df.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:

@@ -230,21 +230,11 @@ def bronze_file_counts(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def landing_schema_report(spark: SparkSession, zone: str) -> DataFrame:
-    """Each landing file's columns as delivered and as they land in the raw table.
-
-    A few files are described from footers read on the driver; a large zone's footers are read
-    and combined by Spark tasks.
-    """
-    listed = landing.discover_stamped(spark, zone, taxi.TRIP_FILE_GLOB)
-    if len(listed) > landing.DRIVER_FOOTER_LIMIT:
-        listing = landing.list_files(spark, zone, taxi.TRIP_FILE_GLOB)
-        return landing.schema_report_frame(landing.column_listing(spark, listing))
-    files = landing.read_schemas(spark, [p for p, _ in listed], dict(listed))
-    return spark.createDataFrame(
-        landing.schema_report(spark, files),
-        "table_name string, position int, source_name string, source_type string, "
-        "column_name string, bronze_type string",
-    )
+    """Each landing file's columns as delivered and as they land in the raw table; Spark tasks
+    read them from the footers."""
+    landing.discover_files(spark, zone, taxi.TRIP_FILE_GLOB)
+    listing = landing.list_files(spark, zone, taxi.TRIP_FILE_GLOB)
+    return landing.schema_report_frame(landing.column_listing(spark, listing))
 
 
 def schema_conflict_check(spark: SparkSession, zone: str) -> DataFrame:

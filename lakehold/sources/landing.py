@@ -239,53 +239,10 @@ def read_landing(spark: SparkSession, zone: str, name_glob: str = "*.parquet",
     return scan_files(spark, read_schemas(spark, [p for p, _ in listed], stamps), source_column)
 
 
-def schema_report(spark: SparkSession, files: Sequence[LandingFile]) -> list[tuple]:
-    """Per file and column: table, position, name and type as delivered, normalised name, and
-    the widest type the normalised name has across all files.
-
-    When the files combine, the widest types are read from the union's own schema, so they are
-    exactly what the raw table gets; otherwise they follow the same numeric widening.
-    """
-    wide: dict[str, T.DataType] = {}
-    if not schema_problems(files):
-        wide = {f.name: f.dataType for f in scan_files(spark, files).schema.fields}
-    else:
-        for f in files:
-            for field in f.schema.fields:
-                key = normalize_name(field.name)
-                wide[key] = _wider(wide.get(key), field.dataType)
-    rows = []
-    for f in files:
-        for pos, field in enumerate(f.schema.fields, start=1):
-            key = normalize_name(field.name)
-            rows.append((f.table_name, pos, field.name, field.dataType.simpleString(), key,
-                         wide[key].simpleString()))
-    return rows
-
-
-_NUMERIC_ORDER = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(),
-                  T.DoubleType()]
-
-
-def _wider(a: T.DataType | None, b: T.DataType) -> T.DataType:
-    """The type both ``a`` and ``b`` widen to, following the union's coercion rules."""
-    if a is None or a == b:
-        return b
-    if a in _NUMERIC_ORDER and b in _NUMERIC_ORDER:
-        return max(a, b, key=_NUMERIC_ORDER.index)
-    stamps = {T.TimestampType(), T.TimestampNTZType()}
-    if a in stamps and b in stamps:
-        return T.TimestampType()
-    return T.StringType()
-
-
-# Spark SQL names of the Parquet column types a landing file may carry, and their widening order
-# (a column takes the highest-ranked type it has in any file).
+# Spark SQL names of the Parquet column types a landing file may carry.
 _ARROW_TO_SPARK = {"int8": "tinyint", "int16": "smallint", "int32": "int", "int64": "bigint",
                    "float": "float", "double": "double", "bool": "boolean",
                    "string": "string", "large_string": "string", "date32[day]": "date"}
-_TYPE_RANK = ["tinyint", "smallint", "int", "bigint", "float", "double",
-              "timestamp_ntz", "timestamp"]
 
 
 def column_listing(spark: SparkSession, paths: DataFrame) -> DataFrame:
@@ -332,15 +289,28 @@ def column_listing(spark: SparkSession, paths: DataFrame) -> DataFrame:
         columns, "table_name string, position int, source_name string, source_type string")
 
 
+def _union_type(spark: SparkSession, types: Sequence[str]) -> str | None:
+    """The type that a union of columns of these types has; None if Spark cannot combine them."""
+    if len(types) == 1:
+        return types[0]
+    try:
+        union = spark.sql(" UNION ALL ".join(f"SELECT CAST(NULL AS {t}) AS c" for t in types))
+    except AnalysisException:
+        return None
+    return union.schema["c"].dataType.simpleString()
+
+
 def schema_report_frame(columns: DataFrame) -> DataFrame:
-    """The schema report computed in Spark from a :func:`column_listing`: each column's
-    normalised name and the widest type that name has across all files."""
-    ranks = F.create_map(*[x for i, t in enumerate(_TYPE_RANK) for x in (F.lit(t), F.lit(i))])
+    """A :func:`column_listing` with each column's normalised name and the type that this name has
+    in the union of all files (null if the files' types cannot be combined).
+
+    Only the distinct names with their types come to the driver."""
+    spark = columns.sparkSession
     named = columns.withColumn(
         "column_name", F.lower(F.regexp_replace("source_name", " ", "_")))
-    widest = (named.groupBy("column_name")
-              .agg(F.max_by("source_type", F.coalesce(ranks[F.col("source_type")], F.lit(-1)))
-                   .alias("bronze_type")))
+    kinds = named.groupBy("column_name").agg(F.sort_array(F.collect_set("source_type"))).collect()
+    widest = spark.createDataFrame([(name, _union_type(spark, types)) for name, types in kinds],
+                                   "column_name string, bronze_type string")
     return (named.join(widest, "column_name")
             .select("table_name", "position", "source_name", "source_type", "column_name",
                     "bronze_type"))

@@ -112,16 +112,22 @@ def test_many_files_have_their_footers_read_by_tasks(spark, sf001, scratch_dir,
     assert [(f.path, f.schema) for f in by_tasks] == [(f.path, f.schema) for f in on_driver]
 
 
-def test_schema_report_from_tasks_matches_driver(spark, sf001, scratch_dir, monkeypatch):
-    for t in TRIP_TABLES:
-        shutil.copyfile(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
-    _rename(f"{sf001}/tripdata_2023_04.parquet", f"{scratch_dir}/tripdata_2023_04.parquet",
-            {"Passenger_Count": "Passenger Count"})
-    on_driver = trip_reports.landing_schema_report(spark, scratch_dir).collect()
-    monkeypatch.setattr(landing, "DRIVER_FOOTER_LIMIT", 2)
-    by_tasks = trip_reports.landing_schema_report(spark, scratch_dir).collect()
-    assert len(on_driver) == 95
-    assert_same_rows(by_tasks, on_driver)
+def test_schema_report_of_types_that_differ(spark, scratch_dir):
+    """The same report for two files and for many."""
+    price = pa.array([None], pa.decimal128(10, 2))
+    first = pa.table({"Id": pa.array([1], pa.int32()), "price": price, "at": [1], "AT": [2]})
+    later = pa.table({"id": ["2"], "Price": price, "at": [3]})
+    pq.write_table(first, f"{scratch_dir}/tripdata_0.parquet")
+    for files in (1, 70):
+        for i in range(1, files + 1):
+            pq.write_table(later, f"{scratch_dir}/tripdata_{i}.parquet")
+        rows = trip_reports.landing_schema_report(spark, scratch_dir).collect()
+        assert len(rows) == 4 + 3 * files
+        assert {(r.column_name, r.source_type) for r in rows} == {
+            ("id", "int"), ("id", "string"), ("price", "decimal(10,2)"), ("at", "bigint")}
+        assert {(r.column_name, r.bronze_type) for r in rows} == {
+            ("id", spark.sql("SELECT 1 AS c UNION ALL SELECT '1'").schema["c"].dataType
+             .simpleString()), ("price", "decimal(10,2)"), ("at", "bigint")}
 
 
 def test_conflicts_from_tasks_match_driver(spark, sf001, scratch_dir, monkeypatch):
