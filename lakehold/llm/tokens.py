@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import cache
 
-_PIECES = re.compile(r"[ \n]?[^ \n]+")
-#: White space that a vocabulary which keeps it may join with its neighbours.
-_UNEVEN = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z|[\x1c-\x1f\x85]")
+from lakehold.llm.words import batches
 
 
 class PieceEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
-    ``remembered`` bounds the pieces held in memory; the memory is emptied when it is full.
+    ``remembered`` bounds the pieces held in memory; the memory is emptied when it is full.  A
+    vocabulary that keeps white space may join it with its neighbours, so it gets texts with other
+    white space than single spaces and line feeds between words as they are.
     """
 
     def __init__(self, path: str, remembered: int = 600_000):
@@ -37,28 +37,43 @@ class PieceEncoder:
         self._known: dict[str, bytes] = {}
         self._remembered = remembered
 
-    def _pieces(self, text: str) -> list[str]:
+    def _keys(self, text: str) -> list[str] | None:
+        """The words of a text as remembered: those after a space as they are, those after a line
+        feed with it, and the first one after a carriage return.  None for a text to be encoded
+        whole."""
+        words = text.replace("\n", " ").split(" ")
         if self._drops_space:
-            return text.replace("\n", " ").split(" ")
-        return [text] if _UNEVEN.search(text) else _PIECES.findall(text)
+            return words
+        if words != text.split():
+            return None
+        if "\n" in text:
+            words = text.replace("\n", " \n").split(" ")
+        words[0] = "\r" + words[0]
+        return words
+
+    def _piece(self, key: str) -> str:
+        if self._drops_space or key[0] == "\n":
+            return key
+        return key[1:] if key[0] == "\r" else " " + key
+
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for coded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", coded.ids).tobytes()
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for a null text."""
-        import numpy as np
-
-        known = self._known
-        out = []
-        for text in texts:
-            pieces = self._pieces(text or "")
-            new = [p for p in set(pieces) if p not in known]
+        texts, known, out = [t or "" for t in texts], self._known, []
+        for part in batches(texts):
+            keys = [self._keys(t) for t in texts[part]]
+            used = set().union(*filter(None, keys))
+            new = list(used.difference(known))
             if len(new) + len(known) > self._remembered:
                 known.clear()
-                new = list(set(pieces))
-            if new:
-                coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                for piece, ids in zip(new, coded, strict=True):
-                    known[piece] = np.array(ids.ids, "<u4").tobytes()
-            out.append(b"".join(map(known.__getitem__, pieces)))
+                new = list(used)
+            known.update(zip(new, self._ids([self._piece(k) for k in new]), strict=True))
+            whole = self._ids([t for t, k in zip(texts[part], keys, strict=True) if k is None])
+            out += [next(whole) if k is None else b"".join(map(known.__getitem__, k))
+                    for k in keys]
         return out
 
 
