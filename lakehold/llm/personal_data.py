@@ -4,7 +4,9 @@ Patterns with checks find email addresses, IP addresses, card numbers and phone
 else that looks a little like one is a doubtful mention.  All mentions of a document form a chain,
 and mentions with the same or similar characters are joined by skip edges whatever lies between
 them.  Loopy message passing lets what is certain in one place settle what is doubtful in another,
-such as a phone number that is repeated without its country code.
+such as a phone number that is repeated without its country code.  Where the patterns find nothing,
+doubtful mentions are judged by their looks and by each other.  The patterns find every valid card
+number and IP address, so any other number is one only if it resembles a valid one of its document.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from lakehold.llm.storage import drawn
 from lakehold.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
+_CHECKED = ("ip", "card")
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -140,23 +143,28 @@ def _settle(model: MentionModel, looks: np.ndarray, sure: np.ndarray, skips: lis
 def all_spans(text: str, model: MentionModel) -> tuple[list, list]:
     """The patterns' spans, and those together with what the model adds, by kind and start."""
     base = pattern_spans(text)
-    free = doubtful_spans(text, base) if base else []
+    free = doubtful_spans(text, base)
     if not free:
         return base, base
     mentions = sorted([(start, end, KINDS.index(kind) + 1) for kind, start, end in base]
                       + [(*span, -1) for span in free])
-    last, skips = {}, []
-    for i, (start, end, _) in enumerate(mentions):
-        for key in _keys(text[start:end]):
+    last, skips, valid = {}, [], set()
+    keys = [_keys(text[start:end]) for start, end, _ in mentions]
+    for i, (_, _, label) in enumerate(mentions):
+        for key in keys[i]:
             if key in last:
                 skips.append((last[key], i))
             last[key] = i
+            valid.add((label, key))
     looks = np.stack([_features(text[start:end]) for start, end, _ in mentions])
     sure = np.array([label for _, _, label in mentions])
     chance = _settle(model, looks, sure, skips)
-    added = [(KINDS[int(p.argmax()) - 1], start, end)
-             for (start, end, label), p in zip(mentions, chance, strict=True)
-             if label < 0 and p.argmax() > 0 and p.max() > 0.5]
+    added = []
+    for (start, end, label), own, p in zip(mentions, keys, chance, strict=True):
+        best = int(p.argmax())
+        if label < 0 and best > 0 and p[best] > 0.5 and (
+                KINDS[best - 1] not in _CHECKED or any((best, key) in valid for key in own)):
+            added.append((KINDS[best - 1], start, end))
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -282,6 +282,21 @@ def test_personal_data(spark, docs, no_docs):
     assert personal_data.found_spans(docs, personal_data.train(no_docs)).count() == docs.count()
 
 
+def test_personal_data_without_a_certain_mention(spark):
+    """Numbers here are made up."""
+    rows = [(i, f"Call +1 (974) 555-{3000 + i} about 1234{5678 + i}") for i in range(60)]
+    model = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    alone = spark.createDataFrame([
+        (1, "Call (974) 555-3436 by day, (974) 555-3436 at night."),
+        (2, "Order 4111 1111 1111 1112 of release 10.20.30.256")], "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.found_spans(alone, model).collect()}
+    assert not found[1].base and not found[2].base
+    assert [(s.kind, s.start) for s in found[1].spans] == [("phone", 5), ("phone", 28)]
+    assert "card" not in {s.kind for s in found[2].spans}
+    hidden = {r.doc_id: r.text for r in personal_data.masked(alone, model).collect()}
+    assert hidden[1] == "Call <phone> by day, <phone> at night."
+
+
 def test_token_totals(spark, docs, no_docs, tokenizer_dir, scratch_dir):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     totals = token_counts.TokenTotals(spark, f"{scratch_dir}/totals")
