@@ -1,11 +1,11 @@
-"""Near-duplicate documents by weighted MinHash signatures made from hashed darts.
-
-A document is a weighted set of five-word shingles; a shingle that occurs c times weighs
-1 + floor(log2(c)).  Every unit of a shingle's weight owns an endless row of darts with random
-arrival times, the same in every document.  Each dart falls on one of the signature's
-coordinates, and a coordinate keeps its earliest dart.  Two documents agree on a coordinate with
-a probability equal to their weighted Jaccard similarity.  Time is taken in steps until all
-coordinates are filled, so a long document throws about as many darts as a short one.
+"""Near-duplicate documents by MinHash signatures made from hashed darts.
+
+A document is the set of its distinct five-word shingles, however often it repeats them.  Every
+shingle owns an endless row of darts with random arrival times, the same in every document.  Each
+dart falls on one of the signature's coordinates, and a coordinate keeps its earliest dart.  Two
+documents agree on a coordinate with a probability equal to their Jaccard similarity, the measure
+that candidates are then checked by.  Time is taken in steps until all coordinates are filled, so a
+long document throws about as many darts as a short one.
 """
 
 from __future__ import annotations
@@ -42,20 +42,10 @@ def _dart_counts(mean: float) -> np.ndarray:
     return np.cumsum(np.exp(logs))
 
 
-def _elements(text: np.ndarray) -> np.ndarray:
-    """One element for each unit of weight of a text's shingles."""
-    distinct, counts = np.unique(text, return_counts=True)
-    parts, unit = [distinct], 1
-    while counts.max(initial=0) >= 2**unit:
-        parts.append(distinct[counts >= 2**unit] + _UNIT * np.array([unit], np.uint64))
-        unit += 1
-    return np.concatenate(parts)
-
-
 def signatures(texts: Sequence[np.ndarray], size: int) -> np.ndarray:
     """One row of ``size`` values for each text's shingle hashes; zeros for a text without any."""
     found = np.zeros((len(texts), size), np.uint64)
-    sets = [_elements(t) for t in texts]
+    sets = [np.unique(t) for t in texts]
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     element = np.concatenate([*sets, np.zeros(0, np.uint64)])
     flat, open_ = found.reshape(-1), np.ones(found.size, bool)

@@ -123,6 +123,16 @@ def test_near_duplicates(docs, no_docs, texts):
     assert dart_minhash.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_that_repeat_themselves_are_near_duplicates(spark):
+    """A text and the same text several times over have nearly the same distinct shingles."""
+    pages = [" ".join(f"page{i}word{k}" for k in range(200)) for i in range(12)]
+    rows = [(100 * times + i, " ".join([page] * times))
+            for i, page in enumerate(pages) for times in (1, 2, 4, 9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicates(table).collect()}
+    assert found == {doc_id: 100 + doc_id % 100 for doc_id, _ in rows}
+
+
 def test_a_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51)], "a long, b long")
     found = {r.id: r.component for r in dart_minhash.components(edges).collect()}
