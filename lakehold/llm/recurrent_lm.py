@@ -2,7 +2,9 @@
 
 Words are counted over all training documents.  The most frequent ones are the model's own; all
 others form one more class, in which a word's share is that of its smoothed count.  The output
-layer first gives the class of the next word and then the word within its class.
+layer first gives the class of the next word and then the word within its class.  Classes and their
+members both grow with the square root of the vocabulary, up to ``MOST_SIDE`` of each: 65,535 words,
+whose weights take 17 MB, and three times that in a task that learns.
 
 Training documents are read once, by truncated backpropagation in every partition, and the
 partitions' weights are averaged.  Texts run side by side in lanes; a lane's state is carried from
@@ -26,8 +28,9 @@ from lakehold.llm.storage import saved
 from lakehold.llm.words import batches, joined_bytes, span_hashes, word_spans
 from lakehold.session import ship_package
 
-HIDDEN, CLASSES, MEMBERS, WINDOW = 16, 16, 16, 16
-OWN = CLASSES * MEMBERS - 1  # the end of a text is a member too
+HIDDEN, WINDOW = 16, 16
+LEAST_SIDE, MOST_SIDE = 16, 256
+_SLICE = 1 << 18
 END = np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -59,6 +62,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def side_of(distinct: int) -> int:
+    """Classes and members of each for a vocabulary of ``distinct`` words."""
+    return int(np.clip(np.ceil(np.sqrt(distinct)), LEAST_SIDE, MOST_SIDE))
+
+
 @dataclass(frozen=True)
 class Counts:
     """Training tokens, distinct words, and the counts of the most frequent words by hash."""
@@ -69,6 +77,11 @@ class Counts:
     n: np.ndarray
     own: np.ndarray
 
+    @property
+    def side(self) -> int:
+        """The number of the model's classes, and of the members of each."""
+        return side_of(self.distinct)
+
     def rank(self, words: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Each word's place in ``known`` (sorted), or -1."""
         if not len(known):
@@ -87,7 +100,8 @@ def frequent(counts: DataFrame, most: int = 400_000) -> Counts:
     order = np.argsort(words)
     words, n = words[order], n[order]
     inner = np.flatnonzero(words != END)
-    own = words[inner[np.lexsort((words[inner], -n[inner]))][:OWN]]
+    most_own = side_of(total.v)**2 - 1  # the end of a text is a member too
+    own = words[inner[np.lexsort((words[inner], -n[inner]))][:most_own]]
     return Counts(total.n or 0, total.v, words, n, np.append(END, own))
 
 
@@ -98,11 +112,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def initial(counts: Counts) -> dict[str, np.ndarray]:
     """Small random weights, with output biases that give every word its frequency."""
     rng = np.random.default_rng(11)
-    size = CLASSES * MEMBERS
+    side = counts.side
+    size = side * side
     seen = np.full(size, 0.5)
     at = counts.rank(counts.own, counts.words)
     seen[:len(at)] = np.where(at >= 0, counts.n[at] if len(counts.n) else 0, 0) + 0.5
-    classes = np.append(seen.reshape(CLASSES, MEMBERS).sum(1), 0.5 + max(
+    classes = np.append(seen.reshape(side, side).sum(1), 0.5 + max(
         0.0, counts.tokens - seen.sum()))
 
     def draw(*shape: int) -> np.ndarray:
@@ -110,9 +125,9 @@ def initial(counts: Counts) -> dict[str, np.ndarray]:
 
     return {
         "input": draw(size + 2, 3 * HIDDEN), "carry": draw(HIDDEN, 3 * HIDDEN),
-        "class": draw(HIDDEN, CLASSES + 1) * 0.1, "class_bias": np.log(classes / classes.sum())
-        .astype(np.float32), "member": draw(CLASSES, HIDDEN, MEMBERS) * 0.1,
-        "member_bias": np.log(seen.reshape(CLASSES, MEMBERS)).astype(np.float32)}
+        "class": draw(HIDDEN, side + 1) * 0.1, "class_bias": np.log(classes / classes.sum())
+        .astype(np.float32), "member": draw(side, HIDDEN, side) * 0.1,
+        "member_bias": np.log(seen.reshape(side, side)).astype(np.float32)}
 
 
 def lanes_of(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,16 +144,16 @@ def lanes_of(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     return rank[lane], place
 
 
-def _laid_out(ids: np.ndarray, first: np.ndarray, lanes: int) -> tuple:
+def _laid_out(ids: np.ndarray, first: np.ndarray, lanes: int, begin: int) -> tuple:
     """Next words and the words before them by time and lane, and each word's place there.  Free
-    places hold -1; a document's first word follows a mark of its own."""
+    places hold -1; a document's first word follows the mark ``begin``."""
     sizes = np.diff(first)
     lane, place = lanes_of(sizes, lanes)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     when = place[owner] + np.arange(len(ids)) - first[owner]
     steps = -(-(int(when.max()) + 1) // WINDOW) * WINDOW
     follow = np.full((steps, int(lane.max()) + 1), -1)
-    last = np.full(follow.shape, CLASSES * MEMBERS + 1)
+    last = np.full(follow.shape, begin)
     follow[when, lane[owner]] = ids
     later = when != place[owner]
     last[when[later], lane[owner][later]] = ids[np.flatnonzero(later) - 1]
@@ -148,7 +163,7 @@ def _laid_out(ids: np.ndarray, first: np.ndarray, lanes: int) -> tuple:
 def _forward(w: dict, last: np.ndarray, state: np.ndarray) -> tuple:
     """States after each step of a window, with what backpropagation needs."""
     kept, h = [], state
-    begins = last == CLASSES * MEMBERS + 1
+    begins = last == len(w["input"]) - 1
     inputs = w["input"][last]
     for t in range(len(last)):
         n = last.shape[1]
@@ -171,7 +186,8 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 def _outputs(w: dict, states: np.ndarray, follow: np.ndarray, learn: dict | None) -> tuple:
     """Natural log probability of each next word (of its class only, outside the model's own
     words), and with ``learn`` the gradient for the states, adding those for the weights."""
-    kind = follow // MEMBERS
+    classes, members = w["member_bias"].shape
+    kind = follow // members
     chance = _log_softmax(states @ w["class"] + w["class_bias"])
     rows = np.arange(len(follow))
     total, back = chance[rows, kind], None
@@ -182,12 +198,12 @@ def _outputs(w: dict, states: np.ndarray, follow: np.ndarray, learn: dict | None
         learn["class_bias"] += error.sum(0)
         back = error @ w["class"].T
     order = np.argsort(kind, kind="stable")
-    ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
+    ends = np.searchsorted(kind[order], np.arange(classes + 1))
+    for k in range(classes):
         at = order[ends[k]:ends[k + 1]]
         if len(at):
             inner = _log_softmax(states[at] @ w["member"][k] + w["member_bias"][k])
-            member = follow[at] - k * MEMBERS
+            member = follow[at] - k * members
             total[at] += inner[np.arange(len(at)), member]
             if learn is not None:
                 error = -np.exp(inner)
@@ -202,7 +218,7 @@ def _gradient(w: dict, follow: np.ndarray, last: np.ndarray, state: np.ndarray)
     """Gradients of a window's log-likelihood by backpropagation to its start, and the state at
     its end."""
     kept, after, states = _forward(w, last, state)
-    learn = {k: np.zeros_like(v) for k, v in w.items()}
+    learn = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()}
     live = follow >= 0
     back = np.zeros((*follow.shape, HIDDEN), np.float32)
     _, back[live] = _outputs(w, np.stack(states)[live], follow[live], learn)
@@ -218,7 +234,7 @@ def _gradient(w: dict, follow: np.ndarray, last: np.ndarray, state: np.ndarray)
         d_carry = np.concatenate([d_gates, d_new * r], 1)
         learn["carry"] += h.T @ d_carry
         flow = flow * (1 - z) + d_carry @ w["carry"].T
-        flow[last[t] == CLASSES * MEMBERS + 1] = 0
+        flow[last[t] == len(w["input"]) - 1] = 0
     flat = last.ravel()
     order = np.argsort(flat, kind="stable")
     used, begin = np.unique(flat[order], return_index=True)
@@ -226,67 +242,106 @@ def _gradient(w: dict, follow: np.ndarray, last: np.ndarray, state: np.ndarray)
     return learn, after, int(live.sum())
 
 
-def train(docs: DataFrame, counts: Counts, lanes: int = 128, rate: float = 0.01) -> dict:
-    """Weights learned from all ``docs``, each read once.  Partitions learn apart from the same
-    beginning; their weights are averaged by their numbers of tokens, first in Spark."""
+class _Learner:
+    """Adam's steps for the weights that a window touches.
+
+    The members of a class share the size of their steps, so that rare words are not pushed down
+    each time that another one of their class comes."""
+
+    def __init__(self, start: dict):
+        self.w = {k: v.copy() for k, v in start.items()}
+        self._speed = {k: np.zeros(v.shape, v.dtype) for k, v in start.items()}
+        self._spread = {k: np.zeros((*v.shape[:-1], 1) if k.startswith("member") else v.shape,
+                                    v.dtype) for k, v in start.items()}
+        self._step = 0
+
+    def learn(self, gradient: dict, follow: np.ndarray, last: np.ndarray, rate: float) -> None:
+        self._step += 1
+        live = follow[follow >= 0]
+        classes, members = self.w["member_bias"].shape
+        used = np.unique(live // members)
+        used = used[used < classes]
+        touched = {"input": np.unique(last), "member": used, "member_bias": used}
+        for k, g in gradient.items():
+            at = touched.get(k, slice(None))
+            g = g[at] / max(len(live), 1)
+            square = g * g
+            if k in ("member", "member_bias"):
+                square = square.mean(-1, keepdims=True)
+            speed = self._speed[k][at] * 0.9 + 0.1 * g
+            spread = self._spread[k][at] * 0.99 + 0.01 * square
+            self._speed[k][at], self._spread[k][at] = speed, spread
+            self.w[k][at] += speed * (rate / (1 - 0.9**self._step)) / (
+                np.sqrt(spread / (1 - 0.99**self._step)) + 1e-6)
+
+
+def _flat(w: dict) -> np.ndarray:
+    return np.concatenate([v.ravel() for v in w.values()])
+
+
+def train(docs: DataFrame, counts: Counts, lanes: int = 256, rate: float = 0.01) -> dict:
+    """Weights learned from all ``docs``, each read once.  The changes that partitions make are
+    averaged by their numbers of tokens, in Spark."""
     ship_package(docs.sparkSession)
-    start = initial(counts)
+    w = initial(counts)
+    change, at = _average_change(docs.select("text"), counts, w, lanes, rate), 0
+    for k, v in w.items():
+        w[k] = v + change[at:at + v.size].reshape(v.shape)
+        at += v.size
+    return w
+
+
+def _average_change(docs: DataFrame, counts: Counts, start: dict, lanes: int,
+                    rate: float) -> np.ndarray:
+    """What the partitions of ``docs`` change in the weights ``start``, on average."""
 
     def learn(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        w, tokens, step = {k: v.copy() for k, v in start.items()}, 0, 0
-        speed = {k: np.zeros_like(v) for k, v in w.items()}
-        spread = {k: np.zeros_like(v) for k, v in w.items()}
+        learner, tokens = _Learner(start), 0
         for part in parts:
             texts = part["text"].fillna("").tolist()
             for piece in batches(texts, 4 << 20):
                 words, first = text_words(texts[piece])
-                follow, last, _, _ = _laid_out(own_ids(counts, words), first, lanes)
+                follow, last, _, _ = _laid_out(own_ids(counts, words), first, lanes,
+                                               len(start["input"]) - 1)
+                tokens += len(words)
                 state = np.zeros((follow.shape[1], HIDDEN), np.float32)
                 for t in range(0, len(follow), WINDOW):
                     n = int((follow[t] >= 0).sum())
-                    gradient, state, live = _gradient(
-                        w, follow[t:t + WINDOW, :n], last[t:t + WINDOW, :n], state[:n])
-                    tokens, step = tokens + live, step + 1
-                    for k, g in gradient.items():
-                        g /= max(live, 1)
-                        speed[k] += 0.1 * (g - speed[k])
-                        spread[k] += 0.01 * (g * g - spread[k])
-                        w[k] += rate * speed[k] / (1 - 0.9**step) / (
-                            np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-6)
+                    here, before = follow[t:t + WINDOW, :n], last[t:t + WINDOW, :n]
+                    gradient, state, _ = _gradient(learner.w, here, before, state[:n])
+                    learner.learn(gradient, here, before, rate)
         if tokens:
-            flat = np.concatenate([v.ravel() for v in w.values()]).astype(float) * tokens
-            yield pd.DataFrame({"team": [TaskContext.get().partitionId() % 32],
-                                "tokens": [tokens], "weights": [flat.tobytes()]})
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(w) for w in rows["weights"])
-        return pd.DataFrame({"team": [0], "tokens": [rows["tokens"].sum()],
-                             "weights": [total.tobytes()]})
-
-    schema = "team int, tokens long, weights binary"
-    teams = docs.select("text").mapInPandas(learn, schema).groupBy("team") \
-        .applyInPandas(add, schema).toPandas()
-    if teams.empty:
-        return start
-    mean = sum(np.frombuffer(w) for w in teams["weights"]) / teams["tokens"].sum()
-    out, at = {}, 0
-    for k, v in start.items():
-        out[k] = mean[at:at + v.size].reshape(v.shape).astype(np.float32)
-        at += v.size
-    return out
+            change = (_flat(learner.w) - _flat(start)).astype(np.float16)
+            for k in range(0, len(change), _SLICE):
+                yield pd.DataFrame({"slice": [k], "tokens": [tokens],
+                                    "change": [change[k:k + _SLICE].tobytes()]})
+
+    def average(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.float16).astype(np.float32) * n
+                    for c, n in zip(rows["change"], rows["tokens"], strict=True))
+        mean = (total / rows["tokens"].sum()).astype(np.float32)
+        return pd.DataFrame({"slice": rows["slice"][:1], "tokens": [rows["tokens"].sum()],
+                             "change": [mean.tobytes()]})
+
+    schema = "slice long, tokens long, change binary"
+    found = docs.mapInPandas(learn, schema).groupBy("slice").applyInPandas(average, schema) \
+        .toPandas().sort_values("slice")
+    if found.empty:
+        return np.zeros(sum(v.size for v in start.values()), np.float32)
+    return np.concatenate([np.frombuffer(c, np.float32) for c in found["change"]])
 
 
 def own_ids(counts: Counts, words: np.ndarray) -> np.ndarray:
     """The model's numbers of words; all that are not its own share the last one."""
     order = np.argsort(counts.own)
     at = counts.rank(words, counts.own[order])
-    return np.where(at >= 0, order[at], CLASSES * MEMBERS)
+    return np.where(at >= 0, order[at], counts.side**2)
 
 
 def log_likelihoods(w: dict, ids: np.ndarray, first: np.ndarray, lanes: int = 512) -> np.ndarray:
     """log10 probability of each text's words and end, as far as the classes and the model's own
     words go."""
-    follow, last, when, lane = _laid_out(ids, first, lanes)
+    follow, last, when, lane = _laid_out(ids, first, lanes, len(w["input"]) - 1)
     state = np.zeros((follow.shape[1], HIDDEN), np.float32)
     found = np.zeros(follow.shape)
     for t in range(0, len(follow), WINDOW):
@@ -322,7 +377,7 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
                 ids, at = own_ids(counts, words), counts.rank(words, counts.words)
                 n = np.where(at >= 0, counts.n[at] if len(counts.n) else 0, 0)
                 logs = np.where(at >= 0, np.log10(n + 0.5), 0.0)
-                other = ids == CLASSES * MEMBERS
+                other = ids == counts.side**2
                 add = lambda x: np.add.reduceat(x, first[:-1])
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].to_numpy()[piece], "n_tokens": np.diff(first),

@@ -217,6 +217,16 @@ def test_recurrent_model_learns_an_order(spark):
     assert row.score > 0.5 * row.base_score
 
 
+def test_recurrent_model_knows_most_words(spark):
+    """Each of 600 words, all equally frequent, is always followed by the same other one."""
+    rows = [(i, " ".join(f"w{(i * 7 + k) % 600}" for k in range(600))) for i in range(50)]
+    counts = recurrent_lm.frequent(recurrent_lm.word_counts(
+        spark.createDataFrame(rows, "doc_id long, text string")))
+    assert len(counts.own) == 601
+    words, _ = recurrent_lm.text_words([rows[0][1]])
+    assert len(set(recurrent_lm.own_ids(counts, words).tolist())) == 601
+
+
 def test_recurrent_gradient():
     rng = np.random.default_rng(5)
     counts = recurrent_lm.Counts(100, 3, np.array([1, 5, 9], np.uint64), np.array([20, 50, 30]),
