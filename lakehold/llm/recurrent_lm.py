@@ -6,8 +6,9 @@ layer first gives the class of the next word and then the word within its class.
 members both grow with the square root of the vocabulary, up to ``MOST_SIDE`` of each: 65,535 words,
 whose weights take 17 MB, and three times that in a task that learns.
 
-Training documents are read once, by truncated backpropagation in every partition, and the
-partitions' weights are averaged.  Texts run side by side in lanes; a lane's state is carried from
+Training documents are read once, by truncated backpropagation, in ``ROUNDS`` parts.  Each part is
+dealt out by its number of tokens, whatever files it comes from; its partitions start from the same
+weights, and their average is where the next part starts.  Texts run side by side in lanes; a lane's state is carried from
 one window to the next until its document ends, so a text is scored from its first word to its
 end, however long it is.  Words are told apart by 64-bit hashes of their bytes.
 """
@@ -30,6 +31,7 @@ from lakehold.session import ship_package
 
 HIDDEN, WINDOW = 16, 16
 LEAST_SIDE, MOST_SIDE = 16, 256
+ROUNDS, PARTITION_TOKENS, MOST_PARTITIONS = 6, 600_000, 64
 _SLICE = 1 << 18
 END = np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -284,10 +286,15 @@ def train(docs: DataFrame, counts: Counts, lanes: int = 256, rate: float = 0.01)
     averaged by their numbers of tokens, in Spark."""
     ship_package(docs.sparkSession)
     w = initial(counts)
-    change, at = _average_change(docs.select("text"), counts, w, lanes, rate), 0
-    for k, v in w.items():
-        w[k] = v + change[at:at + v.size].reshape(v.shape)
-        at += v.size
+    partitions = int(np.clip(round(counts.tokens / ROUNDS / PARTITION_TOKENS), 1, MOST_PARTITIONS))
+    for turn in range(ROUNDS):
+        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
+        change = _average_change(part.repartition(partitions), counts, w, lanes,
+                                 rate * (1 - turn / ROUNDS))
+        at = 0
+        for k, v in w.items():
+            w[k] = v + change[at:at + v.size].reshape(v.shape)
+            at += v.size
     return w
 
 

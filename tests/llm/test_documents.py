@@ -227,6 +227,15 @@ def test_recurrent_model_knows_most_words(spark):
     assert len(set(recurrent_lm.own_ids(counts, words).tolist())) == 601
 
 
+def test_recurrent_scores_hardly_depend_on_partitions(spark):
+    rows = [(i, " ".join(["a b"] * 50 + ["c"] * 50)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = table.where("doc_id < 5")
+    few, many = (recurrent_lm.scored(held_out, table.where("doc_id >= 5").repartition(n)).first()
+                 for n in (1, 60))
+    assert many.score == pytest.approx(few.score, rel=0.1) and many.score > 0.5 * many.base_score
+
+
 def test_recurrent_gradient():
     rng = np.random.default_rng(5)
     counts = recurrent_lm.Counts(100, 3, np.array([1, 5, 9], np.uint64), np.array([20, 50, 30]),
