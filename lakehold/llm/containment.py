@@ -26,12 +26,13 @@ _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, np.uint64) * np.u
 
 
 def _size_class(shingles: int) -> int:
-    """Classes grow by the root of two; class j holds items of up to ``_class_size(j)``."""
-    return max(0, int(np.ceil(2 * np.log2(max(shingles, 1) / 8) - 1e-9)))
+    """Classes grow by the root of two from a single shingle on; class j holds items of up to
+    ``_class_size(j)``."""
+    return int(np.ceil(2 * np.log2(max(shingles, 1)) - 1e-9))
 
 
 def _class_size(j: int) -> int:
-    return int(np.ceil(8 * 2 ** (j / 2)))
+    return int(np.ceil(2 ** (j / 2) - 1e-9))
 
 
 def _keys(lowest: np.ndarray, j: int) -> np.ndarray:
