@@ -21,7 +21,7 @@ from lakehold.llm import (
     token_counts,
     url_rules,
 )
-from lakehold.llm.storage import table
+from lakehold.llm.storage import saved, table
 from lakehold.llm.tokens import tokenizer_file
 from lakehold.session import new_run_dir
 
@@ -107,10 +107,21 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a first batch that
-    inserts all documents."""
-    counts = token_counts.counted(table(spark, folder, "documents"),
-                                  tokenizer_file("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
+    """Documents and tokens by source, language and tokenizer version, kept over several batches.
+
+    A fifth of the documents comes in late, another is deleted and comes back, and a third one is
+    first entered with rough counts and then revised; the deletion is sent twice.  The
+    totals are those of all documents."""
+    counts = saved(token_counts.counted(
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), "byte_bpe_50k"), "token-counts")
+    late, back, revised = (counts.where(_fold() == k) for k in range(3))
+    rough = revised.withColumn("tokens", F.col("tokens") * 4)
     totals = token_counts.TokenTotals(spark, new_run_dir(spark, "token-totals"))
-    totals.commit("first", token_counts.inserts(counts))
+    totals.commit("first", token_counts.inserts(counts.where(_fold() > 2).unionByName(back)
+                                                .unionByName(rough)))
+    totals.commit("late", token_counts.inserts(late))
+    for _ in range(2):
+        totals.commit("deleted", token_counts.deletes(back))
+    totals.commit("revised", token_counts.revisions(rough, revised))
+    totals.commit("back", token_counts.inserts(back))
     return totals.totals()
