@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.llm import (
+    alignment,
+    binary_pieces,
     containment,
     dart_minhash,
     host_rules,
@@ -18,6 +20,7 @@ from lakehold.llm import (
     personal_data,
     range_coder,
     recurrent_lm,
+    spelling,
     token_counts,
     url_rules,
 )
@@ -125,3 +128,21 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     totals.commit("revised", token_counts.revisions(rough, revised))
     totals.commit("back", token_counts.inserts(back))
     return totals.totals()
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of each frequent word of the documents, some of which get typing errors."""
+    words = spelling.vocabulary(table(spark, folder, "documents"), typo_rate=199)
+    return spelling.variants(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary match those of a word-piece one in each document."""
+    return alignment.aligned(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                             tokenizer_file("piece_bpe_32k.model"))
+
+
+def binary_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of power-of-two lengths up to 2048 that never cross documents."""
+    return binary_pieces.decompose(table(spark, folder, "documents"),
+                                   tokenizer_file("word_bpe_49k.json"))

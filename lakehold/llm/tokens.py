@@ -9,32 +9,55 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import pairwise
+
+import numpy as np
 
 from lakehold.llm.words import batches
 
 
+#: Letters whose lower case and bytes are the same to every library, then marks that never join them.
+_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,;:!?)|-]*)")
+_JOINED = 1000
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
-    ``remembered`` bounds the pieces held in memory; the memory is emptied when it is full.  A
-    vocabulary that keeps white space may join it with its neighbours, so it gets texts with other
-    white space than single spaces and line feeds between words as they are.
+    ``remembered`` bounds the pieces held in memory.  When half of them are new, those not used
+    since the last time are forgotten.  A vocabulary that keeps white space may join it with its
+    neighbours, so it gets texts with other white space than single spaces and line feeds between
+    words as they are.
+
+    Most new pieces are a word with or without marks after it.  Such words are encoded many at a
+    time by a copy of the tokenizer that splits at spaces only; tokens tell where a word ends (or
+    begins, if the vocabulary keeps white space).
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer, self._words = Tokenizer.from_file(path), Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             described = json.load(f)
-        self._drops_space = "end_of_word_suffix" in described["model"] and bool(
-            described["model"]["end_of_word_suffix"]
-        )
+        suffix = described["model"].get("end_of_word_suffix")
+        self._drops_space = bool(suffix)
+        self._words.normalizer = normalizers.Sequence([])
+        self._words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit() if suffix
+            else pre_tokenizers.Split(" ", "merged_with_next"),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = described["model"]["vocab"]
+        self._edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._edge[[i for t, i in vocabulary.items()
+                    if (t.endswith(suffix) if suffix else t.startswith("\u0120"))]] = True
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
         self._remembered = remembered
 
     def _keys(self, text: str) -> list[str] | None:
@@ -60,20 +83,62 @@ class PieceEncoder:
         for coded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", coded.ids).tobytes()
 
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of plain letters, each after a space."""
+        joined = [" " + " ".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)]
+        for coded in self._words.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(coded.ids, "<u4")
+            edges = np.flatnonzero(self._edge[ids]) * 4
+            bounds = [0, *(edges + 4).tolist()] if self._drops_space \
+                else [*edges.tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            yield from (data[a:b] for a, b in pairwise(bounds))
+
+    def _learn(self, keys: set[str]) -> dict[str, bytes]:
+        """Ids of pieces that are not known yet; they are known from now on."""
+        before = self._before
+        found = {k: before[k] for k in keys if k in before}
+        parts, tails, single = {}, {}, []
+        for key in keys.difference(found):
+            if plain := _PLAIN.fullmatch(key):
+                word, marks = plain.groups()
+                parts[key] = word.lower() if self._drops_space else word, marks
+                if marks:
+                    tails[marks] = b""
+            else:
+                single.append(key)
+        words = list({word for word, _ in parts.values()}.difference(self._known, found))
+        tails = dict(zip(tails, self._ids(list(tails)), strict=True))
+        tails[""] = b""
+        found.update(zip(words, self._word_ids(words), strict=True))
+        found.update(zip(single, self._ids([self._piece(k) for k in single]), strict=True))
+        for key, (word, marks) in parts.items():
+            ids = found.get(word)
+            found[key] = (self._known[word] if ids is None else ids) + tails[marks]
+        self._known.update(found)
+        if len(self._known) > self._remembered // 2:
+            self._before, self._known = self._known, {}
+        return found
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for a null text."""
-        texts, known, out = [t or "" for t in texts], self._known, []
+        texts, out = [t or "" for t in texts], []
         for part in batches(texts):
-            keys = [self._keys(t) for t in texts[part]]
-            used = set().union(*filter(None, keys))
-            new = list(used.difference(known))
-            if len(new) + len(known) > self._remembered:
-                known.clear()
-                new = list(used)
-            known.update(zip(new, self._ids([self._piece(k) for k in new]), strict=True))
+            get, keys, new = self._known.get, [self._keys(t) for t in texts[part]], set()
+            found = [None if k is None else list(map(get, k)) for k in keys]
+            for k, ids in zip(keys, found, strict=True):
+                if ids is not None and None in ids:
+                    new.update(w for w, i in zip(k, ids, strict=True) if i is None)
+            learnt = self._learn(new) if new else {}
             whole = self._ids([t for t, k in zip(texts[part], keys, strict=True) if k is None])
-            out += [next(whole) if k is None else b"".join(map(known.__getitem__, k))
-                    for k in keys]
+            for k, ids in zip(keys, found, strict=True):
+                if ids is None:
+                    out.append(next(whole))
+                elif None in ids:
+                    out.append(b"".join([learnt[w] if i is None else i
+                                         for w, i in zip(k, ids, strict=True)]))
+                else:
+                    out.append(b"".join(ids))
         return out
 
 
