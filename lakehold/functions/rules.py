@@ -35,6 +35,11 @@ def positive(code: str, column: str) -> Rule:
     return Rule(code, lambda: F.col(column) <= F.lit(0))
 
 
+def not_negative(code: str, column: str) -> Rule:
+    """Violated by values below zero; nulls and NaN pass."""
+    return Rule(code, lambda: F.col(column) < F.lit(0))
+
+
 def not_null(code: str, column: str) -> Rule:
     """Violated by a missing value."""
     return Rule(code, lambda: F.col(column).isNull())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.functions.periods import derive_partitions
-from lakehold.functions.rules import max_duration, not_null, ordered, positive
+from lakehold.functions.rules import max_duration, not_negative, not_null, ordered, positive
 from lakehold.functions.schemas import flat_schema
 from lakehold.operators.conform import ColumnSpec, conform_columns
 from lakehold.operators.quality import check, passing
@@ -54,6 +54,10 @@ def trip_rules(amount: str = "total_amount", passengers: str = "passenger_count"
 
 TRIP_RULES = trip_rules()
 
+# The same, but a trip may have carried nobody (a parcel, say).
+EMPTY_TRIP_RULES = tuple(not_negative(r.code, "passenger_count") if r.code == "invalid_passenger_count"
+                         else r for r in TRIP_RULES)
+
 PARTITION_COLUMNS = ("pickup_year", "pickup_month")
 
 # The raw table as the five monthly trip deliveries widen to.

@@ -18,7 +18,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,9 +216,7 @@ def scan_files(spark: SparkSession, files: Sequence[LandingFile],
         names = [normalize_name(c) for c in df.columns]
         cols = [F.col(f"`{src}`").alias(dst) for src, dst in zip(df.columns, names)]
         if source_column:
-            cols.append(
-                F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "").alias(source_column)
-            )
+            cols.append(_delivery_name().alias(source_column))
         return df.select(*cols)
 
     groups = _group_by_schema(files)
@@ -231,6 +229,25 @@ def scan_files(spark: SparkSession, files: Sequence[LandingFile],
     return combined.select(*first)
 
 
+def _delivery_name() -> Column:
+    """The name, without ``.parquet``, of the file or of the folder of files that a row is read from."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"([^/]+?)(?:\.parquet/[^/]*|\.parquet|)$", 1)
+
+
+def typed_rows(spark: SparkSession, files: Sequence[LandingFile], schema: T.StructType,
+               source_column: str | None = None) -> DataFrame:
+    """:func:`scan_files` with the columns and types of ``schema``, whatever widths the files have.
+
+    Raises :class:`LandingSchemaError` when their normalised columns are not those of ``schema``."""
+    rows = scan_files(spark, files, source_column)
+    found = [c for c in rows.columns if c != source_column]
+    if sorted(found) != sorted(schema.names):
+        raise LandingSchemaError(f"columns {found} of {files[0].path} do not match {schema.names}")
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+                       *([source_column] if source_column else []))
+
+
 def read_landing(spark: SparkSession, zone: str, name_glob: str = "*.parquet",
                  source_column: str | None = None) -> DataFrame:
     """List ``zone`` and read all its matching files as one raw table (see :func:`scan_files`)."""

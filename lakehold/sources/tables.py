@@ -4,7 +4,8 @@ A table lives under a root folder.  Every write goes to a new version folder bel
 catalog name is repointed only after the write has committed, so a failed run never leaves a
 half-written table behind its name and readers of the previous version keep working.  This is
 not a transaction across several tables; :class:`TableVersion` objects let a job write all its
-tables first and repoint them together at the end.  Old versions are kept; retention is left to
+tables first and repoint them together at the end, and :mod:`lakehold.sources.lake` keeps tables
+that must change together.  Old versions are kept; retention is left to
 the operator of the lake.
 
 Row counts are taken with :class:`pyspark.sql.Observation` during the write itself, so reporting
@@ -17,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +42,7 @@ class TableVersion:
 
 def version_path(root: str) -> str:
     """A new, unique version folder below a table root."""
-    return f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
+    return f"{root.rstrip('/')}/version={uuid.uuid4().hex[:16]}"
 
 
 def write_table(df: DataFrame, name: str, root: str, partition_by: Sequence[str] = (),
@@ -81,22 +83,48 @@ def _stored_schema(schema: T.StructType, partition_by: Sequence[str]) -> T.Struc
     return T.StructType(data + parts)
 
 
+def point_name(spark: SparkSession, name: str, query: str) -> None:
+    """Make catalog name ``name`` show the rows of ``query``.
+
+    The name switches in one step: readers find what it showed before or what it shows now.  Only a
+    plain table that had the name is dropped first (its files are kept if it was external)."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
 def register_table(spark: SparkSession, version: TableVersion) -> None:
-    """Point catalog name ``version.name`` at ``version``'s files, replacing any previous entry.
+    """Make catalog name ``version.name`` show ``version``'s rows.
 
-    The table is external, so dropping the old entry keeps its files.  Partitioned tables have
-    their partitions recovered from the folder layout.
+    The files are an external table with a name of their own, with its partitions recovered from
+    the folder layout; ``version.name`` is a view that moves on to it in one step.  Entries of earlier
+    versions are then dropped, their files kept.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in version.schema.fields)
     location = version.path.replace("'", "\\'")
     parts = ""
     if version.partition_by:
         parts = " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in version.partition_by) + ")"
-    spark.sql(f"DROP TABLE IF EXISTS {version.name}")
-    spark.sql(f"CREATE TABLE {version.name} ({cols}) USING {version.fmt}{parts} "
+    entries = f"{version.name}_version_"
+    entry = entries + version.path.rsplit("=", 1)[-1]
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {entry} ({cols}) USING {version.fmt}{parts} "
               f"LOCATION '{location}'")
     if version.partition_by:
-        spark.catalog.recoverPartitions(version.name)
+        spark.catalog.recoverPartitions(entry)
+    point_name(spark, version.name, f"SELECT * FROM {entry}")
+    for old in spark.catalog.listTables(pattern=f"{entries}*"):
+        if old.name != entry.lower():
+            spark.sql(f"DROP TABLE IF EXISTS {old.name}")
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows stored below ``path``; none before anything has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakehold.sources.tables import read_stored
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -33,16 +34,6 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
         write_batch(df, path, batch_id)
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows a stream has stored below ``path``; empty before its first micro-batch."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by these sinks, without the batch column."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])

@@ -10,16 +10,10 @@ that table with Spark's own Parquet source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.functions.schemas import flat_schema
-from lakehold.sources.landing import (
-    LandingSchemaError,
-    discover_stamped,
-    read_schemas,
-    scan_files,
-)
+from lakehold.sources.landing import discover_stamped, read_schemas, typed_rows
 from lakehold.streaming.sinks import BATCH_COLUMN
 
 # Files older than this (relative to the newest one seen) would be ignored by the file source;
@@ -56,10 +50,7 @@ def landed_rows(files: DataFrame, schema: T.StructType, zone: str,
     paths = sorted(r.path for r in files.collect())
     if not paths:
         return spark.createDataFrame([], schema)
-    rows = scan_files(spark, read_schemas(spark, paths, stamps))
-    if sorted(rows.columns) != sorted(schema.names):
-        raise LandingSchemaError(f"columns {rows.columns} of {paths[0]} do not match {schema.names}")
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return typed_rows(spark, read_schemas(spark, paths, stamps), schema)
 
 
 def stored_row_stream(spark: SparkSession, table: str, schema: T.StructType,
