@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakehold.functions.schemas import flat_schema
 from lakehold.operators.fetch import fetch_files
 from lakehold.operators.landing import landing_manifest
+from lakehold.plans import taxi
+from lakehold.plans.medallion import run_medallion
 from lakehold.sources.landing import list_files
 from lakehold.sources.tables import write_table
 
@@ -27,6 +30,24 @@ def pending_files(spark: SparkSession, manifest: DataFrame, zone: str) -> DataFr
     return manifest.join(present, "file_name", "left_anti")
 
 
+def extract_to_gold(spark: SparkSession, base_url: str, file_pattern: str, year: int, first_month: int,
+                    last_month: int, lake_root: str, **options) -> DataFrame:
+    """The whole path in one job: fetch monthly trip files into the landing zone below ``lake_root``,
+    then build the raw, clean and quarantine tables and the gold views from what has landed.
+
+    Files that have landed before are not fetched again, and the first stage that fails ends the
+    job.  ``options`` go to :func:`run_extract`.  Returns ``output`` and ``rows`` for the landing zone
+    (its files), the three tables and the two analyses."""
+    zone = f"{lake_root.rstrip('/')}/landing"
+    run_extract(spark, base_url, file_pattern, year, first_month, last_month, zone, lake_root, **options)
+    run = run_medallion(spark, zone, lake_root)
+    rows = [("landing", len(run.bronze.files)), ("bronze", run.bronze.table.rows),
+            ("silver", run.silver.silver.rows), ("quarantine", run.silver.quarantine.rows),
+            ("monthly_avg_amount", spark.table(taxi.MONTHLY_VIEW).count()),
+            ("hourly_avg_passengers", spark.table(taxi.HOURLY_VIEW).count())]
+    return spark.createDataFrame(rows, flat_schema("output string, rows bigint"))
+
+
 def run_extract(spark: SparkSession, base_url: str, file_pattern: str, year: int,
                 first_month: int, last_month: int, zone: str, work_root: str,
                 retries: int = 3, delay: float = 5.0, timeout: float = 60.0,

@@ -38,18 +38,21 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.read_bronze_stream_table(spark, _stored_trips(spark, data_dir))
 
 
-def silver_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean table built by checking trips as they arrive."""
+def _checked_trips(spark: SparkSession, data_dir: str) -> str:
+    """Path of the clean and quarantine tables built by checking trips as they arrive."""
     paths = _paths(spark, "silver-stream")
     trips.silver_stream(spark, _stored_trips(spark, data_dir), paths)
-    return trips.read_silver_stream_table(spark, paths.output)
+    return paths.output
+
+
+def silver_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table that the stream of checked trips leaves."""
+    return trips.read_silver_stream_table(spark, _checked_trips(spark, data_dir))
 
 
 def quarantine_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine table built by checking trips as they arrive."""
-    paths = _paths(spark, "quarantine-stream")
-    trips.quarantine_stream(spark, _stored_trips(spark, data_dir), paths)
-    return trips.read_quarantine_stream_table(spark, paths.output)
+    """The quarantine table that the stream of checked trips leaves."""
+    return trips.read_quarantine_stream_table(spark, _checked_trips(spark, data_dir))
 
 
 def stream_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,29 +17,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakehold.functions.periods import instant_as_ntz, ntz_as_instant, ntz_literal
 from lakehold.functions.schemas import flat_schema
-from lakehold.operators.quality import failing, passing
+from lakehold.operators.quality import passing
 from lakehold.plans import taxi
+from lakehold.plans.deliveries import CLEAN, QUARANTINE, trip_lake, write_checked
+from lakehold.sources.lake import PART_COLUMN, part_of
+from lakehold.sources.tables import read_stored
 from lakehold.streaming.sinks import (
     append_batch,
     latest_rows,
     read_batches,
-    read_stored,
     write_batch,
 )
 from lakehold.streaming.sources import landed_rows, landing_file_stream, stored_row_stream
 
-SILVER_SCHEMA = flat_schema(
-    "vendor_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
-    "passenger_count int, total_amount double, pickup_month int, pickup_year int")
-QUARANTINE_SCHEMA = flat_schema(
-    "vendor_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
-    "passenger_count int, total_amount double, dq_failures string, dq_status string")
 MONTHLY_AVG_SCHEMA = flat_schema(
     "pickup_year int, pickup_month int, average_total_amount double")
 WINDOW_COUNT_SCHEMA = flat_schema(
     "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint")
 
 
+# What the record of a lake calls the stream of checked trips.
+TRIP_STREAM = "checked trips"
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where one streaming job keeps its checkpoint and its output."""
@@ -101,30 +101,35 @@ def _conformed(spark: SparkSession, raw: str, max_files_per_trigger: int | None)
 
 def silver_stream(spark: SparkSession, raw: str, paths: StreamPaths, available_now: bool = True,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append the passing trips of the raw table to the clean one, partitioned by pickup year and
-    month (Spark's exactly-once file sink)."""
-    rows = taxi.clean(_conformed(spark, raw, max_files_per_trigger)).select(*taxi.SILVER_COLUMNS)
-    writer = (rows.writeStream.format("parquet").partitionBy(*taxi.PARTITION_COLUMNS)
-              .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
-    return _finish(_start(writer, available_now), available_now)
+    """Append the passing trips of the raw table to the clean table, partitioned by pickup year and
+    month, and the failing ones with their reasons to quarantine.
 
+    ``paths.output`` is a lake (:func:`lakehold.plans.deliveries.trip_lake`): one line of its record
+    takes in both tables' rows of a micro-batch and the batch's number, so a batch that runs again
+    after a stop neither loses nor repeats rows in either."""
+    lake = trip_lake(spark, paths.output)
 
-def quarantine_stream(spark: SparkSession, raw: str, paths: StreamPaths,
-                      available_now: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append the failing trips of the raw table to quarantine, with their reasons."""
-    rows = failing(_conformed(spark, raw, max_files_per_trigger), taxi.TRIP_RULES)
-    writer = (rows.select(*taxi.QUARANTINE_COLUMNS).writeStream.format("parquet")
-              .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = lake.state()
+        if before.progress.get(TRIP_STREAM, -1) >= batch_id:
+            return
+        source = f"{TRIP_STREAM} {batch_id}"
+        parts = write_checked(lake, batch.withColumn(PART_COLUMN, part_of(F.lit(source))), {source: None})
+        lake.commit(before, [], parts, {TRIP_STREAM: batch_id})
+
+    writer = (_conformed(spark, raw, max_files_per_trigger).writeStream.foreachBatch(write)
+              .option("checkpointLocation", paths.checkpoint))
     return _finish(_start(writer, available_now), available_now)
 
 
 def read_silver_stream_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, SILVER_SCHEMA).select(*taxi.SILVER_COLUMNS)
+    """The clean trips that :func:`silver_stream` has stored so far."""
+    return trip_lake(spark, path).read(CLEAN)
 
 
 def read_quarantine_stream_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, QUARANTINE_SCHEMA)
+    """The failing trips that :func:`silver_stream` has stored so far."""
+    return trip_lake(spark, path).read(QUARANTINE)
 
 
 def _passing_conformed(spark: SparkSession, raw: str,

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TRIP_TABLES = [f"tripdata_2023_0{i}" for i in range(1, 6)]
-SOURCE_TABLES = TRIP_TABLES + ["landing_objects", "fetch_attempts"]
+SOURCE_TABLES = TRIP_TABLES + ["landing_objects", "fetch_attempts", "taxi_zones"]
 
 
 def duckdb_over(folder: str, tables=SOURCE_TABLES) -> duckdb.DuckDBPyConnection:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from lakehold.operators import aggregates as agg
 from lakehold.operators import fetch_log
 from lakehold.operators.quality import failing
 from lakehold.plans import taxi
+from lakehold.sources import lake
 from lakehold.streaming import reports as stream_reports
 from lakehold.streaming import fetch_gate, sinks, trips
 from lakehold.streaming.sources import stored_row_stream
@@ -65,24 +67,51 @@ def test_bronze_stream_over_two_runs(spark, sf001, zone, scratch_dir):
     assert_same_rows(got.collect(), taxi.raw_trips(spark, sf001).collect())
 
 
-def test_silver_and_quarantine_streams_match_batch(spark, sf001, zone, scratch_dir):
+def test_checked_stream_matches_batch(spark, sf001, zone, scratch_dir):
     silver = StreamPaths(f"{scratch_dir}/cp-s", f"{scratch_dir}/silver")
-    quarantine = StreamPaths(f"{scratch_dir}/cp-q", f"{scratch_dir}/quarantine")
     assert trips.read_silver_stream_table(spark, silver.output).isEmpty()
     for landed in (FIRST, LATER):
         _land(sf001, zone, landed)
         raw = _store(spark, zone, scratch_dir)
         trips.silver_stream(spark, raw, silver, max_files_per_trigger=2)
-        trips.quarantine_stream(spark, raw, quarantine, max_files_per_trigger=2)
+    _assert_checked(spark, sf001, silver.output)
+    folders = [d for d, _, files in os.walk(f"{silver.output}/clean")
+               if any(f.endswith(".parquet") for f in files)]
+    assert folders and all(re.search(r"/pickup_year=\d+/pickup_month=\d+$", d) for d in folders)
+
+
+def _assert_checked(spark, sf001, output):
     conformed = _batch_conformed(spark, sf001)
-    assert_same_rows(trips.read_silver_stream_table(spark, silver.output).collect(),
+    assert_same_rows(trips.read_silver_stream_table(spark, output).collect(),
                      taxi.clean(conformed).select(*taxi.SILVER_COLUMNS).collect())
-    assert_same_rows(trips.read_quarantine_stream_table(spark, quarantine.output).collect(),
+    assert_same_rows(trips.read_quarantine_stream_table(spark, output).collect(),
                      failing(conformed, taxi.TRIP_RULES).select(*taxi.QUARANTINE_COLUMNS)
                      .collect())
-    folders = [d for d, _, files in os.walk(silver.output) if any(f.endswith(".parquet")
-                                                                  for f in files)]
-    assert all(os.path.relpath(d, silver.output).count("/") == 1 for d in folders)
+
+
+@pytest.mark.parametrize("stop_at", ["quarantine", "after"])
+def test_a_stop_within_a_batch_neither_loses_nor_repeats_rows(spark, sf001, zone, scratch_dir,
+                                                              monkeypatch, stop_at):
+    _land(sf001, zone, FIRST + LATER)
+    raw = _store(spark, zone, scratch_dir)
+    silver = StreamPaths(f"{scratch_dir}/cp-s", f"{scratch_dir}/silver")
+    write, commit = lake.Lake.write, lake.Lake.commit
+
+    def stopping_write(self, name, *args):  # made-up failures for the test
+        if name == stop_at:
+            raise RuntimeError("driver lost")
+        return write(self, name, *args)
+
+    def stopping_commit(self, *args):
+        commit(self, *args)
+        raise RuntimeError("driver lost")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="driver lost"):
+        patch.setattr(lake.Lake, "write", stopping_write)
+        patch.setattr(lake.Lake, "commit", stopping_commit)
+        trips.silver_stream(spark, raw, silver)
+    trips.silver_stream(spark, raw, silver)
+    _assert_checked(spark, sf001, silver.output)
 
 
 def test_repeated_batches_do_not_repeat_rows(spark, scratch_dir):
