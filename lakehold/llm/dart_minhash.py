@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakehold.llm.filters import IdFilter
+from lakehold.llm.memory import release
 from lakehold.llm.storage import saved
 from lakehold.llm.words import batches, mix, shingles, text_shingles, word_hashes
 from lakehold.session import ship_package
@@ -88,6 +89,7 @@ def _signed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             .where(part["text"].iloc[piece].notna(), None)],
                 "bands": [list(k) if len(s) else [] for k, s in zip(keys, sets, strict=True)],
             })
+    release()
 
 
 def _mixed_ids(part: pd.DataFrame) -> np.ndarray:

@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lakehold.llm.memory import text_slices
 from lakehold.llm.storage import drawn
 from lakehold.llm.words import (
     SPACE,
@@ -206,7 +207,7 @@ def good(docs: DataFrame, model: LineModel, threshold: float = 0.3) -> DataFrame
     ship_package(docs.sparkSession)
 
     def keep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in text_slices(parts):
             texts = [t or "" for t in part["text"].to_pylist()]
             kept = [model.score(texts[piece]) >= threshold for piece in batches(texts)]
             yield part.filter(pa.array(np.concatenate([*kept, np.zeros(0, bool)])))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakehold.llm.memory import text_slices
 from lakehold.llm.storage import drawn
 from lakehold.session import ship_package
 
@@ -240,7 +241,7 @@ def masked(docs: DataFrame, model: MentionModel) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def mask(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in text_slices(parts):
             at = part.schema.names.index("text")
             field = part.schema.field(at)
             texts = [_masked(t, model) for t in part.column(at).to_pylist()]

@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from lakehold.llm.memory import release
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -100,6 +102,7 @@ def text_shingles(texts: Sequence[str], size: int = 5) -> Iterator[np.ndarray]:
         values, first = shingles(*word_hashes(texts[part]), size)
         for a, b in zip(first[:-1], first[1:], strict=True):
             yield values[a:b]
+    release()
 
 
 def in_repeated_runs(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
