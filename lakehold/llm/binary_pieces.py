@@ -18,8 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakehold.llm.memory import release
 from lakehold.llm.storage import saved
 from lakehold.llm.tokens import encoder
+from lakehold.llm.words import batches
 from lakehold.session import ship_package
 
 
@@ -36,18 +38,21 @@ def _pieces(tokenizer: str, longest: int, end_id: int):
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, seen = TaskContext.get().partitionId(), Counter()
         for part in parts:
-            rows = []
-            for doc_id, ids in zip(part["doc_id"], encoder(tokenizer).encode(part["text"].fillna("")),
-                                   strict=True):
-                ids, start = ids + end, 0
-                tokens = len(ids) // 4
-                for length in binary_lengths(tokens, longest):
-                    crc = zlib.crc32(ids[4 * start:4 * (start + length)])
-                    rows.append((doc_id, start, length, crc, tokens, task, seen[length]))
-                    seen[length] += 1
-                    start += length
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32",
-                                              "doc_tokens", "task", "nth"])
+            texts, doc_ids = part["text"].fillna("").tolist(), part["doc_id"].to_numpy()
+            for some in batches(texts):
+                rows = []
+                coded = encoder(tokenizer).encode(texts[some])
+                for doc_id, ids in zip(doc_ids[some], coded, strict=True):
+                    ids, start = ids + end, 0
+                    tokens = len(ids) // 4
+                    for length in binary_lengths(tokens, longest):
+                        crc = zlib.crc32(ids[4 * start:4 * (start + length)])
+                        rows.append((doc_id, start, length, crc, tokens, task, seen[length]))
+                        seen[length] += 1
+                        start += length
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32",
+                                                  "doc_tokens", "task", "nth"])
+        release()
 
     return cut
 

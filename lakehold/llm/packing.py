@@ -22,8 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakehold.llm.memory import release
 from lakehold.llm.storage import saved
 from lakehold.llm.tokens import encoder
+from lakehold.llm.words import batches
 from lakehold.session import ship_package
 
 _RANKS = 1 << 44
@@ -61,20 +63,23 @@ def _pieces(path: str, capacity: int, end_id: int):
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, seen = TaskContext.get().partitionId(), Counter()
         for part in parts:
-            rows = []
-            coded = encoder(path).encode(part["text"].fillna(""))
-            for doc_id, ids in zip(part["doc_id"], coded, strict=True):
-                ids += end
-                stops = range((len(ids) // 4 - 1) % capacity + 1, len(ids) // 4 + 1, capacity)
-                begin = 0
-                for piece, stop in enumerate(stops):
-                    length = stop - begin
-                    rows.append((doc_id, piece, begin, length,
-                                 zlib.crc32(ids[4 * begin:4 * stop]), task, seen[length]))
-                    seen[length] += 1
-                    begin = stop
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32",
-                                              "task", "nth"])
+            texts, doc_ids = part["text"].fillna("").tolist(), part["doc_id"].to_numpy()
+            for some in batches(texts):
+                rows = []
+                coded = encoder(path).encode(texts[some])
+                for doc_id, ids in zip(doc_ids[some], coded, strict=True):
+                    ids += end
+                    stops = range((len(ids) // 4 - 1) % capacity + 1, len(ids) // 4 + 1, capacity)
+                    begin = 0
+                    for piece, stop in enumerate(stops):
+                        length = stop - begin
+                        rows.append((doc_id, piece, begin, length,
+                                     zlib.crc32(ids[4 * begin:4 * stop]), task, seen[length]))
+                        seen[length] += 1
+                        begin = stop
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32",
+                                                  "task", "nth"])
+        release()
 
     return cut
 

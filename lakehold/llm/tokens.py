@@ -7,7 +7,6 @@ once gives the same ids as encoding the text, several times faster.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from array import array
@@ -38,21 +37,19 @@ class PieceEncoder:
     begins, if the vocabulary keeps white space).
     """
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer, self._words = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as f:
-            described = json.load(f)
-        suffix = described["model"].get("end_of_word_suffix")
+        suffix = self._tokenizer.model.end_of_word_suffix
         self._drops_space = bool(suffix)
         self._words.normalizer = normalizers.Sequence([])
         self._words.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit() if suffix
             else pre_tokenizers.Split(" ", "merged_with_next"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        vocabulary = described["model"]["vocab"]
+        vocabulary = self._tokenizer.get_vocab()
         self._edge = np.zeros(max(vocabulary.values()) + 1, bool)
         self._edge[[i for t, i in vocabulary.items()
                     if (t.endswith(suffix) if suffix else t.startswith("\u0120"))]] = True
