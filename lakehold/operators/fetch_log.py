@@ -95,3 +95,22 @@ def run_durations(log: DataFrame) -> DataFrame:
     return (per_run.withColumn("wall_seconds", seconds)
             .withColumn("bytes_per_second",
                         F.try_divide(F.col("bytes_fetched"), F.col("wall_seconds"))))
+
+
+def landed_audit(log: DataFrame, objects: DataFrame) -> DataFrame:
+    """What became of every destination that the log says was fetched: ``destination``, ``run_id`` and
+    ``bytes_written`` of its latest fetch, ``size_bytes`` of the object there, and a ``finding``.
+
+    The finding is ``missing`` (no such object), ``empty``, ``unverified`` (the log has no size),
+    ``complete`` or ``wrong_size``.  Of an object that is listed more than once, the newest line counts."""
+    fetches = log.where(outcome() == "fetched").groupBy("destination").agg(
+        F.max(F.struct("started_at", "attempt_id", "run_id", "bytes_written")).alias("latest"))
+    landed = objects.where(~F.col("is_dir")).groupBy(F.col("path").alias("destination")).agg(
+        F.max(F.struct("modified_at", "size_bytes")).alias("object"))
+    written, size = F.col("latest.bytes_written"), F.col("object.size_bytes")
+    finding = (F.when(F.col("object").isNull(), "missing").when(size == 0, "empty")
+               .when(written.isNull(), "unverified").when(size == written, "complete")
+               .otherwise("wrong_size"))
+    return fetches.join(landed, "destination", "left").select(
+        "destination", "latest.run_id", written.alias("bytes_written"), size.alias("size_bytes"),
+        finding.alias("finding"))

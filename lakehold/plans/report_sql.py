@@ -16,7 +16,8 @@ _OBJECTS_BASE = "landing_objects_base"
 _OBJECT_REPORTS = {"discover_landing_files", "landing_pending", "landing_gaps",
                    "orphan_temp_files"}
 _STANDALONE = {"landing_gate", "fetch_file_outcomes", "fetch_error_stats", "fetch_run_durations",
-               "bronze_ingest", "revenue_breakdown_by_month"}
+               "bronze_ingest", "revenue_breakdown_by_month", "landed_file_audit",
+               "repeated_trips_by_month"}
 
 
 _PACKAGES = ("lakehold.plans", "lakehold.streaming")

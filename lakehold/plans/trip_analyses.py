@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.operators.intervals import open_by_hour
-from lakehold.operators.profile import profile_columns
+from lakehold.operators.intervals import open_by_hour, stock_needed
+from lakehold.operators.profile import number_drift, profile_columns
 from lakehold.plans import taxi
+from lakehold.sources.landing import list_files
 
 #: What a trip's total is made of.
 CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
@@ -77,3 +78,37 @@ def revenue_breakdown_by_month(spark: SparkSession, zone: str) -> DataFrame:
         F.struct(F.lit(c).alias("charge"), F.sum(c).cast("decimal(20,2)").alias("amount"),
                  F.count_if(F.col(c) != 0).alias("trips")) for c in (*CHARGES, "unexplained")
     ]).alias("charges")).select("pickup_year", "pickup_month", F.inline("charges"))
+
+
+def taxis_needed_by_zone(spark: SparkSession, zone: str) -> DataFrame:
+    """How many taxis must stand in each zone at midnight so that every passenger of the day finds one."""
+    ends = taxi.passing_raw(taxi.raw_trips(spark, zone)).select(F.inline(F.array(*[
+        F.struct(F.col(place).alias("place"), F.col(f"tpep_{end}_datetime").alias("at"),
+                 F.lit(int(end == "pickup")).alias("taken"), F.lit(int(end == "dropoff")).alias("brought"))
+        for place, end in (("pulocationid", "pickup"), ("dolocationid", "dropoff"))])))
+    return stock_needed(ends).select(
+        F.col("place").alias("zone"), "day", F.col("taken").alias("pickups"),
+        F.col("brought").alias("dropoffs"), F.col("needed").alias("taxis_needed"),
+        (F.col("needed") + F.col("brought") - F.col("taken")).alias("taxis_left"))
+
+
+def repeated_trips_by_month(spark: SparkSession, zone: str) -> DataFrame:
+    """How far trips that were delivered more than once inflate each month's count, revenue and mean.
+
+    Rows that are equal in all columns are one trip.  The trips are compared as a whole, so no checksum
+    can take two for one."""
+    raw = taxi.raw_trips(spark, zone)
+    trips = taxi.passing_raw(raw).groupBy(*raw.columns).agg(F.count("*").alias("times"))
+    amount, times = F.col("total_amount"), F.col("times")
+    return trips.groupBy(*[part("tpep_pickup_datetime").alias(name) for part, name in _MONTH]).agg(
+        F.sum("times").alias("rows"), F.count("*").alias("trips"),
+        F.coalesce(F.sum(F.when(times > 1, amount * (times - 1))), F.lit(0.0)).alias("repeated_amount"),
+        F.try_divide(F.sum(amount * times), F.sum(F.when(amount.isNotNull(), times)))
+        .alias("average_as_delivered"), F.avg(amount).alias("average_once"))
+
+
+def delivery_drift_by_column(spark: SparkSession, zone: str) -> DataFrame:
+    """Which number columns of each monthly file are distributed differently from the month before."""
+    files = list_files(spark, zone, taxi.TRIP_FILE_GLOB).select(
+        F.regexp_extract("path", r"([^/]+)\.parquet$", 1).alias("table_name"))
+    return number_drift(taxi.raw_trips(spark, zone, "table_name"), files, "table_name")
