@@ -14,8 +14,9 @@ operator.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from lakehold.sources.tables import point_name, read_stored, write_table
 PART_COLUMN = "part"
 _RECORD_SCHEMA = ("number long, parts array<struct<table: string, source: string, path: string, "
                   "rows: long, stamp: string>>, progress map<string, long>")
+_MERGED = "merged "  # begins the sources of merged parts
 
 
 @dataclass(frozen=True)
@@ -142,15 +144,17 @@ class Lake:
         return (self.spark.read.schema(full).option("basePath", f"{self.root}/{name}")
                 .parquet(*paths).select(*columns))
 
-    def write(self, name: str, rows: DataFrame, stamps: Mapping[str, str | None]) -> list[Part]:
+    def write(self, name: str, rows: DataFrame, stamps: Mapping[str, str | None],
+              rebalance: bool = True) -> list[Part]:
         """Write rows of a table as new parts, one for each source in ``stamps``.
 
         The column ``part`` of ``rows`` tells each row's source (:func:`part_of`).  The new parts
-        belong to no state until they are committed."""
+        belong to no state until they are committed.  Without ``rebalance``, each task writes the rows
+        it has."""
         table = self.tables[name]
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields]
         version = write_table(rows.select(*cols, PART_COLUMN), name, f"{self.root}/{name}",
-                              (PART_COLUMN, *table.partition_by), rebalance=True,
+                              (PART_COLUMN, *table.partition_by), rebalance=rebalance,
                               sort_within=table.sort_within)
         counts = {r.part: r["count"] for r in
                   version.read(self.spark).groupBy(PART_COLUMN).count().collect()}
@@ -161,6 +165,60 @@ class Lake:
         return [Part(name, source, f"{path}/{PART_COLUMN}={folder}", counts.get(folder, 0),
                      stamps[source]) for folder, source in folders.items()]
 
+    def files(self, name: str, state: State | None = None, parts: Sequence[Part] | None = None
+              ) -> DataFrame:
+        """The files that a reader of a table opens: the partition columns, ``path``, ``bytes`` and ``rows``."""
+        keys = self.tables[name].partition_by
+        found = self.read(name, state, parts)
+        if not any(p.rows for p in ((state or self.state()).of(name) if parts is None else parts)):
+            return found.select(*keys, F.lit("").alias("path"), F.lit(0).cast("long").alias("bytes"),
+                                F.lit(0).cast("long").alias("rows"))
+        return found.select(*keys, F.col("_metadata.file_path").alias("path"),
+                            F.col("_metadata.file_size").alias("bytes")).groupBy(
+            *keys, "path", "bytes").agg(F.count("*").alias("rows"))
+
+    def compact(self, name: str, final: Callable[[str], bool], file_bytes: int = 128 << 20) -> State:
+        """Merge the small files of a table, partition by partition, without changing its rows.
+
+        Takes the parts of the sources that ``final`` accepts: those that will not be delivered again, as
+        merged rows no longer tell their source.  Of each partition that these parts touch, the rows
+        end in one file, or in one for every ``file_bytes`` begun; other partitions stay as they are.  If every
+        partition is in few enough files, nothing is written.
+
+        Readers see the old files or the new ones.  A job that stops on the way has changed nothing."""
+        before, keys = self.state(), self.tables[name].partition_by
+        loose = [p for p in before.of(name) if p.rows and final(p.source)]
+        merged = {p.source: p for p in before.of(name) if p.source.startswith(_MERGED)}
+        if not loose:
+            return before
+        source = F.concat(F.lit(_MERGED), F.to_json(F.struct(F.lit(name).alias("table"), *keys)))
+
+        def sizes(parts: Sequence[Part]) -> DataFrame:
+            return self.files(name, parts=parts).groupBy(*keys).agg(
+                F.count("*").alias("now"), F.ceil(F.sum("bytes") / file_bytes).alias("files")
+            ).withColumn("source", source)
+
+        touched = {r.source for r in sizes(loose).collect()}
+        parts = [*loose, *(p for s, p in merged.items() if s in touched)]
+        plan = sizes(parts).collect()
+        if all(r.now <= r.files for r in plan):
+            return before
+        wanted = self.spark.createDataFrame(
+            [(*(r[k] for k in keys), r.source, r.files) for r in plan],
+            T.StructType([*(self.tables[name].schema[k] for k in keys), T.StructField("source", T.StringType()),
+                          T.StructField("files", T.LongType())]))
+        rows = self.read(name, parts=parts)
+        same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(wanted[k]) for k in keys], F.lit(True))
+        # A task may get several shares of a partition and puts them into one file.
+        spread = rows.join(F.broadcast(wanted), same).select(
+            *[rows[c] for c in rows.columns], part_of(F.col("source")).alias(PART_COLUMN),
+            F.floor(F.rand(0) * F.col("files")).alias("share")).repartition(PART_COLUMN, "share")
+        new = self.write(name, spread, {r.source: None for r in plan}, rebalance=False)
+        if sum(p.rows for p in new) != sum(p.rows for p in parts):
+            raise RuntimeError(f"merged files of {name} do not hold the rows of the old ones")
+        empty = [p for p in before.of(name) if not p.rows and final(p.source)]
+        return self.commit(before, [*parts, *empty], new)
+
     # -- catalog ---------------------------------------------------------------------------
 
     def publish(self, state: State | None = None) -> None:

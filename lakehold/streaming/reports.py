@@ -9,8 +9,10 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakehold.plans import taxi
+from lakehold.plans.deliveries import CLEAN, trip_lake
 from lakehold.session import new_run_dir
 from lakehold.streaming import trips
 from lakehold.streaming import fetch_gate
@@ -38,10 +40,10 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.read_bronze_stream_table(spark, _stored_trips(spark, data_dir))
 
 
-def _checked_trips(spark: SparkSession, data_dir: str) -> str:
+def _checked_trips(spark: SparkSession, data_dir: str, max_files: int | None = None) -> str:
     """Path of the clean and quarantine tables built by checking trips as they arrive."""
     paths = _paths(spark, "silver-stream")
-    trips.silver_stream(spark, _stored_trips(spark, data_dir), paths)
+    trips.silver_stream(spark, _stored_trips(spark, data_dir), paths, max_files_per_trigger=max_files)
     return paths.output
 
 
@@ -55,6 +57,19 @@ def quarantine_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.read_quarantine_stream_table(spark, _checked_trips(spark, data_dir))
 
 
+def clean_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files of each month of the streamed clean table, before and after its small files are
+    merged."""
+    lake = trip_lake(spark, _checked_trips(spark, data_dir, max_files=1))
+    before = lake.state()
+    after = trips.compact_clean(lake)
+    old, new = (lake.files(CLEAN, state).groupBy("pickup_year", "pickup_month").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias(name))
+        for state, name in ((before, "files_before"), (after, "files_after")))
+    return new.join(old.drop("rows"), ["pickup_year", "pickup_month"]).select(
+        "pickup_year", "pickup_month", "rows", "files_before", "files_after")
+
+
 def stream_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean amount per passing trip, kept up to date while trips arrive."""
     paths = _paths(spark, "monthly-avg-stream")

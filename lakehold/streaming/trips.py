@@ -20,7 +20,7 @@ from lakehold.functions.schemas import flat_schema
 from lakehold.operators.quality import passing
 from lakehold.plans import taxi
 from lakehold.plans.deliveries import CLEAN, QUARANTINE, trip_lake, write_checked
-from lakehold.sources.lake import PART_COLUMN, part_of
+from lakehold.sources.lake import PART_COLUMN, Lake, State, part_of
 from lakehold.sources.tables import read_stored
 from lakehold.streaming.sinks import (
     append_batch,
@@ -122,6 +122,13 @@ def silver_stream(spark: SparkSession, raw: str, paths: StreamPaths, available_n
     return _finish(_start(writer, available_now), available_now)
 
 
+def compact_clean(lake: Lake) -> State:
+    """Merge the files that the stream of checked trips has left in the clean table.
+
+    The stream may go on afterwards; it must not run meanwhile, as one job at a time changes a lake."""
+    return lake.compact(CLEAN, lambda source: source.startswith(TRIP_STREAM))
+
+
 def read_silver_stream_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean trips that :func:`silver_stream` has stored so far."""
     return trip_lake(spark, path).read(CLEAN)

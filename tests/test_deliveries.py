@@ -11,6 +11,8 @@ import pytest
 from lakehold.plans import deliveries, taxi
 from lakehold.sources import lake as lakes
 from lakehold.sources import landing
+from lakehold.streaming import reports as stream_reports
+from lakehold.streaming import trips
 from tests.helpers import TRIP_TABLES, assert_same_rows
 
 
@@ -134,3 +136,52 @@ def test_a_lake_without_rows(spark, lake, sf001, scratch_dir):
     assert deliveries.load_files(lake, [empty]).rows("raw") == 0
     deliveries.publish(lake)
     assert spark.table(taxi.SILVER_TABLE).columns == deliveries.CLEAN_SCHEMA.names
+
+
+def _months(lake, state=None):
+    found = lake.files("clean", state).collect()
+    return {(r.pickup_year, r.pickup_month): sum((r.pickup_year, r.pickup_month) == (q.pickup_year, q.pickup_month)
+                                                 for q in found) for r in found}
+
+
+def test_small_files_of_the_clean_stream_are_merged(spark, sf001, scratch_dir, monkeypatch):
+    raw = trips.StreamPaths(f"{scratch_dir}/raw-progress", f"{scratch_dir}/raw")
+    out = trips.StreamPaths(f"{scratch_dir}/progress", f"{scratch_dir}/lake")
+    lake = deliveries.trip_lake(spark, out.output)
+    assert trips.compact_clean(lake).number == 0  # nothing there yet
+
+    def arrive(pattern):
+        trips.bronze_stream(spark, sf001, raw, max_files_per_trigger=1, name_glob=pattern)
+        trips.silver_stream(spark, raw.output, out, max_files_per_trigger=1)
+
+    arrive("tripdata_*_0[1-4].parquet")
+    before, rows = lake.state(), lake.read("clean").collect()
+    assert max(_months(lake).values()) > 1
+    with monkeypatch.context() as stopped:  # the job stops just before the change is recorded
+        stopped.setattr(lakes.Lake, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            trips.compact_clean(lake)
+    assert lake.state() == before
+    merged = trips.compact_clean(lake)
+    assert set(_months(lake).values()) == {1} and trips.compact_clean(lake) == merged
+    assert_same_rows(lake.read("clean").collect(), rows)
+    assert_same_rows(lake.read("clean", before).collect(), rows)  # for readers of the old state
+    # The stream goes on, also in months that are merged already.
+    arrive("tripdata_*.parquet")
+    more = lake.read("clean").collect()
+    assert len(more) > len(rows)
+    trips.compact_clean(lake)
+    assert set(_months(lake).values()) == {1}
+    assert_same_rows(lake.read("clean").collect(), more)
+    assert lake.state().rows("clean") == len(more)
+    # A table without partitions, and one whose files are large for the limit.
+    failed = lake.read("quarantine").collect()
+    lake.compact("quarantine", lambda _: True, file_bytes=10_000)
+    assert_same_rows(lake.read("quarantine").collect(), failed)
+
+
+def test_report_of_merged_files(spark, sf001):
+    got = stream_reports.clean_table_compaction(spark, sf001).collect()
+    assert {r.files_after for r in got} == {1} and max(r.files_before for r in got) > 1
+    clean = stream_reports.silver_stream_ingest(spark, sf001).groupBy("pickup_year", "pickup_month").count()
+    assert {tuple(r)[:3] for r in got} == {tuple(r) for r in clean.collect()}
