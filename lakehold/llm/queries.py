@@ -113,8 +113,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version, kept over several batches.
 
     A fifth of the documents comes in late, another is deleted and comes back, and a third one is
-    first entered with rough counts and then revised; the deletion is sent twice.  The
-    totals are those of all documents."""
+    first entered with rough counts and then revised; the deletion is sent twice, and batches are
+    merged on the way.  The totals are those of all documents."""
     counts = saved(token_counts.counted(
         table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), "byte_bpe_50k"), "token-counts")
     late, back, revised = (counts.where(_fold() == k) for k in range(3))
@@ -125,6 +125,7 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     totals.commit("late", token_counts.inserts(late))
     for _ in range(2):
         totals.commit("deleted", token_counts.deletes(back))
+    totals.merge()
     totals.commit("revised", token_counts.revisions(rough, revised))
     totals.commit("back", token_counts.inserts(back))
     return totals.totals()
