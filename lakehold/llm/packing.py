@@ -5,15 +5,14 @@ gaps.  Both sides are therefore sorted by size into runs, and there are never mo
 sequence has places, whatever the number of documents.  Each step takes the longest run of
 documents that are not placed, sweeps to its successor among the gaps (the smallest one that is
 large enough), settles which document gets which gap by their ranks, and updates the gaps, until
-nothing is left.  Spark tokenises the documents, ranks them within their lengths and looks up
-each one's place; only the runs' sizes pass through the driver.
+nothing is left.  Spark tokenises the documents, sorts them by length into ranges, ranks them by the
+ranges' offsets and looks up each one's place; only the runs' sizes pass through the driver.
 """
 
 from __future__ import annotations
 
 import bisect
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +28,7 @@ from lakehold.llm.words import batches
 from lakehold.session import ship_package
 
 _RANKS = 1 << 44
+_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
@@ -61,7 +61,6 @@ def _pieces(path: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, seen = TaskContext.get().partitionId(), Counter()
         for part in parts:
             texts, doc_ids = part["text"].fillna("").tolist(), part["doc_id"].to_numpy()
             for some in batches(texts):
@@ -74,16 +73,25 @@ def _pieces(path: str, capacity: int, end_id: int):
                     for piece, stop in enumerate(stops):
                         length = stop - begin
                         rows.append((doc_id, piece, begin, length,
-                                     zlib.crc32(ids[4 * begin:4 * stop]), task, seen[length]))
-                        seen[length] += 1
+                                     zlib.crc32(ids[4 * begin:4 * stop])))
                         begin = stop
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32",
-                                                  "task", "nth"])
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
         release()
 
     return cut
 
 
+def _numbered(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces with their range and their number among the equally long ones in it."""
+    seen: dict[int, int] = {}
+    for part in parts:
+        lengths = part["length"]
+        yield part.assign(range=TaskContext.get().partitionId(),
+                          nth=lengths.groupby(lengths).cumcount() + lengths.map(seen).fillna(0).astype("int64"))
+        for length, n in lengths.value_counts().items():
+            seen[length] = seen.get(length, 0) + n
+
+
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Where each document's tokens go: one row per piece, with ``doc_id``, ``piece`` (from 0),
     ``start`` (the document's ids before it), ``length``, ``ids_crc32``, ``sequence_id`` and
@@ -95,14 +103,14 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0)
     ``doc_id`` (unique) and ``text``; other columns are ignored."""
     ship_package(docs.sparkSession)
     pieces = saved(docs.select("doc_id", "text").mapInPandas(
-        _pieces(tokenizer, capacity, end_id),
-        "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"),
-        "pieces")
-    by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    by_task = saved(by_task.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))),
-                    "ranks")
-    counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+        _pieces(tokenizer, capacity, end_id), _PIECE), "pieces")
+    # Ids divide a frequent length among ranges.  A range holds few lengths, and so their table is small.
+    pieces = saved(pieces.repartitionByRange("length", "doc_id", "piece").mapInPandas(
+        _numbered, f"{_PIECE}, range int, nth long"), "ranked-pieces")
+    ranges = pieces.groupBy("length", "range").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("length").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = saved(ranges.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), "ranges")
+    counts = {r.length: r.n for r in ranges.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = np.array(sorted(fit(counts, capacity)), np.int64).reshape(-1, 4)
     keys = plan[:, 0] * _RANKS + plan[:, 1]
 
@@ -110,10 +118,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0)
         for part in parts:
             rank = part["nth"] + part["before"]
             at = np.searchsorted(keys, part["length"] * _RANKS + rank, side="right") - 1
-            yield part.drop(columns=["nth", "before", "task"]).assign(
+            yield part.drop(columns=["nth", "before"]).assign(
                 sequence_id=plan[at, 2] + rank - plan[at, 1], offset=plan[at, 3])
 
-    return pieces.join(by_task.drop("n"), ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", "before").mapInPandas(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, "
-               "sequence_id long, offset long")
+    return pieces.join(ranges.drop("n"), ["length", "range"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "nth", "before").mapInPandas(
+        place, f"{_PIECE}, sequence_id long, offset long")
