@@ -4,6 +4,8 @@ A short item hardly changes the MinHash of a long document.  Items are therefore
 number of shingles, and for each size class a document is looked at in overlapping windows of
 twice the class's size, so that every passage of an item's length lies in one that it fills by a
 fair part.  Documents without any of the items' MinHash shingles are passed over at once.
+
+Items of fewer words than a shingle are looked up by their own words in a row instead.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from lakehold.llm.words import mix, text_shingles
 from lakehold.session import ship_package
 
 HASHES = 32
+SHINGLE_WORDS = 5
+_FOUND = "doc_id long, item_id long, shared long, containment double"
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) \
     + np.uint64(1)
 
@@ -46,10 +50,11 @@ def _index(items: DataFrame) -> DataFrame:
 
     def sign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = text_shingles(part["text"].fillna("").tolist())
-            for item_id, values in zip(part["item_id"], found, strict=True):
+            texts = part["text"].fillna("").tolist()
+            sizes = [len(words) for words in text_shingles(texts, 1)]
+            for item_id, n, values in zip(part["item_id"], sizes, text_shingles(texts), strict=True):
                 own = np.unique(values)
-                if len(own):
+                if n >= SHINGLE_WORDS:
                     hashed = own[:, None] * _FACTORS
                     at, j = hashed.argmin(0), _size_class(len(own))
                     yield pd.DataFrame({"item_id": item_id, "size_class": j,
@@ -60,6 +65,40 @@ def _index(items: DataFrame) -> DataFrame:
         sign, "item_id long, size_class int, key long, shingle long")
 
 
+def _phrases(items: DataFrame) -> DataFrame:
+    """Items of fewer words than a shingle: their number of words and the hash of all of them."""
+
+    def sign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            texts = part["text"].fillna("").tolist()
+            sizes = [len(words) for words in text_shingles(texts, 1)]
+            rows = [(item_id, n, next(text_shingles([text], n)).view(np.int64)[0])
+                    for item_id, text, n in zip(part["item_id"], texts, sizes, strict=True)
+                    if 0 < n < SHINGLE_WORDS]
+            yield pd.DataFrame(rows, columns=["item_id", "words", "key"])
+
+    return items.select("item_id", "text").mapInPandas(sign, "item_id long, words int, key long")
+
+
+def _with_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Documents that have all words of a short item in a row."""
+    sizes = [r.words for r in phrases.select("words").distinct().collect()]
+    likely = IdFilter.of(phrases.select("key"))
+
+    def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            texts = part["text"].fillna("").tolist()
+            for n in sizes:
+                for doc_id, values in zip(part["doc_id"], text_shingles(texts, n), strict=True):
+                    known = np.unique(values[likely.has(values)]).view(np.int64)
+                    if len(known):
+                        yield pd.DataFrame({"doc_id": doc_id, "words": n, "key": known})
+
+    return docs.mapInPandas(search, "doc_id long, words int, key long").join(
+        phrases, ["words", "key"]).select("doc_id", "item_id", F.lit(1).cast("long").alias("shared"),
+                                          F.lit(1.0).alias("containment")).distinct()
+
+
 def _window_keys(hashed: np.ndarray, known: np.ndarray, j: int) -> np.ndarray:
     """Keys of the windows over a text's shingles whose lowest shingle may be an item's."""
     lowest = np.minimum.reduceat(hashed, np.arange(0, len(hashed), _class_size(j)), axis=0)
@@ -73,8 +112,8 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``shared`` and ``containment``
     (the number and share of the item's distinct five-word shingles that the document has).
 
-    An item of fewer than five words is found only in a text of the same words; null and empty
-    texts hold nothing and are in nothing.  ``docs`` needs ``doc_id`` and ``text``, ``items`` needs
+    An item of fewer than five words counts as one shingle, and a document has it if it has these words in
+    a row; null and empty texts hold nothing and are in nothing.  ``docs`` needs ``doc_id`` and ``text``, ``items`` needs
     ``item_id`` and ``text``; other columns are ignored, and repeated rows count once."""
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -109,7 +148,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "shared", "containment"])
 
     texts = items.select("item_id", F.col("text").alias("item"))
-    return pairs.join(docs, "doc_id").join(texts, "item_id").distinct().mapInPandas(
-        count, "doc_id long, item_id long, shared long, containment double") if classes else \
-        docs.sparkSession.createDataFrame(
-            [], "doc_id long, item_id long, shared long, containment double")
+    found = pairs.join(docs, "doc_id").join(texts, "item_id").distinct().mapInPandas(
+        count, _FOUND) if classes else docs.sparkSession.createDataFrame([], _FOUND)
+    phrases = saved(_phrases(items), "short-items")
+    return found if phrases.isEmpty() else found.unionByName(_with_phrases(docs, phrases))
