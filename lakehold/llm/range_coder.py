@@ -1,10 +1,11 @@
 """Token ids in compact files: adaptive context mixing and a range coder.
 
 Ids are coded in blocks that start afresh and carry a checksum, so each can be read on its own.
-Within a block, three models share the code range of every id: the id that followed the last two
-ids before (order 2), the id that followed the last one (order 1), and how often each id has been
-seen (order 0).  Shares follow how often each model has been right so far in the block, apart for
-predictions that are new and those that came true before.
+Within a block, three models give every id a probability, and the id is coded by their weighted sum:
+the id that followed the last two ids before (order 2), the id that followed the last one (order 1),
+and how often each id has been seen (order 0).  Weights follow how much each model has added to the
+probabilities of the ids so far in the block, apart for predictions that are new and those that
+came true before.
 
 The blocks of a segment are coded side by side, one array operation for all of them.  A segment
 holds whole documents and the list of ids that they use, and is one row of the files, which Spark
@@ -29,7 +30,10 @@ BLOCK = 4096
 SEGMENT = 512 * BLOCK
 _CHUNK = 512
 _SEEN = 48
-_SHARE_BITS = 12
+_FULL = 1 << 10
+_CREDIT = 64
+_APART = 1 << 32
+_CONTEXTS = (1 << 13) + (1 << 12)
 _U = np.uint64
 _LOW32 = _U(0xFFFFFFFF)
 
@@ -60,25 +64,35 @@ def _predicted(ids: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out.reshape(lanes, size), state.reshape(lanes, size)
 
 
-def _shares(wins: np.ndarray) -> np.ndarray:
-    """Parts of the code range for order 2, order 1 and order 0 in each of the nine states."""
-    wins = wins.copy()
-    wins[:, :3, 0] = 0          # order 2 has no prediction
-    wins[:, ::3, 1] = 0         # order 1 has none
-    full = 1 << _SHARE_BITS
-    share = wins * (full - 3) // wins.sum(2, keepdims=True)
+def _shares(credit: np.ndarray) -> np.ndarray:
+    """Weights of order 2, order 1 and order 0 in each of the nine states; they add up to _FULL."""
+    credit = credit.copy()
+    credit[:, :3, 0] = 0          # order 2 has no prediction
+    credit[:, ::3, 1] = 0         # order 1 has none
+    share = credit * (_FULL - 3) // credit.sum(2, keepdims=True)
     share[:, 3:, 0] += 1
     share[:, [1, 2, 4, 5, 7, 8], 1] += 1
-    share[:, :, 2] = full - share[:, :, 0] - share[:, :, 1]
+    share[:, :, 2] = _FULL - share[:, :, 0] - share[:, :, 1]
     return share
 
 
-def _table(seen: np.ndarray, apart: int = 0) -> np.ndarray:
+def _credited(credit: np.ndarray, states: np.ndarray, parts: list[np.ndarray]) -> None:
+    """Credit each model with its part of the probability that the coded ids had.
+
+    ``states`` counts the states of all blocks through; ``parts`` are the models' parts."""
+    whole = parts[0] + parts[1] + parts[2]
+    for model, part in enumerate(parts):
+        # Sums of whole numbers, so that writer and reader agree to the last bit.
+        credit[:, :, model] += np.bincount(states, part * _CREDIT // whole, credit[:, :, 0].size) \
+            .astype(np.int64).reshape(credit.shape[:2])
+
+
+def _table(seen: np.ndarray) -> np.ndarray:
     """Cumulative order-0 weights of all ids, each one higher than it was seen times _SEEN.
 
-    Rows begin at multiples of ``apart``, so that all of them can be searched as one."""
-    table = np.empty((seen.shape[0], seen.shape[1] + 1), np.int64 if apart else np.int32)
-    table[:, 0] = np.arange(len(seen)) * apart
+    Rows begin at multiples of _APART, so that all of them can be searched as one."""
+    table = np.empty((seen.shape[0], seen.shape[1] + 1), np.int64)
+    table[:, 0] = np.arange(len(seen)) * _APART
     for row, counts in zip(table, seen, strict=True):
         np.multiply(counts, _SEEN, out=row[1:], dtype=row.dtype)
         row[1:] += 1
@@ -86,6 +100,14 @@ def _table(seen: np.ndarray, apart: int = 0) -> np.ndarray:
     return table
 
 
+def _chunks(longest: int) -> Iterator[tuple[int, int]]:
+    """Stretches of a block between updates of its models: short ones first, to learn early."""
+    begin, size = 0, _CHUNK >> 4
+    while begin < longest:
+        yield begin, min(begin + size, longest)
+        begin, size = begin + size, min(max(begin, size), _CHUNK)
+
+
 class _Writer:
     """Range coders side by side: 64-bit states that put out 32 bits at a time."""
 
@@ -164,32 +186,25 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     last[:, 1:], before[:, 2:] = x[:, :-1], x[:, :-2]
     one, two = _slots(before, last)
     (first, sure1), (second, sure2) = _predicted(x, one), _predicted(x, two)
-    state = sure2 * 3 + sure1
-    winner = np.where(second == x, 0, np.where(first == x, 1, 2))
-    seen, wins = np.zeros((lanes, vocabulary), np.uint16), np.ones((lanes, 9, 3), np.int64)
+    state = np.arange(lanes)[:, None] * 9 + sure2 * 3 + sure1
+    seen, credit = np.zeros((lanes, vocabulary), np.uint16), np.full((lanes, 9, 3), _CREDIT)
     writer, lane = _Writer(lanes, longest), np.arange(lanes)[:, None]
-    for begin in range(0, longest, _CHUNK):
-        here = slice(begin, min(begin + _CHUNK, longest))
-        table, shares = _table(seen), _shares(wins)
-        share = shares[lane, state[:, here]]
-        won = winner[:, here]
-        width = np.take_along_axis(share, won[:, :, None], 2)[:, :, 0].astype(_U)
-        start = np.where(won == 0, 0, share[:, :, 0] + np.where(won == 2, share[:, :, 1], 0)) \
-            .astype(_U)
-        low = table[lane, x[:, here]]
-        high = table[lane, x[:, here] + 1]
-        other = won == 2
-        low, size = np.where(other, low, 0).astype(_U), np.where(other, high - low, 1).astype(_U)
-        total = np.where(other, table[:, -1:], 1).astype(_U)
-        start, width, low, size, total = (np.ascontiguousarray(v.T)
-                                          for v in (start, width, low, size, total))
-        for t in range(here.stop - begin):
+    for begin, end in _chunks(longest):
+        table, shares = _table(seen), _shares(credit).reshape(-1, 3)
+        now, two_, one_, states = (v[:, begin:end] for v in (x, second, first, state))
+        share2, share1, share0 = np.moveaxis(shares[states], 2, 0)
+        all_, below = table[:, -1:] - lane * _APART, table[lane, now]
+        parts = [all_ * share2 * (two_ == now), all_ * share1 * (one_ == now),
+                 share0 * (table[lane, now + 1] - below)]
+        below -= lane * _APART
+        low = share0 * below + all_ * (share2 * (two_ < now) + share1 * (one_ < now))
+        low, width = (np.ascontiguousarray(v.T).astype(_U) for v in (low, sum(parts)))
+        total = (all_[:, 0] * _FULL).astype(_U)
+        for t in range(end - begin):
             n = lanes if begin + t < sizes[-1] else lanes - 1
-            writer.put(start[t, :n], width[t, :n], _U(1 << _SHARE_BITS))
-            writer.put(low[t, :n], size[t, :n], total[t, :n])
-        flat = (lane * vocabulary + x[:, here]).ravel()
-        np.add.at(seen.reshape(-1), flat, 1)
-        np.add.at(wins.reshape(-1), ((lane * 9 + state[:, here]) * 3 + won).ravel(), 1)
+            writer.put(low[t, :n], width[t, :n], total[:n])
+        np.add.at(seen.reshape(-1), (lane * vocabulary + now).ravel(), 1)
+        _credited(credit, states.ravel(), [part.ravel() for part in parts])
     return writer.finish()
 
 
@@ -200,44 +215,57 @@ def decode_blocks(blocks: list[bytes], n_ids: int, vocabulary: int) -> np.ndarra
     sizes = _sizes(n_ids)
     lanes, longest = len(sizes), int(sizes[0])
     x = np.zeros((longest, lanes), np.int64)
-    seen, wins = np.zeros((lanes, vocabulary), np.uint16), np.ones((lanes, 9, 3), np.int64)
-    next1, next2 = np.full((lanes, 1 << 12), -1), np.full((lanes, 1 << 13), -1)
-    sure1, sure2 = np.zeros(next1.shape, np.int64), np.zeros(next2.shape, np.int64)
+    seen, credit = np.zeros((lanes, vocabulary), np.uint16), np.full((lanes, 9, 3), _CREDIT)
+    # What followed each order-2 and order-1 context of each block, and how sure that is.
+    follows, sure = np.full(lanes * _CONTEXTS, -1), np.zeros(lanes * _CONTEXTS, np.int64)
     reader, lane = _Reader(blocks), np.arange(lanes)
-    far = lane << 32
+    far = lane * _APART
     last = before = np.zeros(lanes, np.int64)
-    for begin in range(0, longest, _CHUNK):
-        end = min(begin + _CHUNK, longest)
-        table, shares = _table(seen, 1 << 32), _shares(wins)
-        flat, row, total = table.reshape(-1), lane * table.shape[1], table[:, -1] - far
-        state, won = np.zeros((end - begin, lanes), np.int64), np.full((end - begin, lanes), 2)
+    for begin, end in _chunks(longest):
+        table, shares = _table(seen), _shares(credit).reshape(-1, 3)
+        row, all_, table = lane * table.shape[1], table[:, -1] - far, table.reshape(-1)
+        total = (all_ * _FULL).astype(_U)
+        states = np.zeros((end - begin, lanes), np.int64)
+        parts = np.ones((3, end - begin, lanes), np.int64)
         for t in range(begin, end):
             n = lanes if t < sizes[-1] else lanes - 1
-            here = lane[:n]
             one, two = _slots(before[:n], last[:n])
-            now = sure2[here, two] * 3 + sure1[here, one]
-            share = shares[here, now]
-            middle = share[:, 0] + share[:, 1]
-            at = reader.peek(n, _U(1 << _SHARE_BITS))
-            which = (at >= share[:, 0]).astype(np.int64) + (at >= middle)
-            start = np.where(which == 0, 0, np.where(which == 1, share[:, 0], middle))
-            reader.take(start.astype(_U), share[here, which].astype(_U))
-            other = which == 2
-            at = reader.peek(n, np.where(other, total[:n], 1).astype(_U))
-            place = np.searchsorted(flat, at + far[:n], side="right") - 1
-            low, start = place - row[:n], flat[place]
-            width, start = flat[place + 1] - start, start - far[:n]
-            reader.take(np.where(other, start, 0).astype(_U), np.where(other, width, 1).astype(_U))
-            found = np.where(other, low, np.where(which == 0, next2[here, two], next1[here, one]))
-            for follows, sure, slot in ((next1, sure1, one), (next2, sure2, two)):
-                old = follows[here, slot]
-                sure[here, slot] = 1 + ((old == found) & (old >= 0))
-                follows[here, slot] = found
-            x[t, :n], state[t - begin, :n], won[t - begin, :n] = found, now, which
+            slots = np.stack([two, one + (1 << 13)]) + lane[:n] * _CONTEXTS
+            old, known = follows[slots], sure[slots]
+            guess = np.maximum(old, 0)
+            state = lane[:n] * 9 + known[0] * 3 + known[1]
+            share = shares[state].T
+            weight, share0 = share[:2] * all_[:n], share[2]
+            at = reader.peek(n, total[:n])
+            # Where the two guesses lie in the code range; one without a share does no harm.
+            place = row[:n] + guess
+            below = table[place]
+            own = share0 * (table[place + 1] - below)
+            start = share0 * (below - far[:n]) + weight[::-1] * (guess[::-1] < guess)
+            same = guess[0] == guess[1]
+            width = own + weight + weight[::-1] * same
+            past = at >= start + width
+            hit = (at >= start) & ~past
+            found = np.where(hit[0], guess[0], guess[1])
+            low, size, rest = (np.where(hit[0], v[0], v[1]) for v in (start, width, own))
+            miss = np.flatnonzero(~(hit[0] | hit[1]))
+            if len(miss):
+                passed = (weight * past).sum(0)[miss]
+                seek = (at[miss] - passed) // share0[miss] + far[miss]
+                some = np.searchsorted(table, seek, side="right") - 1
+                found[miss] = some - row[miss]
+                below = table[some]
+                low[miss] = share0[miss] * (below - far[miss]) + passed
+                size[miss] = rest[miss] = share0[miss] * (table[some + 1] - below)
+            reader.take(low.astype(_U), size.astype(_U))
+            sure[slots] = 1 + ((old == found) & (old >= 0))
+            follows[slots] = found
+            x[t, :n], states[t - begin, :n] = found, state
+            parts[:2, t - begin, :n], parts[2, t - begin, :n] = weight * (guess == found), rest
             before, last = last, np.append(found, np.zeros(lanes - n, np.int64))
         live = lane < np.where(np.arange(begin, end) < sizes[-1], lanes, lanes - 1)[:, None]
         np.add.at(seen.reshape(-1), (lane * vocabulary + x[begin:end])[live], 1)
-        np.add.at(wins.reshape(-1), ((lane * 9 + state) * 3 + won)[live], 1)
+        _credited(credit, states[live], list(parts[:, live]))
     return x.T.ravel()[:n_ids]
 
 
