@@ -5,12 +5,14 @@ else that looks a little like one is a doubtful mention.  All mentions of a docu
 and mentions with the same or similar characters are joined by skip edges whatever lies between
 them.  Loopy message passing lets what is certain in one place settle what is doubtful in another,
 such as a phone number that is repeated without its country code.  Where the patterns find nothing,
-doubtful mentions are judged by their looks and by each other.  The patterns find every valid card
+doubtful mentions are judged by their looks and by each other.  The weights of looks, neighbours
+and skip edges are learned together.  The patterns find every valid card
 number and IP address, so any other number is one only if it resembles a valid one of its document.
 """
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +29,8 @@ from lakehold.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 _CHECKED = ("ip", "card")
+_LABELS = len(KINDS) + 1
+_ALIKE = 6.0
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -113,53 +117,78 @@ class MentionModel:
     skip: float
 
 
-def _settle(model: MentionModel, looks: np.ndarray, sure: np.ndarray, skips: list) -> np.ndarray:
-    """Label probabilities of a document's mentions, by loopy message passing; ``sure`` has the
-    known labels, and -1 where there is none."""
-    n, labels = len(looks), len(KINDS) + 1
-    own = looks @ model.looks
-    own[sure >= 0] = -30.0
-    own[sure >= 0, sure[sure >= 0]] = 0.0
-    same = np.eye(labels) * model.skip
-    pairs = [(i, i + 1, model.chain) for i in range(n - 1)] + [(i, j, same) for i, j in skips]
-    belief = own
-    if pairs:
-        a, b = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
-        source, target = np.concatenate([a, b]), np.concatenate([b, a])
-        weight = np.stack([p[2] for p in pairs] + [p[2].T for p in pairs])
-        back = np.roll(np.arange(2 * len(pairs)), len(pairs))
-        sent = np.zeros((2 * len(pairs), labels))
-        for _ in range(15):
+class MentionField:
+    """Mentions, neighbouring pairs and skip edges of any number of documents, and the messages
+    that run along the edges.
+
+    ``looks`` has a row for each mention; ``chain`` and ``skips`` are pairs of row numbers."""
+
+    def __init__(self, looks: np.ndarray, chain: list, skips: list):
+        self.looks, self.n_chain = looks, len(chain)
+        self.ends = np.array([*chain, *skips], np.int64).reshape(-1, 2).T
+        self.sent = np.zeros((2, self.ends.shape[1], _LABELS))  # to the second, to the first
+
+    def _along(self, rest: np.ndarray, chain: np.ndarray, skip: np.ndarray) -> np.ndarray:
+        return np.concatenate([rest[:self.n_chain] @ chain, rest[self.n_chain:] @ skip])
+
+    def settle(self, model: MentionModel, known: np.ndarray, rounds: int = 15) -> np.ndarray:
+        """Label probabilities by ``rounds`` of loopy message passing; ``known`` has the labels
+        that are certain, and -1 for the others."""
+        own = self.looks @ model.looks
+        own[known >= 0] = -30.0
+        own[known >= 0, known[known >= 0]] = 0.0
+        chain, skip = np.exp(model.chain), np.exp(np.eye(_LABELS) * model.skip)
+        first, second = self.ends
+        for turn in range(rounds + 1 if len(first) else 1):
             belief = own.copy()
-            np.add.at(belief, target, sent)
-            rest = (belief[source] - sent[back])[:, :, None] + weight
-            new = np.logaddexp.reduce(rest, axis=1)
-            new -= np.logaddexp.reduce(new, axis=1, keepdims=True)
-            sent = 0.5 * (sent + new)
-        belief = own.copy()
-        np.add.at(belief, target, sent)
-    return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
+            np.add.at(belief, second, self.sent[0])
+            np.add.at(belief, first, self.sent[1])
+            # What each end of an edge believes without the message from the other end.
+            self.rest = [_normal(belief[first] - self.sent[1]), _normal(belief[second] - self.sent[0])]
+            if turn < rounds:
+                new = np.stack([self._along(self.rest[0], chain, skip),
+                                self._along(self.rest[1], chain.T, skip)])
+                self.sent = 0.5 * (self.sent + np.log(new / new.sum(2, keepdims=True)))
+        return _normal(belief)
+
+    def agreement(self, model: MentionModel) -> tuple[np.ndarray, float]:
+        """After ``settle``: how often labels are expected to follow each other, and how many skip
+        edges to join equal labels."""
+        n, (a, b) = self.n_chain, self.rest
+        pairs = a[:n, :, None] * np.exp(model.chain) * b[:n, None]
+        same, every = (a[n:] * b[n:]).sum(1) * np.exp(model.skip), a[n:].sum(1) * b[n:].sum(1)
+        different = every - same / np.exp(model.skip)
+        return (pairs / pairs.sum((1, 2), keepdims=True)).sum(0), (same / (same + different)).sum()
+
+
+def _normal(odds: np.ndarray) -> np.ndarray:
+    p = np.exp(odds - odds.max(1, keepdims=True))
+    return p / p.sum(1, keepdims=True)
+
+
+def _mentions(text: str, base: list) -> tuple[list[tuple[int, int, int]], list[list[str]], list]:
+    """All mentions in order as (start, end, label), with -1 for doubtful ones, their keys, and the
+    pairs that skip edges join: each mention and the last one before it with the same key."""
+    mentions = sorted([(start, end, KINDS.index(kind) + 1) for kind, start, end in base]
+                      + [(*span, -1) for span in doubtful_spans(text, base)])
+    keys = [_keys(text[start:end]) for start, end, _ in mentions]
+    last, skips = {}, []
+    for i, own in enumerate(keys):
+        skips += [(last[key], i) for key in own if key in last]
+        last |= dict.fromkeys(own, i)
+    return mentions, keys, skips
 
 
 def all_spans(text: str, model: MentionModel) -> tuple[list, list]:
     """The patterns' spans, and those together with what the model adds, by kind and start."""
     base = pattern_spans(text)
-    free = doubtful_spans(text, base)
-    if not free:
+    mentions, keys, skips = _mentions(text, base)
+    if len(mentions) == len(base):
         return base, base
-    mentions = sorted([(start, end, KINDS.index(kind) + 1) for kind, start, end in base]
-                      + [(*span, -1) for span in free])
-    last, skips, valid = {}, [], set()
-    keys = [_keys(text[start:end]) for start, end, _ in mentions]
-    for i, (_, _, label) in enumerate(mentions):
-        for key in keys[i]:
-            if key in last:
-                skips.append((last[key], i))
-            last[key] = i
-            valid.add((label, key))
-    looks = np.stack([_features(text[start:end]) for start, end, _ in mentions])
-    sure = np.array([label for _, _, label in mentions])
-    chance = _settle(model, looks, sure, skips)
+    valid = {(label, key) for (_, _, label), own in zip(mentions, keys, strict=True) for key in own}
+    field = MentionField(np.stack([_features(text[start:end]) for start, end, _ in mentions]),
+                         [(i, i + 1) for i in range(len(mentions) - 1)], skips)
+    chance = field.settle(model, np.array([label for _, _, label in mentions]))
     added = []
     for (start, end, label), own, p in zip(mentions, keys, chance, strict=True):
         best = int(p.argmax())
@@ -169,39 +198,73 @@ def all_spans(text: str, model: MentionModel) -> tuple[list, list]:
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def train(docs: DataFrame, most: int = 4000, passes: int = 300) -> MentionModel:
+def _examples(text: str) -> list[tuple[int, list[float], list[int]]]:
+    """Label, looks and earlier partners of each mention of a text.
+
+    Doubtful mentions are examples of nothing, unless they resemble one that the patterns found:
+    their label is then unknown (-1)."""
+    mentions, keys, skips = _mentions(text, pattern_spans(text))
+    found = {key for (_, _, label), own in zip(mentions, keys, strict=True) if label > 0 for key in own}
+    partners = [[] for _ in mentions]
+    for a, b in skips:
+        partners[b].append(a)
+    return [(label if label > 0 or found.intersection(own) else 0,
+             _features(text[start:end]).tolist(), before)
+            for (start, end, label), own, before in zip(mentions, keys, partners, strict=True)]
+
+
+def fit(labels: np.ndarray, field: MentionField, steps: int = 150) -> MentionModel:
+    """Weights of looks, chain and skip edges, learned together.
+
+    Each step compares what the field expects where the known ``labels`` are given with what it
+    expects without them, and moves all weights towards the former.  Where there are no examples,
+    looks and neighbours say nothing, and repeated mentions are taken to have the same label."""
+    given, free = field, copy.deepcopy(field)
+    sizes = [field.looks.shape[1] * _LABELS, _LABELS**2, 1]
+    start, mean, spread = (np.zeros(sum(sizes)) for _ in range(3))
+    start[-1] = _ALIKE
+    weights = start.copy()
+    unknown = np.full(len(labels), -1)
+
+    def model() -> MentionModel:
+        looks, chain, skip = np.split(weights, np.cumsum(sizes)[:-1])
+        return MentionModel(looks.reshape(-1, _LABELS), chain.reshape(_LABELS, _LABELS), float(skip[0]))
+
+    for step in range(1, steps + 1 if len(labels) else 1):
+        expected, now = [], model()
+        for side, known in ((given, labels), (free, unknown)):
+            chance = side.settle(now, known, rounds=3)  # messages go on from the step before
+            chain, same = side.agreement(now)
+            expected.append(np.concatenate([(side.looks.T @ chance).ravel(), chain.ravel(), [same]]))
+        slope = (expected[0] - expected[1] - 0.1 * (weights - start)) / len(labels)
+        mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
+        weights += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+    return model()
+
+
+def train(docs: DataFrame, most: int = 4000) -> MentionModel:
     """Learn from what the patterns find, in at most ``most`` documents with mentions, drawn by
-    the hash of their ids; doubtful mentions count as examples of nothing."""
+    the hash of their ids.  Repeated rows count as often as they are there."""
     ship_package(docs.sparkSession)
 
     def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = []
-            for doc_id, text in zip(part["doc_id"], part["text"].fillna(""), strict=True):
-                base = pattern_spans(text)
-                found = sorted([(a, b, KINDS.index(k) + 1) for k, a, b in base]
-                               + [(a, b, 0) for a, b in doubtful_spans(text, base)])
-                rows += [(doc_id, i, y, _features(text[a:b]).tolist())
-                         for i, (a, b, y) in enumerate(found)]
-            yield pd.DataFrame(rows, columns=["doc_id", "nth", "label", "looks"])
+            found = [_examples(text) for text in part["text"].fillna("")]
+            yield pd.DataFrame([list(zip(*rows, strict=True)) for rows in found if rows],
+                               columns=["labels", "looks", "partners"])
 
     likely = drawn(docs.select("doc_id", "text").where("text rlike '[0-9@]'"), most)
-    rows = likely.mapInPandas(read, "doc_id long, nth long, label long, looks array<double>") \
-        .toPandas().sort_values(["doc_id", "nth"])
-    labels = len(KINDS) + 1
-    weights, width = np.zeros((len(_features("")), labels)), labels
-    y = rows["label"].to_numpy(np.int64)
-    chain = np.ones((labels, labels))
-    if len(rows):
-        x, truth = np.stack(rows["looks"].to_list()), np.eye(width)[y]
-        for _ in range(passes):
-            odds = x @ weights
-            p = np.exp(odds - np.logaddexp.reduce(odds, axis=1, keepdims=True))
-            weights += 2.0 * (x.T @ (truth - p) / len(x) - 1e-3 * weights)
-        next_to = rows["doc_id"].to_numpy()[1:] == rows["doc_id"].to_numpy()[:-1]
-        np.add.at(chain, (y[:-1][next_to], y[1:][next_to]), 1)
-    usual = chain.sum(1, keepdims=True) * chain.sum(0, keepdims=True) / chain.sum()
-    return MentionModel(weights, np.log((chain + 5) / (usual + 5)), 6.0)
+    rows = likely.mapInPandas(
+        read, "labels array<long>, looks array<array<double>>, partners array<array<long>>").collect()
+    labels, looks, chain, skips = [], [], [], []
+    for row in rows:
+        at = len(labels)
+        chain += [(at + i, at + i + 1) for i in range(len(row.labels) - 1)]
+        skips += [(at + a, at + b) for b, before in enumerate(row.partners) for a in before]
+        labels += row.labels
+        looks += row.looks
+    looks = np.array(looks, float).reshape(-1, len(_features("")))
+    return fit(np.array(labels, np.int64), MentionField(looks, chain, skips))
 
 
 def found_spans(docs: DataFrame, model: MentionModel) -> DataFrame:
