@@ -7,11 +7,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from lakehold.plans import trip_models
+from lakehold.plans import trip_models, trip_reports
 from tests.helpers import TRIP_TABLES, assert_same_rows
 
 REPORTS = [
     trip_models.amount_anomaly_detection,
+    trip_reports.approx_distinct_zone_pairs_by_month,
 ]
 
 
