@@ -13,6 +13,7 @@ from tests.helpers import TRIP_TABLES, assert_same_rows
 REPORTS = [
     trip_models.amount_anomaly_detection,
     trip_reports.approx_distinct_zone_pairs_by_month,
+    trip_reports.approx_amount_percentiles_by_month,
 ]
 
 
