@@ -14,6 +14,7 @@ REPORTS = [
     trip_models.amount_anomaly_detection,
     trip_reports.approx_distinct_zone_pairs_by_month,
     trip_reports.approx_amount_percentiles_by_month,
+    trip_reports.bronze_file_counts,
 ]
 
 
