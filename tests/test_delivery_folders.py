@@ -15,6 +15,7 @@ REPORTS = [
     trip_reports.approx_distinct_zone_pairs_by_month,
     trip_reports.approx_amount_percentiles_by_month,
     trip_reports.bronze_file_counts,
+    trip_reports.bronze_ingest,
 ]
 
 
