@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from lakehold.plans import trip_models, trip_reports
+from lakehold.plans import trip_analyses, trip_models, trip_reports
 from tests.helpers import TRIP_TABLES, assert_same_rows
 
 REPORTS = [
@@ -16,6 +16,7 @@ REPORTS = [
     trip_reports.approx_amount_percentiles_by_month,
     trip_reports.bronze_file_counts,
     trip_reports.bronze_ingest,
+    trip_analyses.borough_monthly_report,
 ]
 
 
