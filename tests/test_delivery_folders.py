@@ -17,6 +17,7 @@ REPORTS = [
     trip_reports.bronze_file_counts,
     trip_reports.bronze_ingest,
     trip_analyses.borough_monthly_report,
+    trip_reports.approx_top_pickup_zones,
 ]
 
 
