@@ -19,6 +19,7 @@ REPORTS = [
     trip_analyses.borough_monthly_report,
     trip_reports.approx_top_pickup_zones,
     trip_reports.approx_duration_median_by_hour,
+    trip_reports.bronze_silver_reconciliation,
 ]
 
 
