@@ -20,6 +20,7 @@ REPORTS = [
     trip_reports.approx_top_pickup_zones,
     trip_reports.approx_duration_median_by_hour,
     trip_reports.bronze_silver_reconciliation,
+    trip_reports.checked_trips,
 ]
 
 
