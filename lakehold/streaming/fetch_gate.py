@@ -22,12 +22,12 @@ GATE_SCHEMA = flat_schema(
 
 def fetch_log_stream(spark: SparkSession, log_dir: str, name_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Attempt-log lines of every new log file in ``log_dir``."""
+    """Attempt-log lines of every new log file in ``log_dir`` and its matching folders."""
     reader = (spark.readStream.schema(FETCH_LOG_SCHEMA).format("parquet")
-              .option("pathGlobFilter", name_glob).option("maxFileAge", MAX_FILE_AGE))
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(log_dir)
+    return reader.load(f"{log_dir.rstrip('/')}/{name_glob}")
 
 
 def fetch_gate_stream(spark: SparkSession, log_dir: str, paths: StreamPaths,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakehold.plans import taxi
 from lakehold.plans.deliveries import CLEAN, trip_lake
 from lakehold.session import new_run_dir
+from lakehold.sources.landing import most_files
 from lakehold.streaming import trips
 from lakehold.streaming import fetch_gate
 from lakehold.streaming.trips import StreamPaths
@@ -28,10 +29,11 @@ def _paths(spark: SparkSession, purpose: str) -> StreamPaths:
 
 
 def _stored_trips(spark: SparkSession, data_dir: str) -> str:
-    """Path of a raw table built by appending each landed trip file as it arrives."""
+    """Path of a raw table built by appending each landed trip delivery as it arrives: a file, or a
+    folder with all its files."""
     paths = _paths(spark, "bronze-stream")
-    trips.bronze_stream(spark, data_dir, paths, max_files_per_trigger=1,
-                        name_glob=taxi.TRIP_FILE_GLOB)
+    trips.bronze_stream(spark, data_dir, paths, name_glob=taxi.TRIP_FILE_GLOB,
+                        max_files_per_trigger=most_files(spark, data_dir, taxi.TRIP_FILE_GLOB))
     return paths.output
 
 
@@ -40,10 +42,12 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.read_bronze_stream_table(spark, _stored_trips(spark, data_dir))
 
 
-def _checked_trips(spark: SparkSession, data_dir: str, max_files: int | None = None) -> str:
-    """Path of the clean and quarantine tables built by checking trips as they arrive."""
-    paths = _paths(spark, "silver-stream")
-    trips.silver_stream(spark, _stored_trips(spark, data_dir), paths, max_files_per_trigger=max_files)
+def _checked_trips(spark: SparkSession, data_dir: str, one_by_one: bool = False) -> str:
+    """Path of the clean and quarantine tables built by checking trips as they arrive: all that are
+    stored at once, or one delivery after another."""
+    paths, raw = _paths(spark, "silver-stream"), _stored_trips(spark, data_dir)
+    most = most_files(spark, raw, "batch_id=*") if one_by_one else None
+    trips.silver_stream(spark, raw, paths, max_files_per_trigger=most)
     return paths.output
 
 
@@ -60,7 +64,7 @@ def quarantine_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and files of each month of the streamed clean table, before and after its small files are
     merged."""
-    lake = trip_lake(spark, _checked_trips(spark, data_dir, max_files=1))
+    lake = trip_lake(spark, _checked_trips(spark, data_dir, one_by_one=True))
     before = lake.state()
     after = trips.compact_clean(lake)
     old, new = (lake.files(CLEAN, state).groupBy("pickup_year", "pickup_month").agg(

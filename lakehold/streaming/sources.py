@@ -26,16 +26,17 @@ _BINARY_FILE_SCHEMA = flat_schema(
 
 def landing_file_stream(spark: SparkSession, zone: str, name_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of ``path`` for every new matching file of ``zone``.
+    """A stream of ``path`` for every new matching file of ``zone``, and every new file in its
+    matching folders.
 
     Files are taken whatever their modification time (a delivery copied with an old timestamp
     is not skipped as too old); the checkpoint remembers which files were taken.
     """
     reader = (spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", name_glob).option("maxFileAge", MAX_FILE_AGE))
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(zone).select("path")
+    return reader.load(f"{zone.rstrip('/')}/{name_glob}").select("path")
 
 
 def landed_rows(files: DataFrame, schema: T.StructType, zone: str,

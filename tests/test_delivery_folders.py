@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakehold.plans import trip_analyses, trip_models, trip_reports
+from lakehold.streaming import reports
 from tests.helpers import TRIP_TABLES, assert_same_rows
 
 REPORTS = [
@@ -42,3 +43,9 @@ def folders(sf001, tmp_path_factory) -> str:
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_report(spark, sf001, folders, report):
     assert_same_rows(report(spark, folders).collect(), report(spark, sf001).collect())
+
+
+def test_clean_table_compaction(spark, sf001, folders):
+    columns = ["pickup_year", "pickup_month", "rows", "files_after"]
+    assert_same_rows(reports.clean_table_compaction(spark, folders).select(columns).collect(),
+                     reports.clean_table_compaction(spark, sf001).select(columns).collect())
