@@ -22,6 +22,7 @@ REPORTS = [
     trip_reports.approx_duration_median_by_hour,
     trip_reports.bronze_silver_reconciliation,
     trip_reports.checked_trips,
+    trip_reports.conformed_trips,
 ]
 
 
