@@ -23,6 +23,7 @@ REPORTS = [
     trip_reports.bronze_silver_reconciliation,
     trip_reports.checked_trips,
     trip_reports.conformed_trips,
+    trip_analyses.delivery_drift_by_column,
 ]
 
 
