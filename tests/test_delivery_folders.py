@@ -24,6 +24,7 @@ REPORTS = [
     trip_reports.checked_trips,
     trip_reports.conformed_trips,
     trip_analyses.delivery_drift_by_column,
+    trip_reports.dq_pass_rate_by_file,
 ]
 
 
