@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from lakehold.plans import extract, trip_analyses, trip_models, trip_reports
+from lakehold.plans import extract, landing_reports, trip_analyses, trip_models, trip_reports
 from lakehold.streaming import reports
 from tests.helpers import TRIP_TABLES, assert_same_rows
 
@@ -60,3 +60,12 @@ def test_extract_to_gold(spark, sf001, folders, scratch_dir):
                                      f"{scratch_dir}/{k}", delay=0).collect()
              for k, source in enumerate((folders, sf001))]
     assert_same_rows(*found)
+
+
+def test_extract_landing(spark, folders):
+    outcomes = landing_reports.extract_landing(spark, folders).collect()
+    assert [r.outcome for r in outcomes] == ["fetched"] * 5
+    for r in outcomes:
+        assert pq.read_table(r.destination.removeprefix("file:")).equals(
+            pq.read_table(f"{folders}/{r.file_name}"))
+        assert r.bytes_written == sum(f.stat().st_size for f in os.scandir(f"{folders}/{r.file_name}"))
