@@ -26,6 +26,7 @@ REPORTS = [
     trip_analyses.delivery_drift_by_column,
     trip_reports.dq_pass_rate_by_file,
     trip_reports.gold_hourly_avg_passengers,
+    trip_reports.gold_monthly_avg_amount,
 ]
 
 
