@@ -27,6 +27,7 @@ REPORTS = [
     trip_reports.dq_pass_rate_by_file,
     trip_reports.gold_hourly_avg_passengers,
     trip_reports.gold_monthly_avg_amount,
+    trip_reports.hourly_avg_passengers_by_month,
 ]
 
 
