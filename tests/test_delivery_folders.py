@@ -29,6 +29,7 @@ REPORTS = [
     trip_reports.gold_monthly_avg_amount,
     trip_reports.hourly_avg_passengers_by_month,
     trip_models.hourly_demand_forecast,
+    trip_reports.medallion_refresh,
 ]
 
 
