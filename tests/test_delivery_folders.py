@@ -30,6 +30,7 @@ REPORTS = [
     trip_reports.hourly_avg_passengers_by_month,
     trip_models.hourly_demand_forecast,
     trip_reports.medallion_refresh,
+    trip_reports.landing_schema_report,
 ]
 
 
