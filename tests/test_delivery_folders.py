@@ -31,6 +31,7 @@ REPORTS = [
     trip_models.hourly_demand_forecast,
     trip_reports.medallion_refresh,
     trip_reports.landing_schema_report,
+    trip_reports.quarantine_count,
 ]
 
 
