@@ -32,6 +32,7 @@ REPORTS = [
     trip_reports.medallion_refresh,
     trip_reports.landing_schema_report,
     trip_reports.quarantine_count,
+    trip_reports.quarantine_reason_combinations,
 ]
 
 
