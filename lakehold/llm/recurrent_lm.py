@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ from lakehold.llm.storage import saved
 from lakehold.llm.words import batches, joined_bytes, span_hashes, word_spans
 from lakehold.session import ship_package
 
-HIDDEN, WINDOW = 16, 16
+HIDDEN, WINDOW, MOST_STRETCH = 16, 16, 64
 LEAST_SIDE, MOST_SIDE = 16, 256
 ROUNDS, PARTITION_TOKENS, MOST_PARTITIONS = 6, 600_000, 64
 _SLICE = 1 << 18
@@ -180,9 +180,26 @@ def _forward(w: dict, last: np.ndarray, state: np.ndarray) -> tuple:
     return kept, h, states
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _windows(follow: np.ndarray) -> Iterator[tuple[slice, int]]:
+    """Times to take at once, and how many lanes still run then.  The fewer they are, the longer is
+    the window, so that all windows have about the same number of words."""
+    t = 0
+    while t < len(follow):
+        live = int((follow[t] >= 0).sum())
+        size = WINDOW * min(max(follow.shape[1] // live, 1), MOST_STRETCH)
+        yield slice(t, t + size), live
+        t += size
+
+
+def _chances(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-softmax of the rows of ``x`` at one place each, and all rows' softmax in ``x`` itself."""
+    rows = np.arange(len(x))
+    x -= x.max(1, keepdims=True)
+    picked = x[rows, at]
+    np.exp(x, out=x)
+    total = x.sum(1, keepdims=True)
+    x /= total
+    return picked - np.log(total[:, 0]), rows
 
 
 def _outputs(w: dict, states: np.ndarray, follow: np.ndarray, learn: dict | None) -> tuple:
@@ -190,29 +207,31 @@ def _outputs(w: dict, states: np.ndarray, follow: np.ndarray, learn: dict | None
     words), and with ``learn`` the gradient for the states, adding those for the weights."""
     classes, members = w["member_bias"].shape
     kind = follow // members
-    chance = _log_softmax(states @ w["class"] + w["class_bias"])
-    rows = np.arange(len(follow))
-    total, back = chance[rows, kind], None
+    chance = states @ w["class"]
+    chance += w["class_bias"]
+    (total, rows), back = _chances(chance, kind), None
     if learn is not None:
-        error = -np.exp(chance)
-        error[rows, kind] += 1
-        learn["class"] += states.T @ error
-        learn["class_bias"] += error.sum(0)
-        back = error @ w["class"].T
+        chance[rows, kind] -= 1
+        learn["class"] -= states.T @ chance
+        learn["class_bias"] -= chance.sum(0)
+        back = chance @ -w["class"].T
     order = np.argsort(kind, kind="stable")
     ends = np.searchsorted(kind[order], np.arange(classes + 1))
-    for k in range(classes):
-        at = order[ends[k]:ends[k + 1]]
-        if len(at):
-            inner = _log_softmax(states[at] @ w["member"][k] + w["member_bias"][k])
-            member = follow[at] - k * members
-            total[at] += inner[np.arange(len(at)), member]
-            if learn is not None:
-                error = -np.exp(inner)
-                error[np.arange(len(at)), member] += 1
-                learn["member"][k] += states[at].T @ error
-                learn["member_bias"][k] += error.sum(0)
-                back[at] += error @ w["member"][k].T
+    states, member = states[order], follow[order] % members
+    inner, pull = np.zeros_like(total), np.zeros_like(states)
+    for k in np.unique(kind[kind < classes]):
+        at = slice(ends[k], ends[k + 1])
+        chance = states[at] @ w["member"][k]
+        chance += w["member_bias"][k]
+        inner[at], rows = _chances(chance, member[at])
+        if learn is not None:
+            chance[rows, member[at]] -= 1
+            learn["member"][k] -= states[at].T @ chance
+            learn["member_bias"][k] -= chance.sum(0)
+            pull[at] = chance @ w["member"][k].T
+    total[order] += inner
+    if learn is not None:
+        back[order] -= pull
     return total, back
 
 
@@ -301,8 +320,12 @@ def train(docs: DataFrame, counts: Counts, lanes: int = 256, rate: float = 0.01)
 def _average_change(docs: DataFrame, counts: Counts, start: dict, lanes: int,
                     rate: float) -> np.ndarray:
     """What the partitions of ``docs`` change in the weights ``start``, on average."""
+    # Tasks need no counts of words, and the weights only until the average is there.
+    counts = replace(counts, words=counts.words[:0], n=counts.n[:0])
+    shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def learn(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start = shared.value
         learner, tokens = _Learner(start), 0
         for part in parts:
             texts = part["text"].fillna("").tolist()
@@ -312,9 +335,8 @@ def _average_change(docs: DataFrame, counts: Counts, start: dict, lanes: int,
                                                len(start["input"]) - 1)
                 tokens += len(words)
                 state = np.zeros((follow.shape[1], HIDDEN), np.float32)
-                for t in range(0, len(follow), WINDOW):
-                    n = int((follow[t] >= 0).sum())
-                    here, before = follow[t:t + WINDOW, :n], last[t:t + WINDOW, :n]
+                for t, n in _windows(follow):
+                    here, before = follow[t, :n], last[t, :n]
                     gradient, state, _ = _gradient(learner.w, here, before, state[:n])
                     learner.learn(gradient, here, before, rate)
         if tokens:
@@ -331,8 +353,11 @@ def _average_change(docs: DataFrame, counts: Counts, start: dict, lanes: int,
                              "change": [mean.tobytes()]})
 
     schema = "slice long, tokens long, change binary"
-    found = docs.mapInPandas(learn, schema).groupBy("slice").applyInPandas(average, schema) \
-        .toPandas().sort_values("slice")
+    try:
+        found = docs.mapInPandas(learn, schema).groupBy("slice").applyInPandas(average, schema) \
+            .toPandas().sort_values("slice")
+    finally:
+        shared.destroy()
     if found.empty:
         return np.zeros(sum(v.size for v in start.values()), np.float32)
     return np.concatenate([np.frombuffer(c, np.float32) for c in found["change"]])
@@ -351,12 +376,11 @@ def log_likelihoods(w: dict, ids: np.ndarray, first: np.ndarray, lanes: int = 51
     follow, last, when, lane = _laid_out(ids, first, lanes, len(w["input"]) - 1)
     state = np.zeros((follow.shape[1], HIDDEN), np.float32)
     found = np.zeros(follow.shape)
-    for t in range(0, len(follow), WINDOW):
-        n = int((follow[t] >= 0).sum())
-        here = follow[t:t + WINDOW, :n]
-        _, state, states = _forward(w, last[t:t + WINDOW, :n], state[:n])
+    for t, n in _windows(follow):
+        here = follow[t, :n]
+        _, state, states = _forward(w, last[t, :n], state[:n])
         live = here >= 0
-        found[t:t + WINDOW, :n][live] = _outputs(w, np.stack(states)[live], here[live], None)[0]
+        found[t, :n][live] = _outputs(w, np.stack(states)[live], here[live], None)[0]
     return np.add.reduceat(found[when, lane], first[:-1]) / np.log(10)
 
 
