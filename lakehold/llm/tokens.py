@@ -91,51 +91,42 @@ class PieceEncoder:
             data = ids.tobytes()
             yield from (data[a:b] for a, b in pairwise(bounds))
 
-    def _learn(self, keys: set[str]) -> dict[str, bytes]:
-        """Ids of pieces that are not known yet; they are known from now on."""
-        before = self._before
-        found = {k: before[k] for k in keys if k in before}
-        parts, tails, single = {}, {}, []
-        for key in keys.difference(found):
-            if plain := _PLAIN.fullmatch(key):
-                word, marks = plain.groups()
-                parts[key] = word.lower() if self._drops_space else word, marks
-                if marks:
-                    tails[marks] = b""
-            else:
+    def _learn(self, keys: set[str]) -> None:
+        """Encode pieces that are not known yet; they are known from now on."""
+        before, known = self._before, self._known
+        known.update({k: before[k] for k in keys if k in before})
+        words, tails, single, derived = set(), {"": b""}, [], []
+        for key in keys.difference(known):
+            plain = _PLAIN.fullmatch(key)
+            if not plain:
                 single.append(key)
-        words = list({word for word, _ in parts.values()}.difference(self._known, found))
-        tails = dict(zip(tails, self._ids(list(tails)), strict=True))
-        tails[""] = b""
-        found.update(zip(words, self._word_ids(words), strict=True))
-        found.update(zip(single, self._ids([self._piece(k) for k in single]), strict=True))
-        for key, (word, marks) in parts.items():
-            ids = found.get(word)
-            found[key] = (self._known[word] if ids is None else ids) + tails[marks]
-        self._known.update(found)
-        if len(self._known) > self._remembered // 2:
-            self._before, self._known = self._known, {}
-        return found
+                continue
+            word, marks = plain.groups()
+            if self._drops_space:
+                word = word.lower()
+            words.add(word)
+            if word != key:
+                derived.append((key, word, marks))
+                tails[marks] = b""
+        words = list(words.difference(known))
+        known.update(zip(words, self._word_ids(words), strict=True))
+        known.update(zip(single, self._ids([self._piece(k) for k in single]), strict=True))
+        marks = [m for m in tails if m]
+        tails.update(zip(marks, self._ids(marks), strict=True))
+        known.update([(key, known[word] + tails[marks]) for key, word, marks in derived])
+        if len(known) > self._remembered // 2:
+            self._before, self._known = known, {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for a null text."""
         texts, out = [t or "" for t in texts], []
         for part in batches(texts):
-            get, keys, new = self._known.get, [self._keys(t) for t in texts[part]], set()
-            found = [None if k is None else list(map(get, k)) for k in keys]
-            for k, ids in zip(keys, found, strict=True):
-                if ids is not None and None in ids:
-                    new.update(w for w, i in zip(k, ids, strict=True) if i is None)
-            learnt = self._learn(new) if new else {}
+            known, keys = self._known, [self._keys(t) for t in texts[part]]
+            if new := set().union(*filter(None, keys)).difference(known):
+                self._learn(new)
             whole = self._ids([t for t, k in zip(texts[part], keys, strict=True) if k is None])
-            for k, ids in zip(keys, found, strict=True):
-                if ids is None:
-                    out.append(next(whole))
-                elif None in ids:
-                    out.append(b"".join([learnt[w] if i is None else i
-                                         for w, i in zip(k, ids, strict=True)]))
-                else:
-                    out.append(b"".join(ids))
+            # Learning may start to forget, but what this part needs is all in ``known``.
+            out += [next(whole) if k is None else b"".join(map(known.__getitem__, k)) for k in keys]
         return out
 
 
