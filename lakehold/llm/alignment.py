@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -84,8 +85,9 @@ class PairAligner:
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._groups: list[str | None] = []  # as text; null where the bytes are not the text's
-        self._sizes: list[tuple[int, int, int, int]] = []  # tokens of A and B, groups, links
-        self._links: list[np.ndarray] = []
+        self._sizes_a: list[int] = []
+        self._sizes_b: list[int] = []
+        self._links: list[bytes] = []  # 64-bit integers
 
     def _pieces(self, text: str) -> list[str]:
         text = " " + text
@@ -97,8 +99,9 @@ class PairAligner:
         parts_a, parts_b = [self._bytes_a[i] for i in ids_a], [self._bytes_b[i] for i in ids_b]
         if not b"".join(parts_a) == b"".join(parts_b) == piece.encode():
             self._groups.append(None)
-            self._sizes.append((0, 0, 0, 0))
-            self._links.append(np.zeros(0, np.int64))
+            self._sizes_a.append(0)
+            self._sizes_b.append(0)
+            self._links.append(b"")
             return
         ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
         if len(ends_a) <= len(ends_b):
@@ -107,14 +110,19 @@ class PairAligner:
             cuts = [(i + 1, j + 1) for j, i in common_ends(ends_b, ends_a)]
         shown, links = [], []
         for (a, b), (end_a, end_b) in pairwise([(0, 0), *cuts]):
+            if end_a - a == 1 == end_b - b:
+                shown.append(f"{ids_a[a]}|{ids_b[b]}")
+                links.append(ids_a[a] * self.ids_b + ids_b[b])
+                continue
             group_a, group_b = ids_a[a:end_a], ids_b[b:end_b]
             shown.append(",".join(map(str, group_a)) + "|" + ",".join(map(str, group_b)))
             links += [x * self.ids_b + y for x in group_a for y in group_b] \
                 if len(group_a) * len(group_b) < 1000 \
                 else np.add.outer(np.array(group_a) * self.ids_b, group_b).ravel().tolist()
         self._groups.append(";".join(shown))
-        self._sizes.append((len(ids_a), len(ids_b), len(cuts), len(links)))
-        self._links.append(np.array(links, np.int64))
+        self._sizes_a.append(len(ids_a))
+        self._sizes_b.append(len(ids_b))
+        self._links.append(array("q", links).tobytes())
 
     def _learn(self, pieces: list[str]) -> None:
         coded_a = self._a.encode_batch_fast(pieces, add_special_tokens=False)
@@ -141,9 +149,11 @@ class PairAligner:
             if not groups or None in groups:
                 yield 0, 0, 0, 0, None, np.zeros(0, np.int64), np.zeros(0, np.int64)
                 continue
-            sizes = [sum(s) for s in zip(*[self._sizes[i] for i in at], strict=True)]
-            yield *sizes, ";".join(groups), *np.unique(
-                np.concatenate([self._links[i] for i in at]), return_counts=True)
+            n_a, n_b = (sum([sizes[i] for i in at]) for sizes in (self._sizes_a, self._sizes_b))
+            groups = ";".join(groups)
+            links = np.frombuffer(b"".join([self._links[i] for i in at]), np.int64)
+            yield n_a, n_b, groups.count("|"), len(links), groups, *np.unique(
+                links, return_counts=True)
 
 
 @cache
