@@ -2,15 +2,17 @@
 
 Words are counted over all training documents.  The most frequent ones are the model's own; all
 others form one more class, in which a word's share is that of its smoothed count.  The output
-layer first gives the class of the next word and then the word within its class.  Classes and their
-members both grow with the square root of the vocabulary, up to ``MOST_SIDE`` of each: 65,535 words,
-whose weights take 17 MB, and three times that in a task that learns.
+layer is a tree of four levels, with words of similar frequency side by side: each node gives the
+probabilities of its branches, so a word takes four small choices instead of one among all words.
+The tree grows with the vocabulary, up to ``MOST_FAN`` branches a node: 65,535 words, whose weights
+take 17 MB, and four times that in a task that learns.
 
 Training documents are read once, by truncated backpropagation, in ``ROUNDS`` parts.  Each part is
 dealt out by its number of tokens, whatever files it comes from; its partitions start from the same
-weights, and their average is where the next part starts.  Texts run side by side in lanes; a lane's state is carried from
-one window to the next until its document ends, so a text is scored from its first word to its
-end, however long it is.  Words are told apart by 64-bit hashes of their bytes.
+weights, and their average is where the next part starts.  Texts run side by side in lanes; a
+lane's state is carried from one window to the next until its document ends, so a text is scored
+from its first word to its end, however long it is.  Words are told apart by 64-bit hashes of their
+bytes.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from lakehold.llm.words import batches, joined_bytes, span_hashes, word_spans
 from lakehold.session import ship_package
 
 HIDDEN, WINDOW, MOST_STRETCH = 16, 16, 64
-LEAST_SIDE, MOST_SIDE = 16, 256
+DEPTH, LEAST_FAN, MOST_FAN = 4, 4, 16
+SHORT_RUN = 8
 ROUNDS, PARTITION_TOKENS, MOST_PARTITIONS = 6, 600_000, 64
 _SLICE = 1 << 18
 END = np.uint64(1)
@@ -64,9 +67,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def side_of(distinct: int) -> int:
-    """Classes and members of each for a vocabulary of ``distinct`` words."""
-    return int(np.clip(np.ceil(np.sqrt(distinct)), LEAST_SIDE, MOST_SIDE))
+def fan_of(distinct: int) -> int:
+    """Branches of each node of the output tree for a vocabulary of ``distinct`` words."""
+    return int(np.clip(np.ceil(distinct**(1 / DEPTH)), LEAST_FAN, MOST_FAN))
 
 
 @dataclass(frozen=True)
@@ -80,9 +83,14 @@ class Counts:
     own: np.ndarray
 
     @property
-    def side(self) -> int:
-        """The number of the model's classes, and of the members of each."""
-        return side_of(self.distinct)
+    def fan(self) -> int:
+        """The number of branches of each node of the output tree."""
+        return fan_of(self.distinct)
+
+    @property
+    def size(self) -> int:
+        """The number of the tree's leaves, one for each of the model's own words."""
+        return self.fan**DEPTH
 
     def rank(self, words: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Each word's place in ``known`` (sorted), or -1."""
@@ -102,34 +110,33 @@ def frequent(counts: DataFrame, most: int = 400_000) -> Counts:
     order = np.argsort(words)
     words, n = words[order], n[order]
     inner = np.flatnonzero(words != END)
-    most_own = side_of(total.v)**2 - 1  # the end of a text is a member too
+    most_own = fan_of(total.v)**DEPTH - 1  # the end of a text is a member too
     own = words[inner[np.lexsort((words[inner], -n[inner]))][:most_own]]
     return Counts(total.n or 0, total.v, words, n, np.append(END, own))
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * x) + 1)
-
-
 def initial(counts: Counts) -> dict[str, np.ndarray]:
-    """Small random weights, with output biases that give every word its frequency."""
+    """Small random weights, with output biases that give every word its frequency.
+
+    ``tree0`` to ``tree3`` hold, for each node of a level, the weights and last the bias of its
+    branches; the root has one more branch for all words that are not the model's own."""
     rng = np.random.default_rng(11)
-    side = counts.side
-    size = side * side
+    fan, size = counts.fan, counts.size
     seen = np.full(size, 0.5)
     at = counts.rank(counts.own, counts.words)
     seen[:len(at)] = np.where(at >= 0, counts.n[at] if len(counts.n) else 0, 0) + 0.5
-    classes = np.append(seen.reshape(side, side).sum(1), 0.5 + max(
-        0.0, counts.tokens - seen.sum()))
 
     def draw(*shape: int) -> np.ndarray:
         return rng.normal(0, 0.1, shape).astype(np.float32)
 
-    return {
-        "input": draw(size + 2, 3 * HIDDEN), "carry": draw(HIDDEN, 3 * HIDDEN),
-        "class": draw(HIDDEN, side + 1) * 0.1, "class_bias": np.log(classes / classes.sum())
-        .astype(np.float32), "member": draw(side, HIDDEN, side) * 0.1,
-        "member_bias": np.log(seen.reshape(side, side)).astype(np.float32)}
+    w = {"input": draw(size + 2, 3 * HIDDEN), "carry": draw(HIDDEN, 3 * HIDDEN)}
+    for level in range(DEPTH):
+        n = seen.reshape(fan**level, fan, -1).sum(2)
+        if not level:
+            n = np.append(n, [[0.5 + max(0.0, counts.tokens - seen.sum())]], 1)
+        w[f"tree{level}"] = draw(len(n), HIDDEN + 1, n.shape[1]) * 0.1
+        w[f"tree{level}"][:, -1] = np.log(n / n.sum(1, keepdims=True))
+    return w
 
 
 def lanes_of(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +161,8 @@ def _laid_out(ids: np.ndarray, first: np.ndarray, lanes: int, begin: int) -> tup
     owner = np.repeat(np.arange(len(sizes)), sizes)
     when = place[owner] + np.arange(len(ids)) - first[owner]
     steps = -(-(int(when.max()) + 1) // WINDOW) * WINDOW
-    follow = np.full((steps, int(lane.max()) + 1), -1)
-    last = np.full(follow.shape, begin)
+    follow = np.full((steps, int(lane.max()) + 1), -1, np.int32)
+    last = np.full(follow.shape, begin, np.int32)
     follow[when, lane[owner]] = ids
     later = when != place[owner]
     last[when[later], lane[owner][later]] = ids[np.flatnonzero(later) - 1]
@@ -163,137 +170,193 @@ def _laid_out(ids: np.ndarray, first: np.ndarray, lanes: int, begin: int) -> tup
 
 
 def _forward(w: dict, last: np.ndarray, state: np.ndarray) -> tuple:
-    """States after each step of a window, with what backpropagation needs."""
-    kept, h = [], state
-    begins = last == len(w["input"]) - 1
-    inputs = w["input"][last]
-    for t in range(len(last)):
-        n = last.shape[1]
-        h = np.where(begins[t][:, None], np.float32(0), h[:n])
-        carried = h @ w["carry"]
-        gates = _sigmoid(inputs[t][:, :2 * HIDDEN] + carried[:, :2 * HIDDEN])
-        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(inputs[t][:, 2 * HIDDEN:] + r * carried[:, 2 * HIDDEN:])
-        kept.append((h, z, r, new, carried[:, 2 * HIDDEN:]))
-        h = h + z * (new - h)
-    states = [k[0] for k in kept[1:]] + [h]
-    return kept, h, states
-
-
-def _windows(follow: np.ndarray) -> Iterator[tuple[slice, int]]:
+    """What backpropagation needs of each step of a window, and the states at its end and after
+    each step.
+
+    Inside, lanes are the last axis, so that each step works on long rows."""
+    inputs = np.ascontiguousarray(w["input"].take(last, 0).transpose(0, 2, 1))
+    inputs[:, :2 * HIDDEN] *= 0.5
+    carry = np.ascontiguousarray(w["carry"].T)
+    carry[:2 * HIDDEN] *= 0.5
+    goes_on = (last != len(w["input"]) - 1).astype(state.dtype)
+    begins = ~goes_on.all(1)
+    h = np.empty((len(last) + 1, HIDDEN, last.shape[1]), state.dtype)
+    h[0] = state.T
+    carried, gates = np.empty_like(inputs), np.empty_like(inputs[:, HIDDEN:])
+    new = np.empty_like(h[1:])
+    for begin, on, x, old, c, g, n, after in zip(
+            begins.tolist(), goes_on, inputs, h[:-1], carried, gates, new, h[1:], strict=True):
+        if begin:
+            old = old * on
+        np.matmul(carry, old, out=c)
+        # The logistic function of twice its argument.
+        np.add(x[:2 * HIDDEN], c[:2 * HIDDEN], out=g)
+        np.tanh(g, out=g)
+        g += 1
+        g *= 0.5
+        np.multiply(g[HIDDEN:], c[2 * HIDDEN:], out=n)
+        n += x[2 * HIDDEN:]
+        np.tanh(n, out=n)
+        np.subtract(n, old, out=after)
+        after *= g[:HIDDEN]
+        after += old
+    return (h[:-1], gates, new, carried[:, 2 * HIDDEN:], goes_on), h[-1].T, \
+        h[1:].transpose(0, 2, 1)
+
+
+def _windows(follow: np.ndarray, window: int = WINDOW) -> Iterator[tuple[slice, int]]:
     """Times to take at once, and how many lanes still run then.  The fewer they are, the longer is
     the window, so that all windows have about the same number of words."""
     t = 0
     while t < len(follow):
         live = int((follow[t] >= 0).sum())
-        size = WINDOW * min(max(follow.shape[1] // live, 1), MOST_STRETCH)
+        size = window * min(max(follow.shape[1] // live, 1), MOST_STRETCH)
         yield slice(t, t + size), live
         t += size
 
 
-def _chances(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-softmax of the rows of ``x`` at one place each, and all rows' softmax in ``x`` itself."""
-    rows = np.arange(len(x))
-    x -= x.max(1, keepdims=True)
-    picked = x[rows, at]
-    np.exp(x, out=x)
-    total = x.sum(1, keepdims=True)
-    x /= total
-    return picked - np.log(total[:, 0]), rows
+def _runs(keys: np.ndarray) -> Iterator[tuple]:
+    """Each of the sorted ``keys`` and its places: long runs one by one, short ones of about the
+    same length together.
+
+    The latter's places are filled up to a power of two, at least a pair, with the one after the
+    last key."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    sizes = np.diff(starts, append=len(keys))
+    widths = np.maximum(np.frexp(sizes - 0.5)[1], 1)
+    for width in range(1, SHORT_RUN.bit_length()):
+        at, steps = widths == width, np.arange(1 << width)
+        first = starts[at, None]
+        yield keys[starts[at]], np.where(steps < sizes[at, None], first + steps, len(keys))
+    at = sizes > SHORT_RUN
+    for begin, size in zip(starts[at].tolist(), sizes[at].tolist(), strict=True):
+        yield keys[begin], slice(begin, begin + size)
+
+
+def _chances(x: np.ndarray, at: np.ndarray, learn: bool) -> np.ndarray:
+    """Log-softmax of the rows of ``x`` at one place each; to ``learn``, ``x`` becomes its
+    gradient."""
+    flat, rows = np.ascontiguousarray(x.T), np.arange(len(x))
+    flat -= flat.max(0)
+    picked = flat[at, rows]
+    np.exp(flat, out=flat)
+    total = flat.sum(0)
+    if learn:
+        flat /= -total
+        flat[at, rows] += 1
+        x[:] = flat.T
+    return picked - np.log(total)
 
 
 def _outputs(w: dict, states: np.ndarray, follow: np.ndarray, learn: dict | None) -> tuple:
-    """Natural log probability of each next word (of its class only, outside the model's own
-    words), and with ``learn`` the gradient for the states, adding those for the weights."""
-    classes, members = w["member_bias"].shape
-    kind = follow // members
-    chance = states @ w["class"]
-    chance += w["class_bias"]
-    (total, rows), back = _chances(chance, kind), None
-    if learn is not None:
-        chance[rows, kind] -= 1
-        learn["class"] -= states.T @ chance
-        learn["class_bias"] -= chance.sum(0)
-        back = chance @ -w["class"].T
-    order = np.argsort(kind, kind="stable")
-    ends = np.searchsorted(kind[order], np.arange(classes + 1))
-    states, member = states[order], follow[order] % members
-    inner, pull = np.zeros_like(total), np.zeros_like(states)
-    for k in np.unique(kind[kind < classes]):
-        at = slice(ends[k], ends[k + 1])
-        chance = states[at] @ w["member"][k]
-        chance += w["member_bias"][k]
-        inner[at], rows = _chances(chance, member[at])
+    """Natural log probability of each next word (of leaving the tree only, outside the model's own
+    words), and with ``learn`` the gradient for the states and the nodes passed on each level,
+    whose gradients are put there."""
+    order = np.argsort(follow)
+    words, fan = follow[order], w["tree1"].shape[2]
+    x = np.ones((len(words) + 1, HIDDEN + 1), states.dtype)
+    x[:-1, :-1] = states.take(order, 0)
+    total, back, passed = np.zeros(len(words), x.dtype), np.zeros_like(x), {}
+    for level in range(DEPTH):
+        name, branch = f"tree{level}", words // fan**(DEPTH - 1 - level)
+        tree, node = w[name], branch // fan if level else np.zeros_like(branch)
+        chance, runs = np.zeros((len(words) + 1, tree.shape[2]), x.dtype), list(_runs(node))
+        for nodes, places in runs:
+            chance[places] = x[places] @ tree[nodes]
+        total[:len(words)] += _chances(chance[:-1], branch - node * fan, learn is not None)
         if learn is not None:
-            chance[rows, member[at]] -= 1
-            learn["member"][k] -= states[at].T @ chance
-            learn["member_bias"][k] -= chance.sum(0)
-            pull[at] = chance @ w["member"][k].T
-    total[order] += inner
-    if learn is not None:
-        back[order] -= pull
-    return total, back
-
-
-def _gradient(w: dict, follow: np.ndarray, last: np.ndarray, state: np.ndarray) -> tuple:
-    """Gradients of a window's log-likelihood by backpropagation to its start, and the state at
-    its end."""
-    kept, after, states = _forward(w, last, state)
-    learn = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()}
+            chance[-1] = 0
+            for nodes, places in runs:
+                pull = chance[places]
+                learn[name][nodes] = x[places].swapaxes(-1, -2) @ pull
+                back[places] += pull @ tree[nodes].swapaxes(-1, -2)
+            passed[name] = node[np.diff(node, prepend=-1) > 0]
+        if not level:
+            words = words[:np.searchsorted(words, fan**DEPTH)]
+    found, pulls = np.empty_like(total), np.empty_like(states)
+    found[order], pulls[order] = total, back[:-1, :-1]
+    return found, pulls, passed
+
+
+def _gradient(w: dict, follow: np.ndarray, last: np.ndarray, state: np.ndarray,
+              learn: dict | None = None) -> tuple:
+    """Gradients of a window's log-likelihood by backpropagation to its start, the state at its
+    end, and which rows of the weights have a gradient.
+
+    With ``learn``, gradients are put there, and its other rows stay as they are."""
+    (h, gates, new, carried, goes_on), after, states = _forward(w, last, state)
+    learn = learn or {k: np.zeros_like(v) for k, v in w.items()}
     live = follow >= 0
-    back = np.zeros((*follow.shape, HIDDEN), np.float32)
-    _, back[live] = _outputs(w, np.stack(states)[live], follow[live], learn)
-    inputs = np.zeros((*follow.shape, 3 * HIDDEN), np.float32)
-    flow = np.zeros_like(after)
-    for t in range(len(follow) - 1, -1, -1):
-        h, z, r, new, carried = kept[t]
-        flow = flow + back[t]
-        d_new = flow * z * (1 - new * new)
-        d_gates = np.concatenate([flow * (new - h) * z * (1 - z),
-                                  d_new * carried * r * (1 - r)], 1)
-        inputs[t] = np.concatenate([d_gates, d_new], 1)
-        d_carry = np.concatenate([d_gates, d_new * r], 1)
-        learn["carry"] += h.T @ d_carry
-        flow = flow * (1 - z) + d_carry @ w["carry"].T
-        flow[last[t] == len(w["input"]) - 1] = 0
-    flat = last.ravel()
-    order = np.argsort(flat, kind="stable")
-    used, begin = np.unique(flat[order], return_index=True)
-    learn["input"][used] += np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], begin)
-    return learn, after, int(live.sum())
+    back = np.zeros(states.shape, state.dtype)
+    _, back[live], touched = _outputs(w, states[live], follow[live], learn)
+    flow = np.ascontiguousarray(back.transpose(0, 2, 1))
+    h = h * goes_on[:, None]
+    z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
+    # How each step's sums change with its new state: update gate, reset gate, candidate.
+    slope = np.empty((len(last), 3, *h.shape[1:]), state.dtype)
+    slope[:, 2] = z * (1 - new * new)
+    slope[:, 0] = (new - h) * z * (1 - z)
+    slope[:, 1] = slope[:, 2] * carried * r * (1 - r)
+    inputs = slope[:, 2].copy()
+    slope[:, 2] *= r
+    stay, pull = (1 - z) * goes_on[:, None], np.empty_like(slope)
+    flat = pull.reshape(len(last), 3 * HIDDEN, -1)
+    for t in range(len(last) - 1, -1, -1):
+        np.multiply(slope[t], flow[t], out=pull[t])
+        if t:
+            more = w["carry"] @ flat[t]
+            more *= goes_on[t]
+            flow[t - 1] += more
+            flow[t - 1] += flow[t] * stay[t]
+    learn["carry"][:] = (h @ flat.transpose(0, 2, 1)).sum(0)
+    np.multiply(inputs, flow, out=pull[:, 2])
+    order = np.argsort(last, None)
+    flat = np.append(flat.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN).take(order, 0),
+                     np.zeros((1, 3 * HIDDEN), state.dtype), 0)
+    words = last.ravel()[order]
+    for word, places in _runs(words):
+        learn["input"][word] = flat[places].sum(-2)
+    touched |= {"input": words[np.diff(words, prepend=-1) > 0], "carry": np.arange(HIDDEN)}
+    return learn, after, touched
 
 
 class _Learner:
     """Adam's steps for the weights that a window touches.
 
-    The members of a class share the size of their steps, so that rare words are not pushed down
-    each time that another one of their class comes."""
+    The branches of a node share the size of their steps, so that rare words are not pushed down
+    each time that another one beside them comes."""
 
     def __init__(self, start: dict):
         self.w = {k: v.copy() for k, v in start.items()}
-        self._speed = {k: np.zeros(v.shape, v.dtype) for k, v in start.items()}
-        self._spread = {k: np.zeros((*v.shape[:-1], 1) if k.startswith("member") else v.shape,
+        self._gradient = {k: np.zeros_like(v) for k, v in start.items()}
+        self._speed = {k: np.zeros_like(v) for k, v in start.items()}
+        self._spread = {k: np.zeros((*v.shape[:-1], 1) if k.startswith("tree") else v.shape,
                                     v.dtype) for k, v in start.items()}
         self._step = 0
 
-    def learn(self, gradient: dict, follow: np.ndarray, last: np.ndarray, rate: float) -> None:
+    def learn(self, follow: np.ndarray, last: np.ndarray, state: np.ndarray,
+              rate: float) -> np.ndarray:
+        """Learn from a window that begins with ``state``, and return the state at its end."""
+        gradient, state, touched = _gradient(self.w, follow, last, state, self._gradient)
         self._step += 1
-        live = follow[follow >= 0]
-        classes, members = self.w["member_bias"].shape
-        used = np.unique(live // members)
-        used = used[used < classes]
-        touched = {"input": np.unique(last), "member": used, "member_bias": used}
-        for k, g in gradient.items():
-            at = touched.get(k, slice(None))
-            g = g[at] / max(len(live), 1)
-            square = g * g
-            if k in ("member", "member_bias"):
-                square = square.mean(-1, keepdims=True)
-            speed = self._speed[k][at] * 0.9 + 0.1 * g
-            spread = self._spread[k][at] * 0.99 + 0.01 * square
+        count = max(int((follow >= 0).sum()), 1)
+        rate /= 1 - 0.9**self._step
+        for k, at in touched.items():
+            g = gradient[k].take(at, 0)
+            g /= count
+            square = np.einsum("...i,...i->...", g, g)[..., None] / g.shape[-1] \
+                if k.startswith("tree") else g * g
+            square *= 0.01
+            g *= 0.1
+            speed, spread = self._speed[k].take(at, 0), self._spread[k].take(at, 0)
+            speed *= 0.9
+            speed += g
+            spread *= 0.99
+            spread += square
             self._speed[k][at], self._spread[k][at] = speed, spread
-            self.w[k][at] += speed * (rate / (1 - 0.9**self._step)) / (
-                np.sqrt(spread / (1 - 0.99**self._step)) + 1e-6)
+            speed *= rate / (np.sqrt(spread / (1 - 0.99**self._step)) + 1e-6)
+            self.w[k][at] += speed
+        return state
 
 
 def _flat(w: dict) -> np.ndarray:
@@ -336,9 +399,7 @@ def _average_change(docs: DataFrame, counts: Counts, start: dict, lanes: int,
                 tokens += len(words)
                 state = np.zeros((follow.shape[1], HIDDEN), np.float32)
                 for t, n in _windows(follow):
-                    here, before = follow[t, :n], last[t, :n]
-                    gradient, state, _ = _gradient(learner.w, here, before, state[:n])
-                    learner.learn(gradient, here, before, rate)
+                    state = learner.learn(follow[t, :n], last[t, :n], state[:n], rate)
         if tokens:
             change = (_flat(learner.w) - _flat(start)).astype(np.float16)
             for k in range(0, len(change), _SLICE):
@@ -367,7 +428,7 @@ def own_ids(counts: Counts, words: np.ndarray) -> np.ndarray:
     """The model's numbers of words; all that are not its own share the last one."""
     order = np.argsort(counts.own)
     at = counts.rank(words, counts.own[order])
-    return np.where(at >= 0, order[at], counts.side**2)
+    return np.where(at >= 0, order[at], counts.size)
 
 
 def log_likelihoods(w: dict, ids: np.ndarray, first: np.ndarray, lanes: int = 512) -> np.ndarray:
@@ -375,13 +436,14 @@ def log_likelihoods(w: dict, ids: np.ndarray, first: np.ndarray, lanes: int = 51
     words go."""
     follow, last, when, lane = _laid_out(ids, first, lanes, len(w["input"]) - 1)
     state = np.zeros((follow.shape[1], HIDDEN), np.float32)
-    found = np.zeros(follow.shape)
-    for t, n in _windows(follow):
+    found = np.zeros(follow.shape, np.float32)
+    # Nothing is learned between windows, so they may be longer here.
+    for t, n in _windows(follow, 4 * WINDOW):
         here = follow[t, :n]
         _, state, states = _forward(w, last[t, :n], state[:n])
         live = here >= 0
-        found[t, :n][live] = _outputs(w, np.stack(states)[live], here[live], None)[0]
-    return np.add.reduceat(found[when, lane], first[:-1]) / np.log(10)
+        found[t, :n][live] = _outputs(w, states[live], here[live], None)[0]
+    return np.add.reduceat(found[when, lane], first[:-1], dtype=float) / np.log(10)
 
 
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -403,12 +465,12 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             texts = part["text"].fillna("").tolist()
-            for piece in batches(texts, 4 << 20):
+            for piece in batches(texts, 8 << 20):
                 words, first = text_words(texts[piece])
                 ids, at = own_ids(counts, words), counts.rank(words, counts.words)
                 n = np.where(at >= 0, counts.n[at] if len(counts.n) else 0, 0)
                 logs = np.where(at >= 0, np.log10(n + 0.5), 0.0)
-                other = ids == counts.side**2
+                other = ids == counts.size
                 add = lambda x: np.add.reduceat(x, first[:-1])
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].to_numpy()[piece], "n_tokens": np.diff(first),
